@@ -66,11 +66,8 @@ def stage_text(c) -> Column:
 def normalise_stage(c) -> Column:
     """Map an exported stage to ``closed_won``, ``closed_lost``, ``engaging``,
     ``prospecting`` or, for anything else including NULL, ``unknown``."""
-    s = stage_text(c)
-    out = None
-    for raw, name in STAGE_NAMES.items():
-        out = F.when(s == raw, F.lit(name)) if out is None else out.when(s == raw, F.lit(name))
-    return out.otherwise(F.lit(UNKNOWN_STAGE))
+    names = F.create_map(*[F.lit(x) for pair in STAGE_NAMES.items() for x in pair])
+    return F.coalesce(names[stage_text(c)], F.lit(UNKNOWN_STAGE))
 
 
 def stage_is(c, raw_label: str) -> Column:

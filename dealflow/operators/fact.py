@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.labels import deal_size_category, quarter_label, sales_cycle_category
 from dealflow.functions.parsing import key_of
-from dealflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension
+from dealflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension, row_counts_of
 from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS
 
 FACT_COLUMNS = STAGED_OPPORTUNITY_COLUMNS + (
@@ -89,9 +89,11 @@ def build_sales_fact(
     accounts = account_dimension(stg_accounts).withColumnRenamed("account", "dim_account")
     teams = team_dimension(stg_teams).withColumnRenamed("sales_agent", "dim_agent")
 
-    joined = left_join_dimension(opp, products, "product_key", broadcast_row_limit=broadcast_row_limit)
-    joined = left_join_dimension(joined, teams, "agent_key", broadcast_row_limit=broadcast_row_limit)
-    joined = left_join_dimension(joined, accounts, "account_key", broadcast_row_limit=broadcast_row_limit)
+    # One job sizes all three dimensions; each is then broadcast or salted on its own size.
+    sizes = row_counts_of([products, teams, accounts])
+    joined = opp
+    for dim, key, rows in zip((products, teams, accounts), ("product_key", "agent_key", "account_key"), sizes):
+        joined = left_join_dimension(joined, dim, key, broadcast_row_limit=broadcast_row_limit, dim_rows=rows)
 
     spelled = {
         "product": F.coalesce(F.col("dim_product"), F.col("product")),

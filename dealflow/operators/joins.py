@@ -61,6 +61,16 @@ def salted_left_join(
     return salted_facts.join(salted_dim, [key, _SALT], "left").drop(_SALT)
 
 
+def row_counts_of(frames: list[DataFrame]) -> list[int]:
+    """Row counts of several DataFrames from a single Spark job."""
+    tagged = [df.select(F.lit(i).alias("__i")) for i, df in enumerate(frames)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = {r["__i"]: r["n"] for r in union.groupBy("__i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [int(counts.get(i, 0)) for i in range(len(frames))]
+
+
 def left_join_dimension(
     facts: DataFrame,
     dim: DataFrame,
@@ -69,8 +79,14 @@ def left_join_dimension(
     broadcast_row_limit: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float = DEFAULT_HOT_SHARE,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
-    """Left join to a one-row-per-key dimension: broadcast when it is counted small, salted otherwise."""
-    if dim.count() <= broadcast_row_limit:
+    """Left join to a one-row-per-key dimension: broadcast when it is counted small, salted otherwise.
+
+    ``dim_rows`` passes a count already taken, to save a job.
+    """
+    if dim_rows is None:
+        dim_rows = dim.count()
+    if dim_rows <= broadcast_row_limit:
         return facts.join(F.broadcast(dim), key, "left")
     return salted_left_join(facts, dim, key, hot_share=hot_share, salt_buckets=salt_buckets)

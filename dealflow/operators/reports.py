@@ -31,7 +31,7 @@ def manager_scorecard(fact: DataFrame) -> DataFrame:
         M.won_deals(),
         M.win_rate_pct(),
         F.sum("close_value").alias("__revenue"),
-        rounded_mean(F.when(M.WON, F.col("close_value")), 0).alias("__avg_won"),
+        rounded_mean(F.when(M.won(), F.col("close_value")), 0).alias("__avg_won"),
         M.avg_days_to_close_won("avg_days_to_close"),
     )
     return agg.orderBy(F.col("__revenue").desc_nulls_last(), *_nulls_last("regional_office", "manager")).select(
@@ -139,7 +139,7 @@ def region_profile(benchmark: DataFrame) -> DataFrame:
 def aov_by_sector(fact: DataFrame) -> DataFrame:
     """Won deals, won revenue and average order value per account sector."""
     return (
-        fact.where(M.WON)
+        fact.where(M.won())
         .groupBy("sector")
         .agg(
             F.count(F.lit(1)).alias("won_deals"),
@@ -151,7 +151,7 @@ def aov_by_sector(fact: DataFrame) -> DataFrame:
 
 def deal_amount():
     """What a deal is worth in the pipeline: its close value, else list price while open."""
-    return F.coalesce(F.col("close_value"), F.when(M.IS_OPEN, F.col("list_price")))
+    return F.coalesce(F.col("close_value"), F.when(M.is_open(), F.col("list_price")))
 
 
 def pipegen_by_created_quarter(fact: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def annual_contract_value(stg_opportunities: DataFrame, contract_terms: DataFram
     """Annual value of won deals with a contract term: close value x 12 / months, 2 decimals."""
     from dealflow.functions.parsing import parse_whole_number
 
-    won = stg_opportunities.where(M.WON & F.col("opportunity_id").isNotNull()).select(
+    won = stg_opportunities.where(M.won() & F.col("opportunity_id").isNotNull()).select(
         "opportunity_id", "close_value"
     )
     terms = contract_terms.select("opportunity_id", "contract_months").distinct()
@@ -317,7 +317,7 @@ def rep_g4g_by_quarter(scorecard: DataFrame) -> DataFrame:
 def bookings_running_total(fact: DataFrame) -> DataFrame:
     """Monthly won bookings per office with a year-to-date running total."""
     monthly = (
-        fact.where(M.WON & F.col("close_date").isNotNull())
+        fact.where(M.won() & F.col("close_date").isNotNull())
         .groupBy("regional_office", month_label("close_date").alias("close_month"))
         .agg(
             F.count(F.lit(1)).alias("won_deals"),
@@ -379,7 +379,7 @@ def open_deals_aging(fact: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Open deals per office by age since engagement on ``as_of``, banded like sales cycles."""
     age = F.datediff(F.lit(as_of).cast("date"), F.col("engage_date"))
     return (
-        fact.where(M.IS_OPEN & F.col("engage_date").isNotNull())
+        fact.where(M.is_open() & F.col("engage_date").isNotNull())
         .groupBy("regional_office", sales_cycle_category(age).alias("age_band"))
         .agg(
             F.count(F.lit(1)).alias("open_deals"),
@@ -392,7 +392,7 @@ def open_deals_aging(fact: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def realized_price_ratio(fact: DataFrame) -> DataFrame:
     """Per product and list price: won value against list value, the discount signal."""
     return (
-        fact.where(M.WON & F.col("close_value").isNotNull() & (F.col("list_price") > 0))
+        fact.where(M.won() & F.col("close_value").isNotNull() & (F.col("list_price") > 0))
         .groupBy("product", "list_price")
         .agg(
             F.count(F.lit(1)).alias("won_deals"),
@@ -411,7 +411,7 @@ def days_to_close_percentiles_by_office(fact: DataFrame) -> DataFrame:
     """
     p25, p50, p75 = rounded_percentiles("days_to_close", [0.25, 0.5, 0.75])
     return (
-        fact.where(M.WON & F.col("days_to_close").isNotNull())
+        fact.where(M.won() & F.col("days_to_close").isNotNull())
         .groupBy("regional_office")
         .agg(F.count(F.lit(1)).alias("won_deals"), p25.alias("p25"), p50.alias("p50"), p75.alias("p75"))
     )

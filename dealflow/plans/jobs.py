@@ -346,3 +346,47 @@ def run_time_in_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_close_date_slippage(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_ops.close_date_slippage(_model(spark, source_dir).raw_table("opportunity_changes"))
+
+
+# Streams
+
+
+def run_incremental_land_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dealflow.plans import streams
+
+    return streams.incremental_land_exports(spark, streams.export_files(source_dir, "opportunities"))
+
+
+def run_dedupe_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dealflow.plans import streams
+
+    return streams.dedupe_change_feed(spark, streams.export_files(source_dir, "opportunity_changes"))
+
+
+def run_live_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dealflow.plans import streams
+
+    return streams.live_stage_counts(spark, streams.export_files(source_dir, "opportunity_changes"))
+
+
+# Incremental merge
+
+
+def _live(spark: SparkSession, source_dir: str):
+    from dealflow.plans.incremental import LiveOpportunities
+    from dealflow.plans.streams import stream_home
+
+    import hashlib
+
+    suffix = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
+    return LiveOpportunities(spark, _model(spark, source_dir), stream_home(spark, "live", source_dir), suffix=suffix)
+
+
+def run_upsert_opportunity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    live = _live(spark, source_dir)
+    return live.upsert(live.model.raw_table("opportunity_changes"))
+
+
+def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    live = _live(spark, source_dir)
+    return live.refresh_fact(live.model.raw_table("opportunity_changes"))

@@ -1,0 +1,79 @@
+"""Tables partitioned by a hash bucket of their key, replaced one bucket at a time.
+
+Each bucket of the table lives in a folder of its own. Replacing buckets writes
+their new contents into a fresh version folder and then points just those
+partitions of the catalog table at it, one metadata step per bucket. Readers
+see every key either before or after the change (a key lives in one bucket), a
+stopped run leaves the previous buckets in place, and no file is ever deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dealflow.sources.storage import run_id
+
+BUCKET = "id_bucket"
+DEFAULT_BUCKETS = 16
+
+
+def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Bucket of a key: a stable hash modulo ``buckets`` (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, database: str, name: str, home: str):
+        self.spark = spark
+        self.database = database
+        self.name = name
+        self.home = home.rstrip("/")
+
+    @property
+    def full_name(self) -> str:
+        return f"`{self.database}`.`{self.name}`"
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{self.name}")
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.full_name)
+
+    def _write_version(self, df: DataFrame) -> str:
+        location = f"{self.home}/version={run_id()}"
+        df.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(location)
+        return location
+
+    def create(self, df: DataFrame) -> DataFrame:
+        """Create the table from ``df`` (which carries the bucket column)."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        location = self._write_version(df)
+        cols = [f for f in df.schema.fields if f.name != BUCKET]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
+        self.spark.sql(
+            f"CREATE TABLE {self.full_name} ({ddl}, `{BUCKET}` int) USING parquet "
+            f"PARTITIONED BY ({BUCKET}) LOCATION '{location}'"
+        )
+        self.spark.sql(f"ALTER TABLE {self.full_name} RECOVER PARTITIONS")
+        return self.read()
+
+    def replace_buckets(self, df: DataFrame, buckets: list[int]) -> DataFrame:
+        """Make ``df`` the whole content of ``buckets``; other buckets stay as they are."""
+        if not buckets:
+            return self.read()
+        location = self._write_version(df.where(F.col(BUCKET).isin(buckets)))
+        written = {r[0] for r in self.spark.read.parquet(location).select(BUCKET).distinct().collect()}
+        present = {
+            int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
+        }
+        for b in buckets:
+            spec = f"PARTITION ({BUCKET}={b})"
+            if b in written and b in present:
+                self.spark.sql(f"ALTER TABLE {self.full_name} {spec} SET LOCATION '{location}/{BUCKET}={b}'")
+            elif b in written:
+                self.spark.sql(f"ALTER TABLE {self.full_name} ADD {spec} LOCATION '{location}/{BUCKET}={b}'")
+            elif b in present:
+                self.spark.sql(f"ALTER TABLE {self.full_name} DROP {spec}")
+        self.spark.catalog.refreshTable(f"{self.database}.{self.name}")
+        return self.read()

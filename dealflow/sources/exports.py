@@ -15,13 +15,35 @@ def export_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
+# Exports whose size follows the business volume (one row per deal or per change);
+# the dimensions stay small.
+VOLUME_EXPORTS = ("opportunities", "opportunity_changes", "contract_terms")
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A delivery written as one large row group is read by a single task, and
+    every row-wise step after it (parsing, typing, joining, writing) would run
+    there too. Such an input is redistributed round-robin once; an input that
+    already splits into enough partitions, as a large delivery does, is left
+    alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(2, cores // 2):
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read export ``name`` from ``source_dir`` with its declared layout."""
     schema = schemas.EXPORT_SCHEMAS[name]
     path = export_path(source_dir, name, fmt)
     if fmt == "csv":
-        return read_csv_export(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+        df = read_csv_export(spark, path, schema)
+    else:
+        df = spark.read.schema(schema).parquet(path)
+    return spread_input(df) if name in VOLUME_EXPORTS else df
 
 
 def read_csv_export(spark: SparkSession, path: str, schema, header: bool = False) -> DataFrame:
