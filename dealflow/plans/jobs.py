@@ -390,3 +390,31 @@ def run_upsert_opportunity_changes(spark: SparkSession, source_dir: str) -> Data
 def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     live = _live(spark, source_dir)
     return live.refresh_fact(live.model.raw_table("opportunity_changes"))
+
+
+# Sales-operations views
+
+
+def run_stuck_deals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dealflow.operators import insights
+
+    return insights.stuck_deals(_model(spark, source_dir).raw_table("opportunity_changes"))
+
+
+def run_new_vs_expansion_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dealflow.operators import insights
+
+    return insights.new_vs_expansion_revenue(_model(spark, source_dir).fact)
+
+
+def run_territory_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dealflow.operators import insights
+
+    return insights.territory_efficiency(_model(spark, source_dir).fact)
+
+
+def run_forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dealflow.operators import insights
+
+    fact = _model(spark, source_dir).fact
+    return insights.forecast_vs_actual(scoring.score(scoring.fit_win_model(fact), fact))
