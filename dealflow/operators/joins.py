@@ -25,11 +25,18 @@ _HOT = "__hot"
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Keys holding at least ``hot_share`` of the rows (at most 1 / hot_share of them).
 
-    Counts are combined map-side, so a hot key never lands whole in one task.
+    Counts are combined map-side, so a hot key never lands whole in one task;
+    the total is the sum of the per-key counts, so no extra pass is needed.
     """
-    min_rows = max(1, int(df.count() * hot_share))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") >= F.lit(min_rows)).select(key)
+    from dealflow.operators.scalars import attach_one_row
+
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n").alias("__total"))
+    return (
+        attach_one_row(counts, total)
+        .where(F.col(key).isNotNull() & (F.col("__n") >= F.col("__total") * F.lit(hot_share)))
+        .select(key)
+    )
 
 
 def salted_left_join(

@@ -59,8 +59,17 @@ def dedupe_change_feed(spark: SparkSession, source_path: str, home: str | None =
 
 
 def live_stage_counts(spark: SparkSession, source_path: str, home: str | None = None) -> DataFrame:
-    """Maintain per-stage opportunity counts from the change feed; returns the current counts."""
+    """Maintain the current change of every opportunity from the change feed; returns the
+    opportunity count per current stage."""
     home = home or stream_home(spark, "live_stage_counts", source_path)
-    deltas = change_feed.stage_count_deltas(_change_stream(spark, source_path))
-    _drain(landing.start_landing(deltas, f"{home}/deltas", f"{home}/checkpoint"))
-    return change_feed.stage_counts_from_deltas(spark.read.schema(change_feed.DELTA_SCHEMA).parquet(f"{home}/deltas"))
+    name = "current_changes_" + home.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    current = change_feed.CurrentChanges(spark, home, "live", name)
+    query = (
+        _change_stream(spark, source_path)
+        .writeStream.foreachBatch(current.merge)
+        .option("checkpointLocation", f"{home}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query)
+    return change_feed.stage_counts(current.read())

@@ -6,27 +6,24 @@ For long-lived feeds the state store should be the RocksDB provider
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
 disk with snapshots in the checkpoint folder.
 
-``stage_count_deltas`` keeps, per opportunity, its current change (greatest
-``changed_at``, then ``change_id``) in state and emits +1/-1 count changes per
-stage whenever the current change moves, whatever order changes arrive in.
-Summing the emitted deltas per stage gives the live stage counts; the sum is
-small and the delta log is append-only, so restarts replay nothing twice.
+``CurrentChanges`` keeps the current change of every opportunity (greatest
+``changed_at``, then ``change_id``) in a table bucketed by opportunity id. Each
+micro-batch is reduced to its latest change per id and merged into only the
+buckets it touches, keeping whichever change is later. The merge is a maximum,
+so replaying a batch after a failure, or receiving changes in any order, gives
+the same table. Live stage counts are a grouped count over that table.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealflow.functions.parsing import normalise_stage
+from dealflow.sources.bucketed import BUCKET, BucketedTable, key_bucket
 
 DELETED = "deleted"
-DELTA_SCHEMA = "opportunity_id string, deal_stage string, delta long"
-STATE_SCHEMA = "changed_us long, change_id long, stage string"
+CHANGE_TYPES = ("I", "U", "D")
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
@@ -34,53 +31,52 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def _current_stage_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (opportunity_id,) = key
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.sort_values(["changed_us", "change_id"])
-        last = pdf.iloc[-1]
-        cand = (int(last["changed_us"]), int(last["change_id"]), str(last["stage"]))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (int(old[0]), int(old[1])) >= best[:2]:
-        return
-    rows = []
-    if old is not None and old[2] != DELETED:
-        rows.append((opportunity_id, old[2], -1))
-    if best[2] != DELETED:
-        rows.append((opportunity_id, best[2], 1))
-    state.update(best)
-    if rows:
-        yield pd.DataFrame(rows, columns=["opportunity_id", "deal_stage", "delta"])
-
-
-def stage_count_deltas(changes: DataFrame) -> DataFrame:
-    """Stream of per-stage count changes as each opportunity's current change moves."""
-    prepared = changes.where(F.col("change_type").isin("I", "U", "D")).select(
-        "opportunity_id",
-        F.unix_micros("changed_at").alias("changed_us"),
-        "change_id",
-        F.when(F.col("change_type") == "D", F.lit(DELETED)).otherwise(normalise_stage("deal_stage")).alias("stage"),
-    )
-    return prepared.groupBy("opportunity_id").applyInPandasWithState(
-        _current_stage_deltas,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def latest_per_opportunity(changes: DataFrame) -> DataFrame:
+    """The latest change of each opportunity in ``changes``: id, time, change id and stage
+    (``deleted`` for a delete). An aggregate, combined map-side."""
+    stage = F.when(F.col("change_type") == "D", F.lit(DELETED)).otherwise(normalise_stage("deal_stage"))
+    latest = (
+        changes.where(F.col("change_type").isin(*CHANGE_TYPES))
+        .groupBy("opportunity_id")
+        .agg(F.max(F.struct(F.unix_micros("changed_at").alias("changed_us"), "change_id", stage.alias("stage")))
+             .alias("__c"))
     )
+    return latest.select("opportunity_id", "__c.changed_us", "__c.change_id", "__c.stage")
+
+
+class CurrentChanges:
+    """Current change per opportunity, maintained from micro-batches of the change feed."""
+
+    def __init__(self, spark: SparkSession, home: str, database: str, name: str):
+        self.table = BucketedTable(spark, database, name, f"{home}/current")
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Fold one batch of changes into the table (a ``foreachBatch`` function)."""
+        latest = latest_per_opportunity(batch).withColumn(BUCKET, key_bucket("opportunity_id")).persist()
+        try:
+            if not self.table.exists():
+                self.table.create(latest)
+                return
+            buckets = sorted(r[0] for r in latest.select(BUCKET).distinct().collect())
+            if not buckets:
+                return
+            old = self.table.read().where(F.col(BUCKET).isin(buckets))
+            both = old.unionByName(latest)
+            merged = both.groupBy("opportunity_id", BUCKET).agg(
+                F.max(F.struct("changed_us", "change_id", "stage")).alias("__c")
+            ).select("opportunity_id", "__c.changed_us", "__c.change_id", "__c.stage", BUCKET)
+            self.table.replace_buckets(merged, buckets)
+        finally:
+            latest.unpersist()
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(BUCKET)
 
 
-def stage_counts_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Live counts: the summed deltas per stage, stages with opportunities only."""
+def stage_counts(current: DataFrame) -> DataFrame:
+    """Opportunities per current stage; deleted opportunities are gone."""
     return (
-        deltas.groupBy("deal_stage")
-        .agg(F.sum("delta").alias("opportunities"))
-        .where(F.col("opportunities") > 0)
+        current.where(F.col("stage") != DELETED)
+        .groupBy(F.col("stage").alias("deal_stage"))
+        .agg(F.count(F.lit(1)).alias("opportunities"))
     )
