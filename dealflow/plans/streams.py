@@ -62,7 +62,7 @@ def live_stage_counts(spark: SparkSession, source_path: str, home: str | None =
     """Maintain the current change of every opportunity from the change feed; returns the
     opportunity count per current stage."""
     home = home or stream_home(spark, "live_stage_counts", source_path)
-    name = "current_changes_" + home.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    name = "current_changes_" + hashlib.sha1(home.encode()).hexdigest()[:12]
     current = change_feed.CurrentChanges(spark, home, "live", name)
     query = (
         _change_stream(spark, source_path)
