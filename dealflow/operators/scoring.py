@@ -19,6 +19,7 @@ CATEGORICAL = ["product", "series", "sector", "sales_agent", "manager", "regiona
 NUMERIC = ["log_list_price", "log_employees", "account_age"]
 FEATURES = "features"
 REFERENCE_YEAR = 2025
+MAX_ITER = 30
 
 
 def prepare_features(fact: DataFrame) -> DataFrame:
@@ -41,11 +42,13 @@ def prepare_features(fact: DataFrame) -> DataFrame:
     )
 
 
-def win_model_pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=f"__{c}", outputCol=f"__{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
+def win_model_pipeline(reg_param: float = 0.01, max_iter: int = MAX_ITER) -> Pipeline:
+    indexer = StringIndexer(
+        inputCols=[f"__{c}" for c in CATEGORICAL],
+        outputCols=[f"__{c}_idx" for c in CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"__{c}_idx" for c in CATEGORICAL],
         outputCols=[f"__{c}_vec" for c in CATEGORICAL],
@@ -55,9 +58,10 @@ def win_model_pipeline(reg_param: float = 0.01) -> Pipeline:
         inputCols=[f"__{c}_vec" for c in CATEGORICAL] + [f"__{c}" for c in NUMERIC], outputCol=FEATURES
     )
     lr = LogisticRegression(
-        featuresCol=FEATURES, labelCol="__label", regParam=reg_param, elasticNetParam=0.0, maxIter=100
+        featuresCol=FEATURES, labelCol="__label", regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter,
+        tol=1e-5,
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def closed_deals(fact: DataFrame) -> DataFrame:
@@ -68,9 +72,18 @@ def open_deals(fact: DataFrame) -> DataFrame:
     return fact.where(~F.col("is_won") & ~F.col("is_lost"))
 
 
-def fit_win_model(training_fact: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit on closed deals (won = 1, lost = 0)."""
-    return win_model_pipeline(reg_param).fit(prepare_features(closed_deals(training_fact)))
+def fit_win_model(training_fact: DataFrame, reg_param: float = 0.01, max_iter: int = MAX_ITER) -> PipelineModel:
+    """Fit on closed deals (won = 1, lost = 0).
+
+    The training rows are cached for the duration of the fit, so the indexing
+    pass and every optimiser iteration read them once from memory instead of
+    recomputing the fact.
+    """
+    training = prepare_features(closed_deals(training_fact)).persist()
+    try:
+        return win_model_pipeline(reg_param, max_iter).fit(training)
+    finally:
+        training.unpersist()
 
 
 def score(model: PipelineModel, fact: DataFrame) -> DataFrame:
