@@ -17,7 +17,7 @@ from dealflow.operators import changes as change_ops
 from dealflow.operators.fact import build_sales_fact
 from dealflow.operators.staging import with_loaded_at
 from dealflow.plans.model import SalesModel
-from dealflow.sources.bucketed import BUCKET, BucketedTable, key_bucket
+from dealflow.sources.bucketed import BUCKET, BucketedTable
 
 
 class LiveOpportunities:
@@ -31,49 +31,44 @@ class LiveOpportunities:
         self.staged = BucketedTable(spark, database, f"stg_opportunities{tag}", f"{home}/stg_opportunities")
         self.fact = BucketedTable(spark, database, f"sales_fact{tag}", f"{home}/sales_fact")
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, key_bucket("opportunity_id"))
-
     def ensure_staged(self, loaded_at=None) -> None:
         if not self.staged.exists():
-            self.staged.create(self._bucketed(with_loaded_at(self.model.stg_opportunities, loaded_at)))
+            self.staged.create(with_loaded_at(self.model.stg_opportunities, loaded_at))
 
     def _build_fact(self, staged_rows: DataFrame, loaded_at=None) -> DataFrame:
         m = self.model
         fact = build_sales_fact(staged_rows.drop("loaded_at", BUCKET), m.stg_products, m.stg_accounts,
                                 m.stg_sales_teams)
-        return self._bucketed(with_loaded_at(fact, loaded_at))
+        return with_loaded_at(fact, loaded_at)
 
     def ensure_fact(self, loaded_at=None) -> None:
         self.ensure_staged(loaded_at)
         if not self.fact.exists():
-            self.fact.create(self._build_fact(self.staged.read(), loaded_at))
+            self.fact.create(self._build_fact(self.staged.read(), loaded_at), buckets=self.staged.buckets)
 
-    def touched(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Ids decided by the change feed, and the buckets they fall in (at most the bucket count)."""
-        latest = change_ops.latest_changes(change_ops.distinct_changes(changes))
-        ids = latest.select("opportunity_id").withColumn(BUCKET, key_bucket("opportunity_id"))
-        buckets = sorted(r[0] for r in ids.select(BUCKET).distinct().collect())
-        return ids, buckets
+    def touched_ids(self, changes: DataFrame) -> DataFrame:
+        """Ids decided by the change feed."""
+        return change_ops.latest_changes(change_ops.distinct_changes(changes)).select("opportunity_id")
 
-    def upsert(self, changes: DataFrame, loaded_at=None) -> DataFrame:
+    def upsert(self, changes: DataFrame, loaded_at=None, buckets: list[int] | None = None) -> DataFrame:
         """Merge the change feed into the staged table, rewriting only touched buckets."""
         self.ensure_staged(loaded_at)
-        _, buckets = self.touched(changes)
+        if buckets is None:
+            buckets = self.staged.buckets_of(self.touched_ids(changes))
         current = self.staged.read().where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
         merged = change_ops.merge_changes(current, changes, loaded_at)
-        return self.staged.replace_buckets(self._bucketed(merged), buckets).drop(BUCKET)
+        return self.staged.replace_buckets(self.staged.with_bucket(merged), buckets).drop(BUCKET)
 
     def refresh_fact(self, changes: DataFrame, loaded_at=None) -> DataFrame:
         """Bring the fact in line with the merged opportunities: rows of touched ids are
         rebuilt, every other row of their buckets is copied as it is."""
         self.ensure_fact(loaded_at)
-        self.upsert(changes, loaded_at)
-        ids, buckets = self.touched(changes)
-        touched_ids = ids.select("opportunity_id").distinct()
+        touched_ids = self.touched_ids(changes).distinct()
+        buckets = self.staged.buckets_of(touched_ids)
+        self.upsert(changes, loaded_at, buckets)
         in_buckets = F.col(BUCKET).isin(buckets)
         kept = self.fact.read().where(in_buckets).join(touched_ids, "opportunity_id", "left_anti")
         staged_rows = self.staged.read().where(in_buckets).join(touched_ids, "opportunity_id", "left_semi")
-        rebuilt = self._build_fact(staged_rows, loaded_at)
+        rebuilt = self.fact.with_bucket(self._build_fact(staged_rows, loaded_at))
         new_rows = kept.unionByName(rebuilt.select(*kept.columns))
         return self.fact.replace_buckets(new_rows, buckets).drop(BUCKET)

@@ -5,30 +5,40 @@ their new contents into a fresh version folder and then points just those
 partitions of the catalog table at it, one metadata step per bucket. Readers
 see every key either before or after the change (a key lives in one bucket), a
 stopped run leaves the previous buckets in place, and no file is ever deleted.
+
+The bucket count is chosen when the table is created, from its size (about
+``ROWS_PER_BUCKET`` rows per bucket), and kept as a table property, so a merge
+rewrites roughly (touched keys / bucket count) of the table, not all of it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.sources.storage import run_id
 
 BUCKET = "id_bucket"
-DEFAULT_BUCKETS = 16
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 2_000_000
+BUCKETS_PROPERTY = "dealflow.bucket_count"
 
 
-def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+def key_bucket(key: str, buckets: int = MIN_BUCKETS) -> Column:
     """Bucket of a key: a stable hash modulo ``buckets`` (NULL keys share one bucket)."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 class BucketedTable:
-    def __init__(self, spark: SparkSession, database: str, name: str, home: str):
+    def __init__(self, spark: SparkSession, database: str, name: str, home: str, key: str = "opportunity_id"):
         self.spark = spark
         self.database = database
         self.name = name
         self.home = home.rstrip("/")
+        self.key = key
+        self._buckets: int | None = None
 
     @property
     def full_name(self) -> str:
@@ -37,6 +47,18 @@ class BucketedTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{self.name}")
 
+    @property
+    def buckets(self) -> int:
+        """The table's bucket count (read from the catalog once the table exists)."""
+        if self._buckets is None and self.exists():
+            props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect()}
+            self._buckets = int(props.get(BUCKETS_PROPERTY, MIN_BUCKETS))
+        return self._buckets or MIN_BUCKETS
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        """``df`` with the bucket column of this table's key."""
+        return df.withColumn(BUCKET, key_bucket(self.key, self.buckets))
+
     def read(self) -> DataFrame:
         return self.spark.table(self.full_name)
 
@@ -45,21 +67,28 @@ class BucketedTable:
         df.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(location)
         return location
 
-    def create(self, df: DataFrame) -> DataFrame:
-        """Create the table from ``df`` (which carries the bucket column)."""
+    def create(self, df: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Create the table from ``df`` (without the bucket column), sized to its row count."""
+        self._buckets = buckets or max(MIN_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        location = self._write_version(df)
-        cols = [f for f in df.schema.fields if f.name != BUCKET]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
+        bucketed = self.with_bucket(df)
+        location = self._write_version(bucketed)
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         self.spark.sql(
             f"CREATE TABLE {self.full_name} ({ddl}, `{BUCKET}` int) USING parquet "
-            f"PARTITIONED BY ({BUCKET}) LOCATION '{location}'"
+            f"PARTITIONED BY ({BUCKET}) LOCATION '{location}' "
+            f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self._buckets}')"
         )
         self.spark.sql(f"ALTER TABLE {self.full_name} RECOVER PARTITIONS")
         return self.read()
 
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """Buckets holding the keys in ``keys`` (at most the bucket count, so a short list)."""
+        return sorted(r[0] for r in self.with_bucket(keys.select(self.key)).select(BUCKET).distinct().collect())
+
     def replace_buckets(self, df: DataFrame, buckets: list[int]) -> DataFrame:
-        """Make ``df`` the whole content of ``buckets``; other buckets stay as they are."""
+        """Make ``df`` (with the bucket column) the whole content of ``buckets``; other
+        buckets stay as they are."""
         if not buckets:
             return self.read()
         location = self._write_version(df.where(F.col(BUCKET).isin(buckets)))

@@ -29,8 +29,12 @@ def spread_input(df: DataFrame) -> DataFrame:
     already splits into enough partitions, as a large delivery does, is left
     alone, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, cores // 2):
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct access to the cluster context
+        return df
+    if splits < max(2, cores // 2):
         return df.repartition(cores)
     return df
 

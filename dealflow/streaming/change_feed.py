@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.parsing import normalise_stage
-from dealflow.sources.bucketed import BUCKET, BucketedTable, key_bucket
+from dealflow.sources.bucketed import BUCKET, BucketedTable
 
 DELETED = "deleted"
 CHANGE_TYPES = ("I", "U", "D")
@@ -52,12 +52,13 @@ class CurrentChanges:
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Fold one batch of changes into the table (a ``foreachBatch`` function)."""
-        latest = latest_per_opportunity(batch).withColumn(BUCKET, key_bucket("opportunity_id")).persist()
+        cached = latest_per_opportunity(batch).persist()
         try:
             if not self.table.exists():
-                self.table.create(latest)
+                self.table.create(cached)
                 return
-            buckets = sorted(r[0] for r in latest.select(BUCKET).distinct().collect())
+            latest = self.table.with_bucket(cached)
+            buckets = self.table.buckets_of(latest)
             if not buckets:
                 return
             old = self.table.read().where(F.col(BUCKET).isin(buckets))
@@ -67,7 +68,7 @@ class CurrentChanges:
             ).select("opportunity_id", "__c.changed_us", "__c.change_id", "__c.stage", BUCKET)
             self.table.replace_buckets(merged, buckets)
         finally:
-            latest.unpersist()
+            cached.unpersist()
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET)

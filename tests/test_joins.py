@@ -23,3 +23,17 @@ def test_broadcast_only_below_the_row_limit(spark):
     small = left_join_dimension(fact_df, dim_df, "key", broadcast_row_limit=10)
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     assert normalise(small.select("id", "v").collect()) == normalise([(1, 1), (2, None)])
+
+
+def test_fact_is_the_same_with_salted_shuffle_joins(spark):
+    from conftest import data_dir
+    from dealflow.operators.fact import build_sales_fact
+    from dealflow.plans.model import SalesModel
+
+    m = SalesModel.from_exports(spark, data_dir("odd"))
+    args = (m.stg_opportunities, m.stg_products, m.stg_accounts, m.stg_sales_teams)
+    broadcast = build_sales_fact(*args)
+    salted = build_sales_fact(*args, broadcast_row_limit=0)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert normalise(salted.collect()) == normalise(broadcast.collect())
