@@ -89,11 +89,11 @@ def stage_history(changes: DataFrame) -> DataFrame:
 
 def stage_transition_counts(changes: DataFrame) -> DataFrame:
     """How often opportunities move from one stage to another, and how many do."""
-    return (
-        stage_history(changes)
-        .groupBy("from_stage", F.col("stage").alias("to_stage"))
-        .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("opportunity_id").alias("opportunities"))
-    )
+    from dealflow.operators.distinct import distinct_count_by
+
+    moves = stage_history(changes).withColumnRenamed("stage", "to_stage")
+    counted = distinct_count_by(moves, ["from_stage", "to_stage"], "opportunity_id", "opportunities", "transitions")
+    return counted.select("from_stage", "to_stage", "transitions", "opportunities")
 
 
 def time_in_stage(changes: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col
     )
 
 
-def late_change_report(changes: DataFrame, lateness_days: int = 1, partitions: int = 64) -> DataFrame:
+def late_change_report(changes: DataFrame, lateness_days: int = 1, partitions: int | None = None) -> DataFrame:
     """Per day of change: changes, changes that arrived behind the lateness allowance,
     and the longest delay between change and arrival, in whole seconds.
 
@@ -182,6 +182,8 @@ def late_change_report(changes: DataFrame, lateness_days: int = 1, partitions: i
         F.unix_micros("received_at").alias("__recv"),
         F.unix_micros("changed_at").alias("__chg"),
     )
+    if partitions is None:
+        partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     marked = exclusive_running_max(base, "__recv", "__chg", "__seen_max", partitions)
     late = F.coalesce(
         F.col("__chg") < F.col("__seen_max") - F.lit(lateness_days * MICROS_PER_DAY), F.lit(False)

@@ -97,14 +97,14 @@ def territory_efficiency(fact: DataFrame) -> DataFrame:
     ``efficiency_index`` above 1 means the office books more than its head count
     share; distinct counts are exact.
     """
+    from dealflow.operators.distinct import distinct_count_by, join_on_keys
+
+    keys = ["deal_close_quarter", "regional_office"]
     closed = fact.where(F.col("deal_close_quarter").isNotNull())
-    per_office = closed.groupBy("deal_close_quarter", "regional_office").agg(
-        F.count_distinct("sales_agent").alias("active_reps"),
-        F.count_distinct(key_of("account")).alias("accounts"),
-        M.total_deals(),
-        M.win_rate_pct(),
-        M.won_revenue_or_zero(),
-    )
+    measures = closed.groupBy(*keys).agg(M.total_deals(), M.win_rate_pct(), M.won_revenue_or_zero())
+    reps = distinct_count_by(closed, keys, "sales_agent", "active_reps")
+    accounts = distinct_count_by(closed, keys, key_of("account"), "accounts")
+    per_office = join_on_keys(join_on_keys(measures, reps, keys), accounts, keys)
     quarter = Window.partitionBy("deal_close_quarter")
     q_revenue = F.sum("total_revenue").over(quarter)
     q_reps = F.sum("active_reps").over(quarter)

@@ -146,12 +146,12 @@ def duplicate_opportunity_ids(raw_opportunities: DataFrame) -> DataFrame:
     ids = raw_opportunities.where(
         F.col("opportunity_id").isNotNull() & (F.col("opportunity_id") != F.lit("opportunity_id"))
     )
+    from dealflow.operators.distinct import distinct_count_by
+
+    # A struct is never NULL, so rows with NULL fields count, and NULL equals NULL.
     full_row = F.struct(*[F.col(c) for c in ids.columns])
-    return (
-        ids.groupBy("opportunity_id")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(full_row).alias("distinct_rows"))
-        .where(F.col("row_count") >= 2)
-    )
+    counted = distinct_count_by(ids, ["opportunity_id"], full_row, "distinct_rows", "row_count")
+    return counted.where(F.col("row_count") >= 2).select("opportunity_id", "row_count", "distinct_rows")
 
 
 # Typed columns checked for silent parse failures, with the parser staging uses.

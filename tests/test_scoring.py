@@ -37,3 +37,23 @@ def test_held_out_quality(spark):
     assert out.count() == scoring.open_deals(fact).count()
     assert out.where("win_probability < 0 or win_probability > 1").count() == 0
     fact.unpersist()
+
+
+def test_open_value_forecast_is_calibrated_per_office(spark):
+    fact = SalesModel.from_exports(spark, data_dir("sf0.01")).fact.cache()
+    closed = scoring.closed_deals(fact).withColumn("__r", F.rand(seed=5))
+    train, test = closed.where("__r < 0.8").drop("__r"), closed.where("__r >= 0.8").drop("__r")
+    model = scoring.fit_win_model(train)
+    held_out = scoring.score(model, test).groupBy("regional_office").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("win_probability") * F.col("list_price")).alias("expected"),
+        F.sum(F.when(F.col("is_won"), F.col("list_price"))).alias("won_list"),
+    ).collect()
+    checked = [r for r in held_out if r.rows >= 200]
+    assert checked
+    for r in checked:
+        assert abs(r.expected - r.won_list) <= 0.15 * r.won_list
+    forecast = scoring.open_value_forecast(fact, model).collect()
+    open_rows = scoring.open_deals(fact).groupBy("regional_office").count().collect()
+    assert {r.regional_office: r.open_deals for r in forecast} == {r.regional_office: r["count"] for r in open_rows}
+    fact.unpersist()
