@@ -138,9 +138,15 @@ def region_profile(benchmark: DataFrame) -> DataFrame:
 
 def aov_by_sector(fact: DataFrame) -> DataFrame:
     """Won deals, won revenue and average order value per account sector."""
+    return aov_by_segment(fact, "sector")
+
+
+def aov_by_segment(fact: DataFrame, segment: str = "sector") -> DataFrame:
+    """Won deals, won revenue and average order value per value of ``segment``
+    (any fact column: sector, office, series, ...)."""
     return (
         fact.where(M.won())
-        .groupBy("sector")
+        .groupBy(segment)
         .agg(
             F.count(F.lit(1)).alias("won_deals"),
             F.sum("close_value").alias("total_revenue"),
@@ -154,6 +160,23 @@ def deal_amount():
     return F.coalesce(F.col("close_value"), F.when(M.is_open(), F.col("list_price")))
 
 
+def pipegen(df: DataFrame, amount: str, created_date: str, period: str = "quarter", by=()) -> DataFrame:
+    """Pipeline generated: sum of ``amount`` by the ``period`` (year, quarter, month, week)
+    in which deals were created, optionally per extra columns ``by``."""
+    start = F.date_trunc(period, F.col(created_date)).cast("date")
+    return (
+        df.where(F.col(created_date).isNotNull())
+        .groupBy(start.alias("period_start"), *by)
+        .agg(F.count(F.lit(1)).alias("created_deals"), F.sum(amount).alias("pipegen"))
+    )
+
+
+def with_annual_contract_value(df: DataFrame, amount: str, contract_months: str, name: str = "acv") -> DataFrame:
+    """Adds annual contract value: ``amount`` x 12 / ``contract_months``, 2 decimals,
+    halves away from zero; NULL for a missing or zero term."""
+    return df.withColumn(name, round_ratio(F.col(amount) * 12, F.col(contract_months), 2))
+
+
 def pipegen_by_created_quarter(fact: DataFrame) -> DataFrame:
     """Pipeline generated: deal value by the calendar quarter deals were engaged, per office."""
     return (
@@ -175,7 +198,7 @@ def annual_contract_value(stg_opportunities: DataFrame, contract_terms: DataFram
         "opportunity_id",
         "close_value",
         parse_whole_number("contract_months").alias("contract_months"),
-    ).withColumn("acv", round_ratio(F.col("close_value") * 12, F.col("contract_months"), 2))
+    ).transform(lambda d: with_annual_contract_value(d, "close_value", "contract_months"))
 
 
 def product_performance(fact: DataFrame) -> DataFrame:

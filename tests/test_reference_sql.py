@@ -7,7 +7,6 @@ from conftest import data_dir
 from dealflow.operators.reference_sql import available, reference_sql
 from dealflow.plans import jobs
 
-# Jobs with a reference that keep their own state between runs are covered in test_streams.
 NAMES = [n for n in available() if hasattr(jobs, f"run_{n}")]
 
 
