@@ -7,11 +7,13 @@ _ONE = "__one"
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a single-row DataFrame to every row of ``df``.
+    """Add the columns of a one-row DataFrame (a global aggregate) to every row of ``df``.
 
-    The one-row side is broadcast and matched on a constant key, so each row of
-    ``df`` meets exactly that row; a global aggregate always yields one row.
+    The row is read through an uncorrelated scalar subquery: Spark evaluates it
+    once, before the main query, and inlines the value, so no join is planned.
+    A shuffle the subquery shares with the main query (the same per-rep
+    aggregate, say) is run once and reused.
     """
-    left = df.withColumn(_ONE, F.lit(1))
-    right = F.broadcast(one_row.withColumn(_ONE, F.lit(1)))
-    return left.join(right, _ONE, "left").drop(_ONE)
+    cols = one_row.columns
+    value = one_row.select(F.struct(*cols).alias(_ONE)).scalar()
+    return df.withColumn(_ONE, value).select(*df.columns, *[F.col(f"{_ONE}.{c}").alias(c) for c in cols])
