@@ -28,6 +28,29 @@ class SalesModel:
         names = ("opportunities", "accounts", "products", "sales_teams", "contract_terms", "opportunity_changes")
         return cls({n: _Lazy(exports, n) for n in names}, loaded_at)
 
+    @classmethod
+    def from_warehouse(cls, warehouse, exports: Exports | None = None) -> "SalesModel":
+        """A model whose staged tables and fact are the published warehouse tables.
+
+        Reports then read the fact once published instead of rebuilding it from
+        the exports; ``exports`` is only needed for reports over the change
+        feed or contract terms.
+        """
+        raw = {}
+        if exports is not None:
+            raw = {n: _Lazy(exports, n) for n in ("contract_terms", "opportunity_changes")}
+        model = cls(raw)
+        published = {
+            "stg_opportunities": ("staging", "stg_opportunities"),
+            "stg_accounts": ("staging", "stg_accounts"),
+            "stg_products": ("staging", "stg_products"),
+            "stg_sales_teams": ("staging", "stg_sales_teams"),
+            "fact": ("analytics", "sales_fact"),
+        }
+        for attr, (layer, name) in published.items():
+            model.__dict__[attr] = warehouse.table(layer, name).drop("loaded_at")
+        return model
+
     def raw_table(self, name: str) -> DataFrame:
         value = self.raw[name]
         return value.get() if isinstance(value, _Lazy) else value

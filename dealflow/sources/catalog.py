@@ -9,6 +9,7 @@ publishes another version.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,14 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
-        self._point(layer, name, location, df, partition_by)
+        for attempt in range(3):
+            try:
+                self._point(layer, name, location, df, partition_by)
+                break
+            except AnalysisException:
+                # Another job switched the same table at the same moment; look again.
+                if attempt == 2:
+                    raise
         return self.spark.table(self.table_name(layer, name))
 
     def _point(self, layer, name, location, df, partition_by) -> None:

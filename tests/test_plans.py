@@ -33,7 +33,7 @@ def _plan(df):
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_plan_shape(spark, name):
     plan = _plan(REPORTS[name](SalesModel.from_exports(spark, data_dir("sf0.001"))))
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert not re.search(r"Window \[.*\], \[\], \[", plan), "window without a partition key"
 

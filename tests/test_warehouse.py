@@ -54,3 +54,13 @@ def test_generic_pipegen_and_contract_value(spark):
     assert got == {"2024-01-01": (2, 150), "2024-04-01": (1, 10)}
     acv = [str(r.acv) for r in reports.with_annual_contract_value(df, "amount", "months").collect()]
     assert acv == ["100.00", "None", "5.00", "10.00"]
+
+
+def test_reports_from_the_published_warehouse(spark, scratch_dir):
+    exports = Exports(spark, data_dir("sf0.001"))
+    store = Warehouse(spark, scratch_dir)
+    wh.refresh_warehouse(exports, store)
+    published = SalesModel.from_warehouse(store)
+    rebuilt = SalesModel.from_exports(spark, data_dir("sf0.001"))
+    assert normalise(published.benchmark.collect()) == normalise(rebuilt.benchmark.collect())
+    assert normalise(published.rep_performance.collect()) == normalise(rebuilt.rep_performance.collect())
