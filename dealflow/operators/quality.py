@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.parsing import is_blank, key_of, parse_whole_number, parse_ymd_date
 from dealflow.functions.rounding import rounded_mean
+from dealflow.operators.distinct import distinct_count_by
+from dealflow.operators.joins import left_join_dimension
+from dealflow.operators.scalars import attach_one_row
+from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS, keeps_key, typed_opportunities
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -146,8 +150,6 @@ def duplicate_opportunity_ids(raw_opportunities: DataFrame) -> DataFrame:
     ids = raw_opportunities.where(
         F.col("opportunity_id").isNotNull() & (F.col("opportunity_id") != F.lit("opportunity_id"))
     )
-    from dealflow.operators.distinct import distinct_count_by
-
     # A struct is never NULL, so rows with NULL fields count, and NULL equals NULL.
     full_row = F.struct(*[F.col(c) for c in ids.columns])
     counted = distinct_count_by(ids, ["opportunity_id"], full_row, "distinct_rows", "row_count")
@@ -208,45 +210,12 @@ def flag_bad_opportunities(raw_opportunities: DataFrame, dims: dict[str, DataFra
     Dimension and duplicate lookups are joins against one row per key (keys
     de-duplicated or counted first), so every kept row meets at most one row.
     """
-    from dealflow.operators.joins import left_join_dimension
-    from dealflow.operators.staging import keeps_key
-
-    kept = raw_opportunities.where(keeps_key("opportunity_id"))
-    combined = kept.select(
-        "*",
-        F.col("engage_date").alias("raw_engage_date"),
-        F.col("close_date").alias("raw_close_date"),
-        F.col("close_value").alias("raw_close_value"),
-    )
-    return _flag(combined, dims, left_join_dimension)
-
-
-def _flag(combined: DataFrame, dims: dict[str, DataFrame], left_join_dimension) -> DataFrame:
-    from dealflow.functions.parsing import (
-        normalise_stage,
-        parse_whole_number,
-        parse_ymd_date,
-        stage_is,
-        strip_spaces,
+    raw_copies = {f"raw_{c}": c for c in ("engage_date", "close_date", "close_value")}
+    kept = raw_opportunities.where(keeps_key("opportunity_id")).select(
+        "*", *[F.col(c).alias(alias) for alias, c in raw_copies.items()]
     )
-
-    engage = parse_ymd_date("engage_date")
-    close = parse_ymd_date("close_date")
-    typed = combined.select(
-        "opportunity_id",
-        strip_spaces("sales_agent").alias("sales_agent"),
-        strip_spaces("product").alias("product"),
-        strip_spaces("account").alias("account"),
-        normalise_stage("deal_stage").alias("deal_stage"),
-        engage.alias("engage_date"),
-        close.alias("close_date"),
-        parse_whole_number("close_value").alias("close_value"),
-        stage_is("deal_stage", "won").alias("is_won"),
-        stage_is("deal_stage", "lost").alias("is_lost"),
-        F.datediff(close, engage).cast("bigint").alias("days_to_close"),
-        (~is_blank("raw_engage_date") & engage.isNull()).alias("bad_engage_date"),
-        (~is_blank("raw_close_date") & close.isNull()).alias("bad_close_date"),
-        (~is_blank("raw_close_value") & parse_whole_number("raw_close_value").isNull()).alias("bad_close_value"),
+    typed = typed_opportunities(kept, keep=tuple(raw_copies)).select(
+        "*",
         key_of("product").alias("product_key"),
         key_of("account").alias("account_key"),
         key_of("sales_agent").alias("agent_key"),
@@ -262,11 +231,15 @@ def _flag(combined: DataFrame, dims: dict[str, DataFrame], left_join_dimension)
         .select("opportunity_id", F.lit(True).alias("__dup"))
     )
     typed = left_join_dimension(typed, dup_ids, "opportunity_id")
+
+    def unparsed(raw_col: str, typed_col: str):
+        return ~is_blank(raw_col) & F.col(typed_col).isNull()
+
     checks = [
         (F.col("deal_stage") == "unknown", "unknown_stage"),
-        (F.col("bad_engage_date"), "bad_engage_date"),
-        (F.col("bad_close_date"), "bad_close_date"),
-        (F.col("bad_close_value"), "bad_close_value"),
+        (unparsed("raw_engage_date", "engage_date"), "bad_engage_date"),
+        (unparsed("raw_close_date", "close_date"), "bad_close_date"),
+        (unparsed("raw_close_value", "close_value"), "bad_close_value"),
         (F.coalesce(F.col("days_to_close") < 0, F.lit(False)), "negative_cycle"),
         (F.col("product").isNotNull() & F.col("__known_product").isNull(), "orphan_product"),
         (F.col("account").isNotNull() & F.col("__known_account").isNull(), "orphan_account"),
@@ -274,8 +247,6 @@ def _flag(combined: DataFrame, dims: dict[str, DataFrame], left_join_dimension)
         (F.coalesce(F.col("__dup"), F.lit(False)), "duplicate_id"),
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]), lambda r: r.isNotNull())
-    from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS
-
     return typed.select(*STAGED_OPPORTUNITY_COLUMNS, reasons.alias("reasons"))
 
 
@@ -316,8 +287,6 @@ def warehouse_invariants(
     opp = staged["stg_opportunities"]
     fact_rows = fact.agg(F.count(F.lit(1)).alias("n"))
     staged_rows = opp.agg(F.count(F.lit(1)).alias("m"))
-    from dealflow.operators.scalars import attach_one_row
-
     fact_match = attach_one_row(fact_rows, staged_rows).select(F.abs(F.col("n") - F.col("m")).alias("offenders"))
     wins = opp.agg(F.count_if(F.col("is_won") & (F.col("deal_stage") != "closed_won")).alias("offenders"))
     losses = opp.agg(F.count_if(F.col("is_lost") & (F.col("deal_stage") != "closed_lost")).alias("offenders"))

@@ -37,8 +37,9 @@ def keeps_key(key: str):
     return F.col(key).isNotNull() & (F.col(key) != F.lit(key))
 
 
-def typed_opportunities(raw: DataFrame) -> DataFrame:
-    """Typed opportunity columns for every input row (no row filter).
+def typed_opportunities(raw: DataFrame, keep=()) -> DataFrame:
+    """Typed opportunity columns for every input row (no row filter), followed by
+    the input columns named in ``keep``.
 
     The won/lost flags read the exported stage, before it is renamed.
     """
@@ -56,6 +57,7 @@ def typed_opportunities(raw: DataFrame) -> DataFrame:
         stage_is("deal_stage", "won").alias("is_won"),
         stage_is("deal_stage", "lost").alias("is_lost"),
         F.datediff(close, engage).cast("bigint").alias("days_to_close"),
+        *keep,
     )
 
 

@@ -8,11 +8,15 @@ command line calls; the operators they wrap are plain DataFrame functions.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.operators import changes as change_ops
-from dealflow.operators import hierarchy, metrics, quality, reports, scoring, sketches, staging
+from dealflow.operators import hierarchy, insights, metrics, quality, reports, scoring, sketches, staging
+from dealflow.plans import streams
 from dealflow.plans import warehouse as wh
+from dealflow.plans.incremental import LiveOpportunities
 from dealflow.plans.model import SalesModel
 from dealflow.sources.catalog import Warehouse
 from dealflow.sources.exports import Exports
@@ -352,34 +356,24 @@ def run_close_date_slippage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_incremental_land_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dealflow.plans import streams
-
     return streams.incremental_land_exports(spark, streams.export_files(source_dir, "opportunities"))
 
 
 def run_dedupe_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dealflow.plans import streams
-
     return streams.dedupe_change_feed(spark, streams.export_files(source_dir, "opportunity_changes"))
 
 
 def run_live_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dealflow.plans import streams
-
     return streams.live_stage_counts(spark, streams.export_files(source_dir, "opportunity_changes"))
 
 
 # Incremental merge
 
 
-def _live(spark: SparkSession, source_dir: str):
-    from dealflow.plans.incremental import LiveOpportunities
-    from dealflow.plans.streams import stream_home
-
-    import hashlib
-
+def _live(spark: SparkSession, source_dir: str) -> LiveOpportunities:
     suffix = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-    return LiveOpportunities(spark, _model(spark, source_dir), stream_home(spark, "live", source_dir), suffix=suffix)
+    home = streams.stream_home(spark, "live", source_dir)
+    return LiveOpportunities(spark, _model(spark, source_dir), home, suffix=suffix)
 
 
 def run_upsert_opportunity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,25 +390,17 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_stuck_deals(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dealflow.operators import insights
-
     return insights.stuck_deals(_model(spark, source_dir).raw_table("opportunity_changes"))
 
 
 def run_new_vs_expansion_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dealflow.operators import insights
-
     return insights.new_vs_expansion_revenue(_model(spark, source_dir).fact)
 
 
 def run_territory_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dealflow.operators import insights
-
     return insights.territory_efficiency(_model(spark, source_dir).fact)
 
 
 def run_forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dealflow.operators import insights
-
     fact = _model(spark, source_dir).fact
     return insights.forecast_vs_actual(scoring.score(scoring.fit_win_model(fact), fact))
