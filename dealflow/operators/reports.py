@@ -463,3 +463,21 @@ def office_revenue_pivot(quarterly: DataFrame) -> DataFrame:
     return quarterly.groupBy("regional_office", year.alias("close_year")).agg(
         *cols, F.sum("total_revenue").alias("year_revenue")
     )
+
+
+def region_volume_vs_quality(fact: DataFrame) -> DataFrame:
+    """Per office: deal volume and win rate, each ranked across offices (ties share a rank),
+    to tell offices that win by volume from offices that win by quality.
+
+    The ranking window runs over one row per office.
+    """
+    per_office = fact.groupBy("regional_office").agg(M.total_deals(), M.won_deals(), M.win_rate_pct())
+    offices = Window.partitionBy(F.lit(1))
+    return per_office.select(
+        "regional_office",
+        "total_deals",
+        "won_deals",
+        "win_rate_pct",
+        F.rank().over(offices.orderBy(F.col("total_deals").desc())).cast("bigint").alias("volume_rank"),
+        F.rank().over(offices.orderBy(F.col("win_rate_pct").desc())).cast("bigint").alias("win_rate_rank"),
+    )

@@ -404,3 +404,7 @@ def run_territory_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = _model(spark, source_dir).fact
     return insights.forecast_vs_actual(scoring.score(scoring.fit_win_model(fact), fact))
+
+
+def run_region_volume_vs_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.region_volume_vs_quality(_model(spark, source_dir).fact)

@@ -8,6 +8,7 @@ tables as one clean run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,42 @@ from dealflow.operators import fact as fact_ops
 from dealflow.operators import metrics, staging
 from dealflow.operators.quality import row_counts
 from dealflow.sources.catalog import Warehouse
-from dealflow.sources.exports import Exports
+from dealflow.sources.exports import VOLUME_EXPORTS, Exports, spread_input
 
 RAW_TABLES = ("opportunities", "accounts", "products", "sales_teams")
 STAGED_TABLES = ("stg_opportunities", "stg_accounts", "stg_products", "stg_sales_teams")
 ANALYTICS_TABLES = ("sales_fact", "quarterly_metrics_agg", "rep_performance_agg")
 
 
+# Independent tables of one layer are published by concurrent Spark jobs; the
+# scheduler shares the executors between them.
+PARALLEL_PUBLISHES = 4
+
+
+def _concurrently(tasks: dict) -> dict:
+    """Run independent publishing steps at the same time; results by name."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_PUBLISHES) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_time() -> datetime:
     """One load time per run, so every table of the run carries the same ``loaded_at``."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def land_raw_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Land the four CRM exports unchanged into the raw layer; one row count per table."""
-    landed = {name: warehouse.publish(exports.read(name), "raw", name) for name in RAW_TABLES}
-    return row_counts(landed)
+    warehouse.ensure_layer("raw")
+    landed = _concurrently(
+        {name: (lambda n=name: warehouse.publish(exports.read(n), "raw", n)) for name in RAW_TABLES}
+    )
+    return row_counts({name: landed[name] for name in RAW_TABLES})
+
+
+def _raw_input(warehouse: Warehouse, name: str) -> DataFrame:
+    table = warehouse.table("raw", name)
+    return spread_input(table) if name in VOLUME_EXPORTS else table
 
 
 def stage_layer(warehouse: Warehouse, loaded_at) -> dict[str, DataFrame]:
@@ -43,12 +64,18 @@ def stage_layer(warehouse: Warehouse, loaded_at) -> dict[str, DataFrame]:
         "stg_products": (staging.stage_products, "products"),
         "stg_sales_teams": (staging.stage_sales_teams, "sales_teams"),
     }
-    return {
-        name: warehouse.publish(
-            job(warehouse.table("raw", raw)), "staging", name, stamp_loaded_at=True, loaded_at=loaded_at
-        )
-        for name, (job, raw) in jobs.items()
-    }
+    warehouse.ensure_layer("staging")
+    staged = _concurrently(
+        {
+            name: (
+                lambda j=job, r=raw, n=name: warehouse.publish(
+                    j(_raw_input(warehouse, r)), "staging", n, stamp_loaded_at=True, loaded_at=loaded_at
+                )
+            )
+            for name, (job, raw) in jobs.items()
+        }
+    )
+    return {name: staged[name] for name in STAGED_TABLES}
 
 
 def analytics_layer(warehouse: Warehouse, staged: dict[str, DataFrame], loaded_at) -> dict[str, DataFrame]:
@@ -61,17 +88,19 @@ def analytics_layer(warehouse: Warehouse, staged: dict[str, DataFrame], loaded_a
     )
     fact = warehouse.publish(fact, "analytics", "sales_fact", stamp_loaded_at=True, loaded_at=loaded_at)
     base = fact.drop("loaded_at")
-    quarterly = warehouse.publish(
-        metrics.quarterly_metrics(base), "analytics", "quarterly_metrics_agg", stamp_loaded_at=True, loaded_at=loaded_at
-    )
-    reps = warehouse.publish(
-        metrics.rep_performance(metrics.rep_base_metrics(base)),
-        "analytics",
-        "rep_performance_agg",
-        stamp_loaded_at=True,
-        loaded_at=loaded_at,
+    aggregates = _concurrently(
+        {
+            "quarterly_metrics_agg": lambda: warehouse.publish(
+                metrics.quarterly_metrics(base), "analytics", "quarterly_metrics_agg", stamp_loaded_at=True,
+                loaded_at=loaded_at,
+            ),
+            "rep_performance_agg": lambda: warehouse.publish(
+                metrics.rep_performance(metrics.rep_base_metrics(base)), "analytics", "rep_performance_agg",
+                stamp_loaded_at=True, loaded_at=loaded_at,
+            ),
+        }
     )
-    return {"sales_fact": fact, "quarterly_metrics_agg": quarterly, "rep_performance_agg": reps}
+    return {"sales_fact": fact, **aggregates}
 
 
 def refresh_warehouse(exports: Exports, warehouse: Warehouse, loaded_at=None) -> DataFrame:
