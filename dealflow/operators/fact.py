@@ -89,8 +89,9 @@ def build_sales_fact(
     accounts = account_dimension(stg_accounts).withColumnRenamed("account", "dim_account")
     teams = team_dimension(stg_teams).withColumnRenamed("sales_agent", "dim_agent")
 
-    # One job sizes all three dimensions; each is then broadcast or salted on its own size.
-    sizes = row_counts_of([products, teams, accounts])
+    # One job sizes all three dimensions (staged rows bound the de-duplicated ones, and
+    # counting them needs no shuffle); each is then broadcast or salted on its own size.
+    sizes = row_counts_of([stg_products, stg_teams, stg_accounts])
     joined = opp
     for dim, key, rows in zip((products, teams, accounts), ("product_key", "agent_key", "account_key"), sizes):
         joined = left_join_dimension(joined, dim, key, broadcast_row_limit=broadcast_row_limit, dim_rows=rows)
