@@ -18,7 +18,8 @@ from dealflow.operators import fact as fact_ops
 from dealflow.operators import metrics, staging
 from dealflow.operators.quality import row_counts
 from dealflow.sources.catalog import Warehouse
-from dealflow.sources.exports import VOLUME_EXPORTS, Exports, spread_input
+from dealflow import schemas
+from dealflow.sources.exports import VOLUME_EXPORTS, Exports, read_csv_export, spread_input
 
 RAW_TABLES = ("opportunities", "accounts", "products", "sales_teams")
 STAGED_TABLES = ("stg_opportunities", "stg_accounts", "stg_products", "stg_sales_teams")
@@ -56,6 +57,14 @@ def _raw_input(warehouse: Warehouse, name: str) -> DataFrame:
     return spread_input(table) if name in VOLUME_EXPORTS else table
 
 
+def land_export_files(spark: SparkSession, warehouse: Warehouse, path: str, name: str, fmt: str = "csv") -> DataFrame:
+    """Land export files at ``path`` (a file, folder or glob) as raw table ``name``, unchanged,
+    read with the export's declared all-text layout; returns the landed table."""
+    schema = schemas.EXPORT_SCHEMAS[name]
+    df = read_csv_export(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).format(fmt).load(path)
+    return warehouse.publish(df, "raw", name)
+
+
 def stage_layer(warehouse: Warehouse, loaded_at) -> dict[str, DataFrame]:
     """Stage the four raw tables into the staging layer."""
     jobs = {

@@ -64,3 +64,21 @@ def test_reports_from_the_published_warehouse(spark, scratch_dir):
     rebuilt = SalesModel.from_exports(spark, data_dir("sf0.001"))
     assert normalise(published.benchmark.collect()) == normalise(rebuilt.benchmark.collect())
     assert normalise(published.rep_performance.collect()) == normalise(rebuilt.rep_performance.collect())
+
+
+def test_csv_landing_round_trip(spark, scratch_dir):
+    import os
+
+    source = spark.read.parquet(os.path.join(data_dir("odd"), "opportunities.parquet"))
+    csv_dir = os.path.join(scratch_dir, "opportunities_csv")
+    # Keep surrounding spaces as exported: the CSV writer trims them unless told not to.
+    (source.write.option("header", False).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(csv_dir))
+    store = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    landed = wh.land_export_files(spark, store, csv_dir, "opportunities", fmt="csv")
+    from compare import diff
+
+    # A CSV field holds no NULL: empty text and NULL both travel as an empty field and land as NULL.
+    as_csv = source.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in source.columns])
+    problem = diff(landed.collect(), as_csv.collect())
+    assert not problem, problem
