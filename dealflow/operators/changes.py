@@ -5,8 +5,8 @@ Histories are ordered per opportunity by ``changed_at`` then ``change_id``,
 never by arrival. The latest change of each opportunity is found with an
 aggregate (``max_by``), which Spark combines map-side, so an opportunity with
 a long history never gathers in one task. History reports that need the
-preceding or following change use a window per opportunity; one opportunity's
-history is a handful of changes.
+preceding or following change use ``with_neighbours``: a window per
+opportunity for ordinary histories, range partitions for very long ones.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dealflow.functions.parsing import normalise_stage, parse_ymd_date
 from dealflow.functions.rounding import round_ratio
 from dealflow.operators.staging import typed_opportunities, with_loaded_at
 from dealflow.operators.distinct import distinct_count_by
+from dealflow.operators.sequences import with_neighbours
 from dealflow.schemas import OPPORTUNITY_COLUMNS
 
 CHANGE_TYPES = ("I", "U", "D")
@@ -38,8 +39,8 @@ def change_stage(changes: DataFrame) -> DataFrame:
     )
 
 
-def _history_order():
-    return Window.partitionBy("opportunity_id").orderBy("changed_at", "change_id")
+# Order of one opportunity's history: change time, then change id.
+HISTORY_ORDER = ["changed_at", "change_id"]
 
 
 def latest_changes(changes: DataFrame, types=CHANGE_TYPES) -> DataFrame:
@@ -75,15 +76,15 @@ def merge_changes(staged: DataFrame, changes: DataFrame, loaded_at=None) -> Data
 def stage_history(changes: DataFrame) -> DataFrame:
     """Distinct changes with their stage and the stage and time of the preceding and
     following change of the same opportunity."""
-    w = _history_order()
-    staged = change_stage(distinct_changes(changes))
-    return staged.select(
+    staged = change_stage(distinct_changes(changes)).select("opportunity_id", "change_id", "changed_at", "stage")
+    linked = with_neighbours(staged, "opportunity_id", HISTORY_ORDER, ["stage", "changed_at"])
+    return linked.select(
         "opportunity_id",
         "change_id",
         "changed_at",
         "stage",
-        F.coalesce(F.lag("stage").over(w), F.lit(START)).alias("from_stage"),
-        F.lead("changed_at").over(w).alias("next_changed_at"),
+        F.coalesce(F.col("prev_stage"), F.lit(START)).alias("from_stage"),
+        F.col("next_changed_at"),
     )
 
 
@@ -111,15 +112,14 @@ def time_in_stage(changes: DataFrame) -> DataFrame:
 
 def close_date_slippage(changes: DataFrame) -> DataFrame:
     """Opportunities whose expected close date moved later across their history."""
-    w = _history_order()
     dated = (
         distinct_changes(changes)
         .where(F.col("change_type") != "D")
         .select("opportunity_id", "change_id", "changed_at", parse_ymd_date("close_date").alias("close"))
         .where(F.col("close").isNotNull())
     )
-    slips = dated.withColumn("__prev", F.lag("close").over(w)).withColumn(
-        "__slip", F.when(F.col("close") > F.col("__prev"), F.datediff("close", "__prev"))
+    slips = with_neighbours(dated, "opportunity_id", HISTORY_ORDER, ["close"]).withColumn(
+        "__slip", F.when(F.col("close") > F.col("prev_close"), F.datediff("close", "prev_close"))
     )
     order = F.struct("changed_at", "change_id")
     return (
