@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.parsing import is_blank, key_of, parse_whole_number, parse_ymd_date
 from dealflow.functions.rounding import rounded_mean
 from dealflow.operators.distinct import distinct_count_by
-from dealflow.operators.joins import left_join_dimension
+from dealflow.operators.joins import left_join_dimension, row_counts_of
 from dealflow.operators.scalars import attach_one_row
 from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS, keeps_key, typed_opportunities
 
@@ -220,17 +220,22 @@ def flag_bad_opportunities(raw_opportunities: DataFrame, dims: dict[str, DataFra
         key_of("account").alias("account_key"),
         key_of("sales_agent").alias("agent_key"),
     )
+    lookups = []
     for column, key in (("product", "product_key"), ("account", "account_key"), ("sales_agent", "agent_key")):
         known = (
             dims[column].where(F.col(column).isNotNull()).select(key_of(column).alias(key)).distinct()
             .withColumn(f"__known_{column}", F.lit(True))
         )
-        typed = left_join_dimension(typed, known, key)
+        lookups.append((known, key))
     dup_ids = (
         typed.groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
         .select("opportunity_id", F.lit(True).alias("__dup"))
     )
-    typed = left_join_dimension(typed, dup_ids, "opportunity_id")
+    lookups.append((dup_ids, "opportunity_id"))
+    # One job sizes all four lookups; each is then broadcast or salted on its own size.
+    sizes = row_counts_of([table for table, _ in lookups])
+    for (table, key), rows in zip(lookups, sizes):
+        typed = left_join_dimension(typed, table, key, dim_rows=rows)
 
     def unparsed(raw_col: str, typed_col: str):
         return ~is_blank(raw_col) & F.col(typed_col).isNull()
