@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from dealflow.operators.scalars import attach_one_row
 
 DEFAULT_BROADCAST_ROWS = 200_000

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from dealflow.functions import measures as M
 from dealflow.functions.labels import currency_text, month_label, quarter_label, sales_cycle_category
-from dealflow.functions.parsing import key_of
+from dealflow.functions.parsing import key_of, parse_whole_number
 from dealflow.functions.rounding import round_ratio, rounded_mean, rounded_percentiles
-from dealflow.functions.parsing import parse_whole_number
 from dealflow.operators.metrics import g4g_status
 
 TOP_OPEN_REPS = 10
