@@ -97,14 +97,16 @@ def stage_transition_counts(changes: DataFrame) -> DataFrame:
 
 def time_in_stage(changes: DataFrame) -> DataFrame:
     """Mean and longest stay in each stage before the next change, in days."""
-    stay = F.unix_micros("next_changed_at") - F.unix_micros("changed_at")
+    stay = (F.unix_micros("next_changed_at") - F.unix_micros("changed_at")).cast("decimal(38,0)")
     return (
         stage_history(changes)
         .where(F.col("next_changed_at").isNotNull())
         .groupBy("stage")
         .agg(
             F.count(F.lit(1)).alias("stays"),
-            round_ratio(F.sum(stay), F.count(F.lit(1)) * F.lit(MICROS_PER_DAY), 1).alias("avg_days"),
+            round_ratio(F.sum(stay), F.count(F.lit(1)).cast("decimal(38,0)") * F.lit(MICROS_PER_DAY), 1).alias(
+                "avg_days"
+            ),
             round_ratio(F.max(stay), F.lit(MICROS_PER_DAY), 1).alias("max_days"),
         )
     )

@@ -107,8 +107,11 @@ def territory_efficiency(fact: DataFrame) -> DataFrame:
     quarter = Window.partitionBy("deal_close_quarter")
     q_revenue = F.sum("total_revenue").over(quarter)
     q_reps = F.sum("active_reps").over(quarter)
-    revenue_share = round_ratio(F.col("total_revenue") * 1000, q_revenue, 1)
-    rep_share = round_ratio(F.col("active_reps") * 1000, q_reps, 1)
+    wide = "decimal(38,0)"
+    revenue = F.col("total_revenue").cast(wide)
+    reps = F.col("active_reps").cast(wide)
+    revenue_share = round_ratio(revenue * 1000, q_revenue, 1)
+    rep_share = round_ratio(reps * 1000, q_reps, 1)
     return per_office.select(
         "deal_close_quarter",
         "regional_office",
@@ -120,7 +123,7 @@ def territory_efficiency(fact: DataFrame) -> DataFrame:
         round_ratio(F.col("total_revenue"), F.col("active_reps"), 0).cast("bigint").alias("revenue_per_rep"),
         (revenue_share / 10).cast("decimal(18,1)").alias("revenue_share_pct"),
         (rep_share / 10).cast("decimal(18,1)").alias("rep_share_pct"),
-        round_ratio(F.col("total_revenue") * q_reps, F.col("active_reps") * q_revenue, 2).alias("efficiency_index"),
+        round_ratio(revenue * q_reps, reps * q_revenue, 2).alias("efficiency_index"),
     )
 
 

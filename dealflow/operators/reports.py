@@ -480,3 +480,40 @@ def region_volume_vs_quality(fact: DataFrame) -> DataFrame:
         F.rank().over(offices.orderBy(F.col("total_deals").desc())).cast("bigint").alias("volume_rank"),
         F.rank().over(offices.orderBy(F.col("win_rate_pct").desc())).cast("bigint").alias("win_rate_rank"),
     )
+
+
+def sales_velocity(fact: DataFrame) -> DataFrame:
+    """Per close quarter and office: how fast the pipeline turns into revenue.
+
+    velocity_per_day = closed deals x win rate x average won value / average
+    days to close of won deals, which equals won deals x mean won value / mean
+    won cycle; computed exactly from integer sums and rounded to 2 decimals.
+    NULL without won values or with a non-positive mean cycle.
+    """
+    won_value = F.when(M.won(), F.col("close_value"))
+    won_days = F.when(M.won(), F.col("days_to_close"))
+    agg = (
+        fact.where(F.col("deal_close_quarter").isNotNull() & (M.won() | M.lost()))
+        .groupBy("deal_close_quarter", "regional_office")
+        .agg(
+            F.count(F.lit(1)).alias("closed_deals"),
+            M.won_deals(),
+            F.sum(won_value).alias("__sv"),
+            F.count(won_value).alias("__nv"),
+            F.sum(won_days).alias("__sd"),
+            F.count(won_days).alias("__nd"),
+        )
+    )
+    wide = "decimal(38,0)"
+    numerator = F.col("won_deals").cast(wide) * F.col("__sv").cast(wide) * F.col("__nd").cast(wide)
+    denominator = F.when(F.col("__sd") > 0, F.col("__nv").cast(wide) * F.col("__sd").cast(wide))
+    return agg.select(
+        "deal_close_quarter",
+        "regional_office",
+        "closed_deals",
+        "won_deals",
+        round_ratio(F.col("won_deals") * 100, F.col("closed_deals"), 1).alias("win_rate_pct"),
+        round_ratio(F.col("__sv"), F.col("__nv"), 0).cast("bigint").alias("avg_won_value"),
+        round_ratio(F.col("__sd"), F.col("__nd"), 1).alias("avg_cycle_days"),
+        round_ratio(numerator, denominator, 2).alias("velocity_per_day"),
+    )

@@ -408,3 +408,7 @@ def run_forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_region_volume_vs_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.region_volume_vs_quality(_model(spark, source_dir).fact)
+
+
+def run_sales_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_velocity(_model(spark, source_dir).fact)
