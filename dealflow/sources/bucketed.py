@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,11 +75,18 @@ class BucketedTable:
         bucketed = self.with_bucket(df)
         location = self._write_version(bucketed)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        self.spark.sql(
-            f"CREATE TABLE {self.full_name} ({ddl}, `{BUCKET}` int) USING parquet "
-            f"PARTITIONED BY ({BUCKET}) LOCATION '{location}' "
-            f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self._buckets}')"
-        )
+        try:
+            self.spark.sql(
+                f"CREATE TABLE {self.full_name} ({ddl}, `{BUCKET}` int) USING parquet "
+                f"PARTITIONED BY ({BUCKET}) LOCATION '{location}' "
+                f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self._buckets}')"
+            )
+        except AnalysisException:
+            # Another run created the table first; its bootstrap holds the same rows.
+            if not self.exists():
+                raise
+            self._buckets = None
+            return self.read()
         self.spark.sql(f"ALTER TABLE {self.full_name} RECOVER PARTITIONS")
         return self.read()
 
