@@ -110,8 +110,8 @@ def territory_efficiency(fact: DataFrame) -> DataFrame:
     wide = "decimal(38,0)"
     revenue = F.col("total_revenue").cast(wide)
     reps = F.col("active_reps").cast(wide)
-    revenue_share = round_ratio(revenue * 1000, q_revenue, 1)
-    rep_share = round_ratio(reps * 1000, q_reps, 1)
+    revenue_share = round_ratio(revenue * 100, q_revenue, 1)
+    rep_share = round_ratio(reps * 100, q_reps, 1)
     return per_office.select(
         "deal_close_quarter",
         "regional_office",
@@ -121,8 +121,8 @@ def territory_efficiency(fact: DataFrame) -> DataFrame:
         "win_rate_pct",
         "total_revenue",
         round_ratio(F.col("total_revenue"), F.col("active_reps"), 0).cast("bigint").alias("revenue_per_rep"),
-        (revenue_share / 10).cast("decimal(18,1)").alias("revenue_share_pct"),
-        (rep_share / 10).cast("decimal(18,1)").alias("rep_share_pct"),
+        revenue_share.alias("revenue_share_pct"),
+        rep_share.alias("rep_share_pct"),
         round_ratio(revenue * q_reps, reps * q_revenue, 2).alias("efficiency_index"),
     )
 
