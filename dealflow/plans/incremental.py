@@ -63,12 +63,16 @@ class LiveOpportunities:
         """Bring the fact in line with the merged opportunities: rows of touched ids are
         rebuilt, every other row of their buckets is copied as it is."""
         self.ensure_fact(loaded_at)
-        touched_ids = self.touched_ids(changes).distinct()
-        buckets = self.staged.buckets_of(touched_ids)
-        self.upsert(changes, loaded_at, buckets)
-        in_buckets = F.col(BUCKET).isin(buckets)
-        kept = self.fact.read().where(in_buckets).join(touched_ids, "opportunity_id", "left_anti")
-        staged_rows = self.staged.read().where(in_buckets).join(touched_ids, "opportunity_id", "left_semi")
-        rebuilt = self.fact.with_bucket(self._build_fact(staged_rows, loaded_at))
-        new_rows = kept.unionByName(rebuilt.select(*kept.columns))
-        return self.fact.replace_buckets(new_rows, buckets).drop(BUCKET)
+        # The touched ids are used three times below; keep them for the length of the merge.
+        touched_ids = self.touched_ids(changes).distinct().persist()
+        try:
+            buckets = self.staged.buckets_of(touched_ids)
+            self.upsert(changes, loaded_at, buckets)
+            in_buckets = F.col(BUCKET).isin(buckets)
+            kept = self.fact.read().where(in_buckets).join(touched_ids, "opportunity_id", "left_anti")
+            staged_rows = self.staged.read().where(in_buckets).join(touched_ids, "opportunity_id", "left_semi")
+            rebuilt = self.fact.with_bucket(self._build_fact(staged_rows, loaded_at))
+            new_rows = kept.unionByName(rebuilt.select(*kept.columns))
+            return self.fact.replace_buckets(new_rows, buckets).drop(BUCKET)
+        finally:
+            touched_ids.unpersist()
