@@ -1,0 +1 @@
+"""Runnable jobs over one export delivery, the warehouse refresh, incremental merges and stream runs."""

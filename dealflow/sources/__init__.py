@@ -1,0 +1 @@
+"""Reading exports, the layered warehouse, bucketed tables and where jobs keep their files."""

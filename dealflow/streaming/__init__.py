@@ -1,0 +1 @@
+"""Structured Streaming over export files and the opportunity change feed."""
