@@ -3,10 +3,10 @@
 A dimension is broadcast only after counting it: at most ``broadcast_row_limit``
 rows. A larger one is shuffle-joined, and because one key may hold a large
 share of the fact rows (one account holds a tenth of all opportunities), the
-rows of such hot keys are spread over ``salt_buckets`` tasks: fact rows of a hot
-key get a salt from a hash of their own columns, and the one dimension row of
-that key is repeated once per salt. The set of hot keys is bounded by
-``1 / hot_share`` rows, so broadcasting it is safe.
+rows of such hot keys are spread over several tasks, in proportion to the key's
+share: fact rows of a hot key get a salt from a hash of their own columns, and
+the one dimension row of that key is repeated once per salt. The set of hot
+keys is bounded by ``1 / hot_share`` rows, so broadcasting it is safe.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ DEFAULT_HOT_SHARE = 0.001
 DEFAULT_SALT_BUCKETS = 64
 
 _SALT = "__salt"
-_HOT = "__hot"
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of the rows (at most 1 / hot_share of them).
+    """Keys holding at least ``hot_share`` of the rows (at most 1 / hot_share of them), with
+    their share of all rows as ``__share``.
 
     Counts are combined map-side, so a hot key never lands whole in one task;
     the total is the sum of the per-key counts, so no extra pass is needed.
@@ -35,7 +35,7 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> D
     return (
         attach_one_row(counts, total)
         .where(F.col(key).isNotNull() & (F.col("__n") >= F.col("__total") * F.lit(hot_share)))
-        .select(key)
+        .select(key, (F.col("__n") / F.col("__total")).alias("__share"))
     )
 
 
@@ -45,25 +45,39 @@ def salted_left_join(
     key: str,
     *,
     hot_share: float = DEFAULT_HOT_SHARE,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
-    """Left join ``facts`` to ``dim`` (one row per ``key``) with hot keys spread over tasks."""
-    hot = F.broadcast(hot_keys(facts, key, hot_share).withColumn(_HOT, F.lit(True)))
+    """Left join ``facts`` to ``dim`` (one row per ``key``) with hot keys spread over tasks.
+
+    A hot key holding share s of the fact rows is spread over about s x
+    ``salt_buckets`` tasks (at least two), so its slice per task matches an
+    ordinary partition; the dimension rows added by the spreading therefore
+    total at most ``salt_buckets``. ``salt_buckets`` defaults to the session's
+    shuffle partition count.
+    """
+    if salt_buckets is None:
+        salt_buckets = max(
+            DEFAULT_SALT_BUCKETS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        )
+    spread = F.greatest(F.lit(2), F.ceil(F.col("__share") * F.lit(salt_buckets))).cast("int")
+    hot = F.broadcast(hot_keys(facts, key, hot_share).select(key, spread.alias("__spread")))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot, key, "left")
-        .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)))
-        .drop(_HOT)
+        .withColumn(_SALT, F.when(F.col("__spread").isNotNull(), F.pmod(row_hash, F.col("__spread"))).otherwise(0))
+        .drop("__spread")
     )
     salted_dim = (
         dim.join(hot, key, "left")
         .withColumn(
             _SALT,
             F.explode(
-                F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+                F.when(F.col("__spread").isNotNull(), F.sequence(F.lit(0), F.col("__spread") - 1)).otherwise(
+                    F.array(F.lit(0))
+                )
             ),
         )
-        .drop(_HOT)
+        .drop("__spread")
     )
     return salted_facts.join(salted_dim, [key, _SALT], "left").drop(_SALT)
 
@@ -85,7 +99,7 @@ def left_join_dimension(
     *,
     broadcast_row_limit: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float = DEFAULT_HOT_SHARE,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_buckets: int | None = None,
     dim_rows: int | None = None,
 ) -> DataFrame:
     """Left join to a one-row-per-key dimension: broadcast when it is counted small, salted otherwise.
