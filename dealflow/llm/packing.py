@@ -84,7 +84,7 @@ def pack_documents(documents: DataFrame, *, tokenizer_file: str | None = None, w
     each, columns = -(-rounds // tasks), tokens.columns
 
     def queue(batches):
-        sent = ahead[TaskContext.get().partitionId()].copy()
+        sent = ahead[min(TaskContext.get().partitionId(), len(ahead) - 1)].copy()  # the last partitions may be empty
         for batch in batches:
             source = np.array([names[s] for s in batch.column(1).to_pylist()], int)
             length, place = batch.column(2).to_numpy(), np.zeros(batch.num_rows, np.int64)
