@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 #: capital I, whose dot becomes a mark of its own in lower case.
 _TAIL = r"([^\P{L}\x{130}])([.,]+)([\t-\r ]|$)"
 MAX_KNOWN = 300_000
+#: Texts whose ids are put together at a time.
+TEXTS = 500
 
 
 class WordTokenizer:
@@ -49,14 +51,16 @@ class WordTokenizer:
         if len(known) > MAX_KNOWN:
             known.clear()
         ids = np.frombuffer(b"".join(table) + np.array([end_id], self.dtype).tobytes(), self.dtype)
-        size = np.array([len(x) for x in table] + [self.dtype.itemsize], np.int64) // self.dtype.itemsize
-        first = np.cumsum(size) - size
-        # the words of every text, each text followed by the end mark
-        index = flat.indices.to_numpy()
-        ends = np.cumsum(counts)
-        row = np.insert(index.astype(np.int64), ends, len(table))
-        n = size[row]
-        stop = np.cumsum(n)
-        out = ids[np.repeat(first[row] - (stop - n), n) + np.arange(stop[-1] if len(stop) else 0)]
-        at = ends + np.arange(1, len(ends) + 1)
-        return out, np.diff(np.concatenate([[0], stop[at - 1]]))
+        size = np.array([len(x) for x in table] + [self.dtype.itemsize], np.int32) // self.dtype.itemsize
+        first = np.cumsum(size, dtype=np.int32) - size
+        index, ends = flat.indices.to_numpy(), np.cumsum(counts)
+        done, lengths = [], []
+        for at in range(0, len(counts), TEXTS):  # in parts, as every id needs several numbers
+            own = ends[at : at + TEXTS]
+            begin = own[0] - counts[at]
+            row = np.insert(index[begin : own[-1]], own - begin, len(table))  # the end mark after each text
+            n = size[row]
+            stop = np.cumsum(n)
+            done.append(ids[np.repeat(first[row] - (stop - n), n) + np.arange(stop[-1], dtype=np.int32)])
+            lengths.append(np.diff(stop[own - begin + np.arange(len(own))], prepend=0))
+        return np.concatenate([*done, ids[:0]]), np.concatenate([*lengths, size[:0]]).astype(np.int64)

@@ -128,7 +128,7 @@ def test_later_copies_of_line_runs_go(spark, seed):
     for k, gone in enumerate(deleted_lines(texts, 10)):
         kept = [x for i, x in enumerate(texts[k].split("\n")) if i not in gone]
         assert got[k]["text"] == "\n".join(kept), k
-        assert got[k]["removed_lines"] == len(gone)
+        assert got[k]["removed_lines"] == sum(bool(texts[k].split("\n")[i].strip()) for i in gone)
         assert bool(got[k]["original_ids"]) == bool(gone)
 
 
