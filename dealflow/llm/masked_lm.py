@@ -87,9 +87,11 @@ class Network:
             error[np.arange(len(own)), padded[own]] -= 1
             error /= len(own)
             inner = (error @ self.out.T) * (1 - hidden**2)
-            sides = np.zeros_like(self.sides)
-            for side, place in zip(sides, self.places, strict=True):
-                np.add.at(side, padded[own + place], inner)
+            sides = np.empty_like(self.sides)
+            for k_side, place in enumerate(self.places):
+                which = np.zeros((len(own), self.sides.shape[1]), np.float32)
+                which[np.arange(len(own)), padded[own + place]] = 1
+                sides[k_side] = which.T @ inner
             for name, slope in (("out", hidden.T @ error), ("bias", error.sum(axis=0)), ("sides", sides)):
                 seen = getattr(past, name)
                 seen += slope**2

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.llm.text import SPACES, let, words
+from dealflow.sources.storage import ensure_checkpoint_dir
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -58,7 +59,9 @@ def _repeated_words(tokens: Column) -> Column:
 
 def _normal_line(line: Column) -> Column:
     """A line without case, digits and differences in white space."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), SPACES, " "))
+    uneven = line.rlike(r"[\x09-\x0D0-9]|\x20\x20|^\x20|\x20$")
+    even = F.trim(F.regexp_replace(F.regexp_replace(line, r"[0-9]+", "0"), SPACES, " "))
+    return F.lower(F.when(uneven, even).otherwise(line))
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
@@ -82,13 +85,14 @@ def boilerplate_words(documents: DataFrame, *, min_documents: int = LINE_MIN_DOC
                       max_share: float = LINE_MAX_SHARE) -> DataFrame:
     """``source``, ``text_key`` and ``lost``: words in lines that too many documents of the host hold.
     Exact copies of a text count as one document. Texts without such lines have no row."""
+    ensure_checkpoint_dir(documents.sparkSession)
     lines = documents.select(
         "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.explode(F.split("text", "\n")).alias("line")
-    ).select(
-        "source", "text_key", F.xxhash64(_normal_line(F.col("line"))).alias("line"), F.size(words(F.col("line"))).alias("n")
-    ).where("n > 0")
+    ).withColumn("line", _normal_line(F.col("line"))).where("line <> ''")
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    lines = lines.select("source", "text_key", F.xxhash64("line").alias("line"), (spaces + 1).alias("n"))
     # one row per different text and line; "n" adds up if the text holds the line again
-    held = lines.groupBy("source", "text_key", "line").agg(F.sum("n").alias("n"))
+    held = lines.groupBy("source", "text_key", "line").agg(F.sum("n").alias("n")).checkpoint()
     hosts = held.groupBy("source", "text_key").agg(F.lit(1).alias("one")).groupBy("source").agg(F.count("*").alias("texts"))
     common = held.groupBy("source", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > min_documents)
     common = common.join(hosts.withColumnRenamed("source", "host"), F.col("source").eqNullSafe(F.col("host"))).where(
