@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealflow.llm.batches import small_batches
+
 UNKNOWN = "und"
 #: Labelled documents read for each language, and letters kept of them.
 SAMPLE_DOCUMENTS = 60
@@ -146,7 +148,7 @@ def predict_language(documents: DataFrame, samples: dict[str, str], keep: tuple[
     parser = CrossParser(samples)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             texts = [t if ok else "" for t, ok in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if parser.languages and texts:

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.llm.batches import small_batches
 from dealflow.llm.text import words
 from dealflow.sources.storage import ensure_checkpoint_dir
 
@@ -155,7 +156,7 @@ def learn(documents: DataFrame) -> tuple[Vocabulary, Network]:
     def train(batches):
         own, past = start.from_bytes(start.to_bytes()), Network(*[np.zeros_like(getattr(start, f.name)) for f in fields(start)])
         places = 0
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             padded, at, _ = word_numbers(batch.column(0), vocabulary)
             chosen = at[:: TRAIN_EVERY]
             own.train(padded, np.random.default_rng(len(at)).permutation(chosen), past)
@@ -184,7 +185,7 @@ def score_documents(documents: DataFrame, vocabulary: Vocabulary, network: Netwo
     likelihood 0 and a NULL score. Repeated rows score alike. Other columns are not read."""
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             padded, at, counts = word_numbers(batch.column(1), vocabulary)
             sums = np.concatenate([[0], np.cumsum(network.log_probabilities(padded, at), dtype=np.float64)])
             ends = np.cumsum(counts)

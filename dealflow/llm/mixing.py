@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealflow.llm.batches import small_batches
 from dealflow.llm.text import WORD, word_count
 from dealflow.sources.storage import ensure_checkpoint_dir
 
@@ -216,12 +218,13 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     ).where("__copy = 1")
     joined = once.join(runs, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__of")))
 
-    def cut(frames):
-        for frame in frames:
+    def cut(batches):
+        for batch in small_batches(batches, columns.index("text")):
+            frame = {c: batch.column(c).to_pylist() for c in ("text", "__size", "__runs")}
             rows, texts = [], []
             for at, (text, size, pieces) in enumerate(zip(frame["text"], frame["__size"], frame["__runs"], strict=True)):
                 merged: dict[tuple[int, int], list[tuple[int, int]]] = {}
-                for p in sorted((p["start"], p["turn"], p["word_from"], p["n_words"]) for p in pieces):
+                for p in sorted(tuple(p.values()) for p in pieces):
                     own = merged.setdefault(p[:2], [])
                     if own and own[-1][1] == p[2]:
                         own[-1] = (own[-1][0], p[2] + p[3])
@@ -231,7 +234,9 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
                     new = _cut(text, size, own)
                     texts += new
                     rows += [at] * len(new)
-            out = frame.iloc[rows][columns].assign(text=texts)
-            yield out.assign(n_chars=[len(t) for t in texts]) if "n_chars" in columns else out
+            out = {c: batch.column(c).take(pa.array(rows, pa.int64())) for c in columns} | {"text": pa.array(texts, pa.string())}
+            if "n_chars" in columns:
+                out["n_chars"] = pa.array([len(t) for t in texts], batch.schema.field("n_chars").type)
+            yield pa.RecordBatch.from_pydict(out)
 
-    return joined.select(*columns, "__size", "__runs").mapInPandas(cut, schema)
+    return joined.select(*columns, "__size", "__runs").mapInArrow(cut, schema)

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.llm.batches import small_batches
 from dealflow.llm.tokens import WordTokenizer
 from dealflow.sources.storage import ensure_checkpoint_dir
 
@@ -36,7 +37,7 @@ def _tokenised(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFr
 
     def run(batches):
         tokenizer = WordTokenizer.shared(tokenizer_file)
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             ids, lengths = tokenizer.encode(batch.column(2), end_id)
             width = tokenizer.dtype.itemsize
             offsets = np.concatenate([[0], np.cumsum(lengths)]) * width
@@ -105,7 +106,7 @@ def pack_documents(documents: DataFrame, *, tokenizer_file: str | None = None, w
 
     def cut(batches):
         part, at = None, 0
-        for batch in batches:
+        for batch in small_batches(batches, 3):
             parts = batch.column(4).to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
             for a, b in zip(edges, edges[1:], strict=False):

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.llm.batches import small_batches
 from dealflow.llm.components import connected_components
 from dealflow.sources.storage import ensure_checkpoint_dir
 
@@ -54,7 +55,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """``doc_id`` and ``fingerprint`` (the 64 bits as a signed ``long``) of every document."""
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             prints = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))], ["doc_id", "fingerprint"]

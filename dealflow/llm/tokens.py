@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 #: A letter before full stops or commas at a word's end always ends a token. Not so the dotted
 #: capital I, whose dot becomes a mark of its own in lower case.
 _TAIL = r"([^\P{L}\x{130}])([.,]+)([\t-\r ]|$)"
-MAX_KNOWN = 300_000
+MAX_KNOWN = 400_000
 #: Texts whose ids are put together at a time.
 TEXTS = 500
 
@@ -28,6 +28,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
 
     @classmethod
     def shared(cls, path: str) -> WordTokenizer:
@@ -36,6 +39,22 @@ class WordTokenizer:
             cls._open[path] = cls(path)
         return cls._open[path]
 
+    def _learn(self, new: list[str]) -> None:
+        """Encodes new words. Those made of letters alone are single tokens of the split, so many go
+        in one text and come apart again where a word ends."""
+        plain = [w for w in new if w.isalpha() and "\u0130" not in w]
+        texts = [" ".join(plain[k : k + 1000]) for k in range(0, len(plain), 1000)]
+        for k, e in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(e.ids, self.dtype)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+            data, begin = ids.tobytes(), 0
+            for w, end in zip(plain[k * 1000 : (k + 1) * 1000], ends.tolist(), strict=True):
+                self.known[w] = data[begin:end]
+                begin = end
+        other = [w for w in new if w not in self.known]
+        for w, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[w] = np.array(e.ids, self.dtype).tobytes()
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, ``end_id`` after each, and the number of ids of each text.
         NULL is an empty text."""
@@ -44,9 +63,7 @@ class WordTokenizer:
         flat, counts = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
         words = flat.dictionary.to_pylist()
         known = self.known
-        new = [w for w in words if w not in known]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[w] = np.array(e.ids, self.dtype).tobytes()
+        self._learn([w for w in words if w not in known])
         table = [known[w] for w in words]
         if len(known) > MAX_KNOWN:
             known.clear()
