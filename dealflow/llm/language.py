@@ -145,11 +145,20 @@ def predict_language(documents: DataFrame, samples: dict[str, str], keep: tuple[
     nothing else fits. A text that is NULL or has no letter is ``und`` with score 0, as is every
     text if there are no samples. With one language every other text has it, with score 0. Ties go
     to the first language by name. Whole texts are read; repeated rows are judged alike."""
-    parser = CrossParser(samples)
+    places = [f"c{k}" for k in range(len(keep))]  # each column goes to Python once, the text too
+    judged = _judged(documents.select(*[F.col(c).alias(p) for c, p in zip(keep, places, strict=True)],
+                                      *([] if "text" in keep else [F.col("text").alias("text")])),
+                     places[keep.index("text")] if "text" in keep else "text", places, CrossParser(samples))
+    return judged.select(*[F.col(p).alias(c) for p, c in zip(places, keep, strict=True)], "lang_pred", "score")
+
+
+def _judged(documents: DataFrame, text: str, keep: list[str], parser: CrossParser) -> DataFrame:
+    at = documents.columns.index(text)
 
     def run(batches):
-        for batch in small_batches(batches, 0):
-            texts = [t if ok else "" for t, ok in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
+        for batch in small_batches(batches, at):
+            has_letter = batch.column(flag).to_pylist()
+            texts = [t if ok else "" for t, ok in zip(batch.column(at).to_pylist(), has_letter, strict=True)]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if parser.languages and texts:
                 found, sizes = parser.phrases(texts)
@@ -159,22 +168,23 @@ def predict_language(documents: DataFrame, samples: dict[str, str], keep: tuple[
                     scores = np.where(sizes > 0, 1 - two[:, 0] / np.maximum(two[:, 1], 1), 0.0)
                 names = [parser.languages[b] if t else UNKNOWN for b, t in zip(best, texts, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[2:], pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*keep, "lang_pred", "score"]
+                [*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*keep, "lang_pred", "score"]
             )
 
+    flag = len(documents.columns)
     schema = T.StructType([documents.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return documents.select("text", letters.alias("__letters"), *[F.col(c).alias(f"__{c}") for c in keep]).mapInArrow(run, schema)
+    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    return documents.select("*", letters).mapInArrow(run, schema)
 
 
 def in_known_language(documents: DataFrame, samples: dict[str, str], min_score: float = 0.02) -> DataFrame:
     """Documents whose language is known: those that are ``und``, or that fit two languages almost
     alike, go. Columns are unchanged; ``lang`` is filled in where it was NULL."""
-    whole = documents.select("text", F.struct("*").alias("document"))
-    known = predict_language(whole, samples, ("document",)).where(
+    columns = documents.columns
+    named = documents.toDF(*[c if c == "text" else f"own_{c}" for c in columns])
+    known = predict_language(named, samples, tuple(named.columns)).where(
         (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)
     )
-    own = {c: F.col("document")[c] for c in documents.columns}
-    if "lang" in own:
-        own["lang"] = F.coalesce(own["lang"], "lang_pred")
-    return known.select(*[v.alias(c) for c, v in own.items()])
+    if "lang" in columns:
+        known = known.withColumn("own_lang", F.coalesce("own_lang", "lang_pred"))
+    return known.select(*named.columns).toDF(*columns)

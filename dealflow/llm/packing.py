@@ -47,6 +47,7 @@ def _tokenised(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(lengths, pa.int64()), data], ["doc_id", "source", "n", "ids"]
             )
+        tokenizer.known.clear()  # the worker lives on
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.col("source").cast("string"), F.col("text").cast("string")).mapInArrow(
