@@ -35,7 +35,7 @@ def sales_cycle_category(days="days_to_close", fast: int = FAST_CYCLE_DAYS, norm
 def quarter_label(date) -> Column:
     """Calendar quarter such as ``2017-Q1``; NULL without a date."""
     d = _col(date)
-    return F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
+    return F.concat(F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-Q"), F.quarter(d).cast("string"))
 
 
 def month_label(date) -> Column:

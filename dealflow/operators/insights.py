@@ -25,9 +25,14 @@ from dealflow.operators.scalars import attach_one_row
 OPEN_STAGES = ("engaging", "prospecting", "unknown")
 
 
-def stuck_deals(changes: DataFrame, as_of=None, min_days: int = NORMAL_CYCLE_DAYS) -> DataFrame:
+def stuck_deals(
+    changes: DataFrame, opportunities: DataFrame, as_of=None, min_days: int = NORMAL_CYCLE_DAYS
+) -> DataFrame:
     """Open deals whose current stage has not changed for at least ``min_days`` days.
 
+    A deal in ``opportunities`` (staged) that never changed has been in its stage since it
+    was engaged; one without an engage date can't be aged and is left out.
+
     The current stage of a deal is that of its latest change; it entered that
     stage at the first change of the final run of changes with that stage.
     ``as_of`` defaults to the latest change time in the feed, so a rerun on the
@@ -42,6 +47,21 @@ def stuck_deals(changes: DataFrame, as_of=None, min_days: int = NORMAL_CYCLE_DAY
         F.max("changed_at").alias("last_change_at"),
         F.count(F.lit(1)).alias("changes"),
     )
+    quiet = opportunities.where(F.col("deal_stage").isin(*OPEN_STAGES) & F.col("engage_date").isNotNull()).join(
+        changes.select("opportunity_id"), "opportunity_id", "left_anti"
+    )
+    quiet = quiet.where(F.col("opportunity_id").isNotNull()).groupBy("opportunity_id").agg(
+        F.min(F.struct("engage_date", "deal_stage")).alias("__o")
+    )
+    per_deal = per_deal.unionByName(
+        quiet.select(
+            "opportunity_id",
+            "__o.deal_stage",
+            F.col("__o.engage_date").cast("timestamp").alias("stage_entered_at"),
+            F.lit(None).cast("timestamp").alias("last_change_at"),
+            F.lit(0).cast("bigint").alias("changes"),
+        )
+    )
     if as_of is None:
         per_deal = attach_one_row(per_deal, per_deal.agg(F.max("last_change_at").alias("__now")))
         now = F.col("__now")
@@ -57,36 +77,39 @@ def stuck_deals(changes: DataFrame, as_of=None, min_days: int = NORMAL_CYCLE_DAY
 
 
 def new_vs_expansion_revenue(fact: DataFrame) -> DataFrame:
-    """Won revenue per close month split into the first win of each account (new
-    customer) and later wins of the same account (expansion).
+    """Won revenue per close month: each account's first won deal (new customer), the other won
+    deals of accounts (expansion), and won deals without an account, which are neither.
 
-    An account's first win is its earliest won deal by close date, then
-    opportunity id; it is found by an aggregate per account and joined back.
+    The first deal is the earliest by close date, then opportunity id. An account has exactly
+    one, even if its line is repeated; the repeats count as expansion.
     """
-    won = fact.where(M.won() & F.col("close_date").isNotNull()).withColumn("__account", key_of("account"))
-    first = (
-        won.where(F.col("__account").isNotNull())
-        .groupBy("__account")
-        .agg(F.min(F.struct("close_date", "opportunity_id")).alias("__first"))
+    won = fact.where(M.won() & F.col("close_date").isNotNull()).select(
+        key_of("account").alias("__account"), "close_date", "opportunity_id", F.coalesce("close_value", F.lit(0)).alias("value")
     )
-    tagged = left_join_dimension(won, first, "__account")
-    is_new = (
-        F.col("__first").isNotNull()
-        & (F.col("close_date") == F.col("__first.close_date"))
-        & F.col("opportunity_id").eqNullSafe(F.col("__first.opportunity_id"))
+    month = month_label("close_date").alias("close_month")
+    named = F.col("__account").isNotNull()
+    every = won.groupBy(month).agg(
+        F.count_if(named).alias("__deals"),
+        F.sum(F.when(named, F.col("value")).otherwise(0)).alias("__revenue"),
+        F.count_if(~named).alias("no_account_deals"),
+        F.sum(F.when(named, 0).otherwise(F.col("value"))).alias("no_account_revenue"),
+    )
+    first = won.where(named).groupBy("__account").agg(F.min(F.struct("close_date", "opportunity_id", "value")).alias("f"))
+    new = first.select("f.*").groupBy(month).agg(
+        F.count(F.lit(1)).alias("new_customer_deals"), F.sum("value").alias("new_revenue")
     )
-    value = F.coalesce(F.col("close_value"), F.lit(0))
     return (
-        tagged.groupBy(month_label("close_date").alias("close_month"))
-        .agg(
-            F.count_if(is_new).alias("new_customer_deals"),
-            F.sum(F.when(is_new, value).otherwise(0)).alias("new_revenue"),
-            F.count_if(~is_new).alias("expansion_deals"),
-            F.sum(F.when(~is_new, value).otherwise(0)).alias("expansion_revenue"),
-        )
-        .withColumn(
-            "new_revenue_pct",
-            round_ratio(F.col("new_revenue") * 100, F.col("new_revenue") + F.col("expansion_revenue"), 1),
+        every.join(new, "close_month", "left")
+        .fillna(0, ["new_customer_deals", "new_revenue"])
+        .select(
+            "close_month",
+            "new_customer_deals",
+            "new_revenue",
+            (F.col("__deals") - F.col("new_customer_deals")).alias("expansion_deals"),
+            (F.col("__revenue") - F.col("new_revenue")).alias("expansion_revenue"),
+            round_ratio(F.col("new_revenue") * 100, F.col("__revenue"), 1).alias("new_revenue_pct"),
+            "no_account_deals",
+            "no_account_revenue",
         )
     )
 

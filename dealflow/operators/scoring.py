@@ -19,7 +19,7 @@ CATEGORICAL = ["product", "series", "sector", "sales_agent", "manager", "regiona
 NUMERIC = ["log_list_price", "log_employees", "account_age"]
 FEATURES = "features"
 REFERENCE_YEAR = 2025
-MAX_ITER = 30
+MAX_ITER = 100
 
 
 def prepare_features(fact: DataFrame) -> DataFrame:
@@ -58,8 +58,7 @@ def win_model_pipeline(reg_param: float = 0.01, max_iter: int = MAX_ITER) -> Pip
         inputCols=[f"__{c}_vec" for c in CATEGORICAL] + [f"__{c}" for c in NUMERIC], outputCol=FEATURES
     )
     lr = LogisticRegression(
-        featuresCol=FEATURES, labelCol="__label", regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter,
-        tol=1e-5,
+        featuresCol=FEATURES, labelCol="__label", regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter
     )
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
@@ -79,7 +78,8 @@ def fit_win_model(training_fact: DataFrame, reg_param: float = 0.01, max_iter: i
     pass and every optimiser iteration read them once from memory instead of
     recomputing the fact.
     """
-    training = prepare_features(closed_deals(training_fact)).persist()
+    inputs = [f"__{c}" for c in (*CATEGORICAL, *NUMERIC, "label")]
+    training = prepare_features(closed_deals(training_fact)).select(*inputs).persist()
     try:
         return win_model_pipeline(reg_param, max_iter).fit(training)
     finally:

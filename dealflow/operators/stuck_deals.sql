@@ -16,6 +16,13 @@ WITH c AS (
            max(changed_at) AS last_change_at,
            count(*) AS changes
     FROM h GROUP BY opportunity_id
+    UNION ALL
+    SELECT opportunity_id, arg_min(deal_stage, struct_pack(a := engage_date, b := deal_stage)),
+           CAST(min(engage_date) AS TIMESTAMP), NULL, 0
+    FROM stg_opportunities
+    WHERE deal_stage IN ('engaging', 'prospecting', 'unknown') AND engage_date IS NOT NULL
+      AND opportunity_id IS NOT NULL AND opportunity_id NOT IN (SELECT opportunity_id FROM opportunity_changes)
+    GROUP BY opportunity_id
 ), n AS (
     SELECT max(last_change_at) AS now FROM d
 )

@@ -390,7 +390,8 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_stuck_deals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.stuck_deals(_model(spark, source_dir).raw_table("opportunity_changes"))
+    model = _model(spark, source_dir)
+    return insights.stuck_deals(model.raw_table("opportunity_changes"), model.stg_opportunities)
 
 
 def run_new_vs_expansion_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

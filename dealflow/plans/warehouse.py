@@ -128,17 +128,13 @@ def refresh_warehouse(exports: Exports, warehouse: Warehouse, loaded_at=None) ->
     return out
 
 
-def publish_partitioned_fact(
-    fact: DataFrame, warehouse: Warehouse, name: str = "sales_fact_by_quarter", files_per_quarter: int = 4
-) -> DataFrame:
+def publish_partitioned_fact(fact: DataFrame, warehouse: Warehouse, name: str = "sales_fact_by_quarter") -> DataFrame:
     """Publish the fact partitioned by close quarter (NULL quarter as its own partition);
     one row count per partition, read back from what was written.
 
-    Rows are shuffled by quarter plus a small hash salt first, so each quarter is
-    written by a few tasks (a busy quarter by several) instead of every task
-    writing a small file into every quarter.
+    Rows are gathered by quarter before writing, and Spark splits a quarter over as many
+    tasks and files as its size asks for (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
     """
-    salt = F.pmod(F.xxhash64("opportunity_id", "close_date", "close_value"), F.lit(files_per_quarter))
-    laid_out = fact.repartition(F.col("deal_close_quarter"), salt)
+    laid_out = fact.hint("rebalance", F.col("deal_close_quarter"))
     table = warehouse.publish(laid_out, "analytics", name, partition_by=["deal_close_quarter"])
     return table.groupBy("deal_close_quarter").agg(F.count(F.lit(1)).alias("row_count"))

@@ -9,6 +9,9 @@ stopped run leaves the previous buckets in place, and no file is ever deleted.
 The bucket count is chosen when the table is created, from its size (about
 ``ROWS_PER_BUCKET`` rows per bucket), and kept as a table property, so a merge
 rewrites roughly (touched keys / bucket count) of the table, not all of it.
+
+The table's folder also lists which version holds each bucket. A new process whose
+catalog doesn't know the table finds it there, so state outlives the session.
 """
 
 from __future__ import annotations
@@ -46,7 +49,39 @@ class BucketedTable:
         return f"`{self.database}`.`{self.name}`"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{self.name}")
+        return self.spark.catalog.tableExists(f"{self.database}.{self.name}") or self._restore()
+
+    def _note(self, locations: dict[int, str | None]) -> None:
+        """Add to the folder's list where each bucket now lies; NULL for an empty one."""
+        rows = [(run_id(), b, location, self.buckets) for b, location in locations.items()]
+        noted = self.spark.createDataFrame(rows, "version string, bucket int, location string, buckets int")
+        noted.coalesce(1).write.mode("append").parquet(f"{self.home}/places")
+
+    def _restore(self) -> bool:
+        """Register the table from the list in its folder, if there is one."""
+        try:
+            places = self.spark.read.parquet(f"{self.home}/places")
+        except AnalysisException:
+            return False
+        latest = places.groupBy("bucket").agg(F.max_by(F.struct("location", "buckets"), "version").alias("p"))
+        found = {r["bucket"]: r["p"] for r in latest.collect() if r["p"]["location"]}
+        if not found:
+            return False
+        self._buckets = next(iter(found.values()))["buckets"]
+        schema = self.spark.read.parquet(next(iter(found.values()))["location"]).schema
+        self._register(schema, f"{self.home}/restored={run_id()}")
+        for b, place in found.items():
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD PARTITION ({BUCKET}={b}) LOCATION '{place['location']}'")
+        return True
+
+    def _register(self, schema, location: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {self.full_name} ({ddl}, `{BUCKET}` int) USING parquet "
+            f"PARTITIONED BY ({BUCKET}) LOCATION '{location}' "
+            f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self._buckets}')"
+        )
 
     @property
     def buckets(self) -> int:
@@ -65,22 +100,16 @@ class BucketedTable:
 
     def _write_version(self, df: DataFrame) -> str:
         location = f"{self.home}/version={run_id()}"
-        df.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(location)
+        df.hint("rebalance", F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(location)
         return location
 
     def create(self, df: DataFrame, buckets: int | None = None) -> DataFrame:
         """Create the table from ``df`` (without the bucket column), sized to its row count."""
         self._buckets = buckets or max(MIN_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         bucketed = self.with_bucket(df)
         location = self._write_version(bucketed)
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         try:
-            self.spark.sql(
-                f"CREATE TABLE {self.full_name} ({ddl}, `{BUCKET}` int) USING parquet "
-                f"PARTITIONED BY ({BUCKET}) LOCATION '{location}' "
-                f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self._buckets}')"
-            )
+            self._register(df.schema, location)
         except AnalysisException:
             # Another run created the table first; its bootstrap holds the same rows.
             if not self.exists():
@@ -88,6 +117,8 @@ class BucketedTable:
             self._buckets = None
             return self.read()
         self.spark.sql(f"ALTER TABLE {self.full_name} RECOVER PARTITIONS")
+        written = [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
+        self._note({b: f"{location}/{BUCKET}={b}" for b in written})
         return self.read()
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
@@ -104,6 +135,7 @@ class BucketedTable:
         present = {
             int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
         }
+        self._note({b: f"{location}/{BUCKET}={b}" if b in written else None for b in buckets})
         for b in buckets:
             spec = f"PARTITION ({BUCKET}={b})"
             if b in written and b in present:

@@ -20,23 +20,18 @@ def export_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 VOLUME_EXPORTS = ("opportunities", "opportunity_changes", "contract_terms")
 
 
+#: Session setting: number of partitions that volume exports are dealt into when read.
+INPUT_PARTITIONS = "spark.dealflow.inputPartitions"
+
+
 def spread_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+    """Deal an input into the number of partitions that the session sets in
+    ``spark.dealflow.inputPartitions``; without that setting, leave it as it is read.
 
-    A delivery written as one large row group is read by a single task, and
-    every row-wise step after it (parsing, typing, joining, writing) would run
-    there too. Such an input is redistributed round-robin once; an input that
-    already splits into enough partitions, as a large delivery does, is left
-    alone, so this never adds a shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without direct access to the cluster context
-        return df
-    if splits < max(2, cores // 2):
-        return df.repartition(cores)
-    return df
+    The setting is for exports written as one large row group, which a single task
+    would otherwise read, parse and join."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_export(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
