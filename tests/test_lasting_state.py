@@ -35,14 +35,14 @@ def test_a_new_catalog_finds_the_current_changes(spark, scratch_dir):
 
 
 def test_a_large_quarter_is_written_by_many_tasks(spark):
-    fact = spark.range(200_000).select(
+    fact = spark.range(0, 200_000, 1, 12).select(
         F.sha1(F.col("id").cast("string")).alias("opportunity_id"),
         F.when(F.col("id") % 100 == 0, "2023-Q1").otherwise("2024-Q1").alias("deal_close_quarter"),
     )
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(size, "128k")
     try:
-        counts = publish_partitioned_fact(fact.repartition(8), Warehouse(spark), "by_quarter").collect()
+        counts = publish_partitioned_fact(fact, Warehouse(spark), "by_quarter").collect()
     finally:
         spark.conf.unset(size)
     assert {r["deal_close_quarter"]: r["row_count"] for r in counts} == {"2023-Q1": 2000, "2024-Q1": 198000}
