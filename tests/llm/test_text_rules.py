@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from corpus import SCHEMA, frame, made_up_words, rows
