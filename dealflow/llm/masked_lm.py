@@ -52,7 +52,10 @@ class Network:
         """Starts from the words' own frequencies. One more word stands beyond a text's ends."""
         rng = np.random.default_rng(7)
         n, share = len(counts), (counts + 1.0) / (counts + 1.0).sum()
-        draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+
+        def draw(*shape: int) -> np.ndarray:
+            return rng.normal(0, 0.1, shape).astype(np.float32)
+
         return cls(draw(2 * reach, n + 1, hidden), draw(hidden, n), np.log(share).astype(np.float32))
 
     @property

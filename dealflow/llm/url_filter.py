@@ -61,7 +61,10 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, l
     forth = links.join(out, "host").select("host", F.col("target").alias("next"), (F.col("n") / F.col("all")).alias("forth"), F.lit(0.0).alias("back"))
     back = links.join(into, "target").select(F.col("target").alias("host"), F.col("host").alias("next"), F.lit(0.0).alias("forth"), (F.col("n") / F.col("all")).alias("back"))
     ways = forth.unionByName(back).groupBy("host", "next").agg(F.sum("forth").alias("forth"), F.sum("back").alias("back")).checkpoint()
-    mass = lambda w: w.agg(F.coalesce(F.sum(F.col("trust") + F.col("distrust")), F.lit(0.0))).first()[0]
+
+    def mass(w: DataFrame) -> float:
+        return w.agg(F.coalesce(F.sum(F.col("trust") + F.col("distrust")), F.lit(0.0))).first()[0]
+
     wave = total = seeds.select("host", "trust", "distrust").checkpoint()
     given = mass(wave)
     while True:
@@ -88,7 +91,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, block_at: float
     judged = placed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.create_map(*[F.lit(x) for item in rules.items() for x in item])[F.col("rule")] if rules else F.lit(None).cast("string")
     judged = judged.withColumn("by_rule", by_rule)
-    share = lambda v: F.avg(F.when(F.col("by_rule") == v, 1.0).otherwise(0.0))
+
+    def share(verdict: str) -> Column:
+        return F.avg(F.when(F.col("by_rule") == verdict, 1.0).otherwise(0.0))
+
     seeds = judged.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     scores = spread_trust(seeds, host_links(placed)).withColumnRenamed("host", "of_host")
     joined = judged.drop("html").join(scores, F.col("host") == F.col("of_host"), "left").fillna(0.0, ["trust", "distrust"])
