@@ -7,8 +7,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-BYTES = 6 << 20
+BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Has Spark hand rows to Python in batches of about ``BYTES`` bytes, unless the session sets
+    a limit of its own. Spark's default is many times that, and both sides hold a batch."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BYTES)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: int, most: int = BYTES) -> Iterator[pa.RecordBatch]:
@@ -21,3 +30,4 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: int, most: int = BY
         for a, b in zip(edges, edges[1:], strict=False):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # the worker lives on

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF = 64
@@ -99,8 +99,13 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, *, candidate_blo
     length, without NULLs. A vector with the query's own ``vec_id`` is no candidate."""
     blocks = max(1, -(-vectors.count() // candidate_block))
     query_blocks = max(1, -(-queries.count() // query_block))
-    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def deal(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     both = vectors.select(F.lit(False).alias("asks"), "vec_id", "vector", deal(blocks).alias("b"), every(query_blocks).alias("q")).unionByName(
         queries.select(F.lit(True).alias("asks"), "vec_id", "vector", deal(query_blocks).alias("q"), every(blocks).alias("b"))
     )

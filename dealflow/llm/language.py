@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealflow.llm.batches import small_batches
+from dealflow.llm.batches import bound_batches, small_batches
 
 UNKNOWN = "und"
 #: Labelled documents read for each language, and letters kept of them.
@@ -153,6 +153,7 @@ def predict_language(documents: DataFrame, samples: dict[str, str], keep: tuple[
 
 
 def _judged(documents: DataFrame, text: str, keep: list[str], parser: CrossParser) -> DataFrame:
+    bound_batches(documents.sparkSession)
     at = documents.columns.index(text)
 
     def run(batches):

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.batches import small_batches
+from dealflow.llm.batches import bound_batches, small_batches
 from dealflow.llm.text import words
 from dealflow.sources.storage import ensure_checkpoint_dir
 
@@ -148,6 +148,7 @@ def word_numbers(texts: pa.Array, vocabulary: Vocabulary, reach: int = REACH) ->
 def learn(documents: DataFrame) -> tuple[Vocabulary, Network]:
     """Counts the words of all texts and trains the network on places spread over all of them."""
     ensure_checkpoint_dir(documents.sparkSession)
+    bound_batches(documents.sparkSession)
     tokens = documents.select(F.explode(words(F.lower("text"))).alias("w"))
     counts = tokens.groupBy("w").agg(F.count("*").alias("n")).checkpoint()
     common = counts.orderBy(F.desc("n"), "w").limit(FREQUENT_WORDS).collect()
@@ -198,6 +199,7 @@ def score_documents(documents: DataFrame, vocabulary: Vocabulary, network: Netwo
                 [batch.column(0), pa.array(counts), pa.array(total), mean], ["doc_id", "n_words", "log_likelihood", "score"]
             )
 
+    bound_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
         run, f"doc_id {kind}, n_words long, log_likelihood double, score double"

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.llm.batches import small_batches
+from dealflow.llm.batches import bound_batches, small_batches
 from dealflow.llm.text import WORD, word_count
 from dealflow.sources.storage import ensure_checkpoint_dir
 
@@ -206,6 +206,7 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     becomes a row with all of the document's columns and the run as ``text``. A document that is
     taken whole keeps its text untouched; one that isn't taken has no row. ``n_chars``, if
     present, is counted anew."""
+    bound_batches(documents.sparkSession)
     mix = mix_sources(documents, **settings)
     runs = mix.pieces.groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__of"), F.col("size").alias("__size")).agg(
         F.collect_list(F.struct("start", "turn", "word_from", "n_words")).alias("__runs")

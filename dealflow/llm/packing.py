@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.batches import small_batches
+from dealflow.llm.batches import bound_batches, small_batches
 from dealflow.llm.tokens import WordTokenizer
 from dealflow.sources.storage import ensure_checkpoint_dir
 
@@ -70,6 +70,7 @@ def pack_documents(documents: DataFrame, *, tokenizer_file: str | None = None, w
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    bound_batches(spark)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     width = WordTokenizer.shared(path).dtype
     tokens = _tokenised(documents, path, end_id).checkpoint()

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.batches import small_batches
+from dealflow.llm.batches import bound_batches, small_batches
 from dealflow.llm.components import connected_components
 from dealflow.sources.storage import ensure_checkpoint_dir
 
@@ -61,6 +61,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
                 [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))], ["doc_id", "fingerprint"]
             )
 
+    bound_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, fingerprint long")
 
