@@ -18,7 +18,7 @@ from dealflow.functions.parsing import normalise_stage, parse_ymd_date
 from dealflow.functions.rounding import round_ratio
 from dealflow.operators.distinct import distinct_count_by
 from dealflow.operators.sequences import with_neighbours
-from dealflow.operators.staging import typed_opportunities, with_loaded_at
+from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS, typed_opportunities, with_loaded_at
 from dealflow.schemas import OPPORTUNITY_COLUMNS
 
 CHANGE_TYPES = ("I", "U", "D")
@@ -73,6 +73,29 @@ def merge_changes(staged: DataFrame, changes: DataFrame, loaded_at=None) -> Data
     return kept.unionByName(upserts.select(*staged.columns))
 
 
+def opportunity_history(staged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Dated versions of every opportunity: the staged record, then one for each insert or update.
+
+    A version holds from ``valid_from`` (NULL for the staged record) until just before ``valid_to``,
+    the time of the next change; a delete ends the version before it. Of changes at the same time the
+    one with the greatest id counts. The current versions are the rows that ``merge_changes`` gives."""
+    values = ["change_id", "change_type", *[c for c in OPPORTUNITY_COLUMNS if c != "opportunity_id"]]
+    dated = (
+        changes.where(F.col("change_type").isin(*CHANGE_TYPES))
+        .groupBy("opportunity_id", "changed_at")
+        .agg(F.max_by(F.struct(*values), "change_id").alias("c"))
+        .select("opportunity_id", "changed_at", "c.*")
+    )
+    first = dated.groupBy("opportunity_id").agg(F.min("changed_at").alias("valid_to"))
+    before = staged.join(first, "opportunity_id", "left").select(
+        *STAGED_OPPORTUNITY_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"
+    )
+    linked = with_neighbours(dated, "opportunity_id", ["changed_at"], ["changed_at"]).where(F.col("change_type") != "D")
+    linked = linked.withColumnsRenamed({"changed_at": "valid_from", "next_changed_at": "valid_to"})
+    after = typed_opportunities(linked, keep=("valid_from", "valid_to"))
+    return before.unionByName(after).withColumn("is_current", F.col("valid_to").isNull())
+
+
 def stage_history(changes: DataFrame) -> DataFrame:
     """Distinct changes with their stage and the stage and time of the preceding and
     following change of the same opportunity."""

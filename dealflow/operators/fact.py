@@ -94,7 +94,9 @@ def build_sales_fact(
     sizes = row_counts_of([stg_products, stg_teams, stg_accounts])
     joined = opp
     for dim, key, rows in zip((products, teams, accounts), ("product_key", "agent_key", "account_key"), sizes):
-        joined = left_join_dimension(joined, dim, key, broadcast_row_limit=broadcast_row_limit, dim_rows=rows)
+        joined = left_join_dimension(
+            joined, dim, key, broadcast_row_limit=broadcast_row_limit, dim_rows=rows, counted=opp
+        )
 
     spelled = {
         "product": F.coalesce(F.col("dim_product"), F.col("product")),

@@ -150,21 +150,40 @@ def territory_efficiency(fact: DataFrame) -> DataFrame:
     )
 
 
-def forecast_vs_actual(scored_fact: DataFrame) -> DataFrame:
-    """Per close quarter and office: forecast bookings (learned win probability times
-    list price, summed over the quarter's deals) against actual won revenue."""
-    rows = scored_fact.where(F.col("deal_close_quarter").isNotNull())
-    forecast = F.sum(F.col("win_probability") * F.col("list_price"))
-    return (
-        rows.groupBy("deal_close_quarter", "regional_office")
+def forecast_vs_actual(fact: DataFrame) -> DataFrame:
+    """Per close quarter and office: forecast bookings against what was won.
+
+    The forecast for the deals that come to their end in a quarter is their list value times the
+    share of deals won in earlier quarters, for the same office and product, or for the whole office
+    if the product is new there. No outcome of the quarter itself goes into its forecast; the
+    first quarter of an office has none."""
+    cells = (
+        fact.where(F.col("deal_close_quarter").isNotNull())
+        .groupBy("deal_close_quarter", "regional_office", "product")
         .agg(
             M.total_deals(),
-            forecast.alias("forecast_bookings"),
+            F.count_if(M.won()).alias("won"),
+            F.sum("list_price").alias("list_value"),
             F.sum(F.when(M.won(), F.col("list_price"))).alias("won_list_value"),
-            M.won_revenue_or_zero().alias("actual_bookings"),
+            M.won_revenue_or_zero(),
         )
-        .withColumn(
-            "forecast_error_pct",
-            F.round((F.col("forecast_bookings") - F.col("won_list_value")) * 100 / F.col("won_list_value"), 1),
+    )
+    year, quarter = (F.substring("deal_close_quarter", a, n).cast("int") for a, n in ((1, 4), (7, 1)))
+
+    def share_won_earlier(*keys: str):
+        earlier = Window.partitionBy(*keys).orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
+        return F.sum("won").over(earlier) / F.sum("total_deals").over(earlier)
+
+    share = F.coalesce(share_won_earlier("regional_office", "product"), share_won_earlier("regional_office"))
+    expected = cells.withColumn("number", year * 4 + quarter).withColumn("expected", F.col("list_value") * share)
+    error = F.try_divide((F.col("forecast_bookings") - F.col("won_list_value")) * 100, F.col("won_list_value"))
+    return (
+        expected.groupBy("deal_close_quarter", "regional_office")
+        .agg(
+            F.sum("total_deals").alias("total_deals"),
+            F.sum("expected").alias("forecast_bookings"),
+            F.sum("won_list_value").alias("won_list_value"),
+            F.sum("total_revenue").alias("actual_bookings"),
         )
+        .withColumn("forecast_error_pct", F.round(error, 1))
     )

@@ -46,9 +46,14 @@ def salted_left_join(
     *,
     hot_share: float = DEFAULT_HOT_SHARE,
     salt_buckets: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Left join ``facts`` to ``dim`` (one row per ``key``) with hot keys spread over tasks.
 
+    Hot keys are looked for in ``counted``, by default ``facts``; pass the table that ``facts`` was
+    joined from, so that counting its keys doesn't repeat the joins. Rows without a key match
+    nothing and are spread over all tasks.
+
     A hot key holding share s of the fact rows is spread over about s x
     ``salt_buckets`` tasks (at least two), so its slice per task matches an
     ordinary partition; the dimension rows added by the spreading therefore
@@ -60,11 +65,16 @@ def salted_left_join(
             DEFAULT_SALT_BUCKETS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         )
     spread = F.greatest(F.lit(2), F.ceil(F.col("__share") * F.lit(salt_buckets))).cast("int")
-    hot = F.broadcast(hot_keys(facts, key, hot_share).select(key, spread.alias("__spread")))
+    hot = F.broadcast(hot_keys(facts if counted is None else counted, key, hot_share).select(key, spread.alias("__spread")))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot, key, "left")
-        .withColumn(_SALT, F.when(F.col("__spread").isNotNull(), F.pmod(row_hash, F.col("__spread"))).otherwise(0))
+        .withColumn(
+            _SALT,
+            F.when(F.col("__spread").isNotNull(), F.pmod(row_hash, F.col("__spread")))
+            .when(F.col(key).isNull(), F.pmod(row_hash, F.lit(salt_buckets)))
+            .otherwise(0),
+        )
         .drop("__spread")
     )
     salted_dim = (
@@ -101,13 +111,14 @@ def left_join_dimension(
     hot_share: float = DEFAULT_HOT_SHARE,
     salt_buckets: int | None = None,
     dim_rows: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Left join to a one-row-per-key dimension: broadcast when it is counted small, salted otherwise.
 
-    ``dim_rows`` passes a count already taken, to save a job.
+    ``dim_rows`` passes a count already taken, to save a job; ``counted`` see ``salted_left_join``.
     """
     if dim_rows is None:
         dim_rows = dim.count()
     if dim_rows <= broadcast_row_limit:
         return facts.join(F.broadcast(dim), key, "left")
-    return salted_left_join(facts, dim, key, hot_share=hot_share, salt_buckets=salt_buckets)
+    return salted_left_join(facts, dim, key, hot_share=hot_share, salt_buckets=salt_buckets, counted=counted)

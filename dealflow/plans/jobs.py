@@ -12,11 +12,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealflow.functions.labels import NORMAL_CYCLE_DAYS
+from dealflow.operators import billing, coverage
 from dealflow.operators import changes as change_ops
 from dealflow.operators import hierarchy, insights, metrics, quality, reports, scoring, sketches, staging
 from dealflow.plans import streams
 from dealflow.plans import warehouse as wh
 from dealflow.plans.incremental import LiveOpportunities
+from dealflow.plans.leadership import publish_leadership_reports
 from dealflow.plans.model import SalesModel
 from dealflow.sources.catalog import Warehouse
 from dealflow.sources.exports import Exports
@@ -202,8 +205,8 @@ def run_top_open_value_reps(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_open_value_reps(_model(spark, source_dir).rep_performance)
 
 
-def run_win_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.win_rate_trend(_model(spark, source_dir).quarterly)
+def run_win_rate_trend(spark: SparkSession, source_dir: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+    return reports.win_rate_trend(_model(spark, source_dir).quarterly, exclude)
 
 
 def run_region_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,8 +270,8 @@ def run_engage_cohort_win_rate(spark: SparkSession, source_dir: str) -> DataFram
     return reports.engage_cohort_win_rate(_model(spark, source_dir).fact)
 
 
-def run_open_deals_aging(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.open_deals_aging(_model(spark, source_dir).fact)
+def run_open_deals_aging(spark: SparkSession, source_dir: str, as_of: str = reports.DEFAULT_AS_OF) -> DataFrame:
+    return reports.open_deals_aging(_model(spark, source_dir).fact, as_of)
 
 
 def run_realized_price_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,9 +392,11 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
 # Sales-operations views
 
 
-def run_stuck_deals(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_stuck_deals(
+    spark: SparkSession, source_dir: str, as_of: str | None = None, min_days: int = NORMAL_CYCLE_DAYS
+) -> DataFrame:
     model = _model(spark, source_dir)
-    return insights.stuck_deals(model.raw_table("opportunity_changes"), model.stg_opportunities)
+    return insights.stuck_deals(model.raw_table("opportunity_changes"), model.stg_opportunities, as_of, min_days)
 
 
 def run_new_vs_expansion_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -403,8 +408,7 @@ def run_territory_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = _model(spark, source_dir).fact
-    return insights.forecast_vs_actual(scoring.score(scoring.fit_win_model(fact), fact))
+    return insights.forecast_vs_actual(_model(spark, source_dir).fact)
 
 
 def run_region_volume_vs_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,3 +417,49 @@ def run_region_volume_vs_quality(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_sales_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_velocity(_model(spark, source_dir).fact)
+
+
+def run_opportunity_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    history = change_ops.opportunity_history(m.stg_opportunities, m.raw_table("opportunity_changes"))
+    return Warehouse(spark).publish(history, "analytics", "opportunity_history")
+
+
+# Billing and quotas
+
+
+def run_monthly_recurring_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return billing.monthly_recurring_revenue(m.stg_opportunities, m.raw_table("contract_terms"))
+
+
+def run_reconcile_bookings_with_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return billing.reconcile_bookings_with_billing(m.stg_opportunities, m.raw_table("contract_terms"))
+
+
+def run_weekly_open_value(spark: SparkSession, source_dir: str, as_of: str = reports.DEFAULT_AS_OF) -> DataFrame:
+    return coverage.weekly_open_value(_model(spark, source_dir).fact, as_of)
+
+
+def run_quota_coverage(spark: SparkSession, source_dir: str, quarter: str = coverage.DEFAULT_QUARTER) -> DataFrame:
+    m = _model(spark, source_dir)
+    return coverage.quota_coverage(m.fact, m.raw_table("quotas"), m.stg_sales_teams, quarter)
+
+
+def run_quota_risk_reps(spark: SparkSession, source_dir: str, quarter: str = coverage.DEFAULT_QUARTER) -> DataFrame:
+    m = _model(spark, source_dir)
+    return coverage.quota_risk_reps(m.fact, m.raw_table("quotas"), m.stg_sales_teams, quarter)
+
+
+def run_publish_leadership_reports(
+    spark: SparkSession,
+    source_dir: str,
+    exclude: tuple[str, ...] = (),
+    quarter: str = coverage.DEFAULT_QUARTER,
+    as_of: str | None = None,
+    min_days: int = NORMAL_CYCLE_DAYS,
+) -> DataFrame:
+    return publish_leadership_reports(
+        _model(spark, source_dir), Warehouse(spark), exclude=exclude, quarter=quarter, as_of=as_of, min_days=min_days
+    )

@@ -25,7 +25,7 @@ class SalesModel:
     @classmethod
     def from_exports(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet", loaded_at=None) -> "SalesModel":
         exports = Exports(spark, source_dir, fmt)
-        names = ("opportunities", "accounts", "products", "sales_teams", "contract_terms", "opportunity_changes")
+        names = ("opportunities", "accounts", "products", "sales_teams", "contract_terms", "opportunity_changes", "quotas")
         return cls({n: _Lazy(exports, n) for n in names}, loaded_at)
 
     @classmethod
@@ -34,11 +34,11 @@ class SalesModel:
 
         Reports then read the fact once published instead of rebuilding it from
         the exports; ``exports`` is only needed for reports over the change
-        feed or contract terms.
+        feed, contract terms or quotas.
         """
         raw = {}
         if exports is not None:
-            raw = {n: _Lazy(exports, n) for n in ("contract_terms", "opportunity_changes")}
+            raw = {n: _Lazy(exports, n) for n in ("contract_terms", "opportunity_changes", "quotas")}
         model = cls(raw)
         published = {
             "stg_opportunities": ("staging", "stg_opportunities"),

@@ -31,7 +31,7 @@ ANALYTICS_TABLES = ("sales_fact", "quarterly_metrics_agg", "rep_performance_agg"
 PARALLEL_PUBLISHES = 4
 
 
-def _concurrently(tasks: dict) -> dict:
+def concurrently(tasks: dict) -> dict:
     """Run independent publishing steps at the same time; results by name."""
     with ThreadPoolExecutor(max_workers=PARALLEL_PUBLISHES) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
@@ -46,7 +46,7 @@ def run_time() -> datetime:
 def land_raw_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Land the four CRM exports unchanged into the raw layer; one row count per table."""
     warehouse.ensure_layer("raw")
-    landed = _concurrently(
+    landed = concurrently(
         {name: (lambda n=name: warehouse.publish(exports.read(n), "raw", n)) for name in RAW_TABLES}
     )
     return row_counts({name: landed[name] for name in RAW_TABLES})
@@ -74,7 +74,7 @@ def stage_layer(warehouse: Warehouse, loaded_at) -> dict[str, DataFrame]:
         "stg_sales_teams": (staging.stage_sales_teams, "sales_teams"),
     }
     warehouse.ensure_layer("staging")
-    staged = _concurrently(
+    staged = concurrently(
         {
             name: (
                 lambda j=job, r=raw, n=name: warehouse.publish(
@@ -97,7 +97,7 @@ def analytics_layer(warehouse: Warehouse, staged: dict[str, DataFrame], loaded_a
     )
     fact = warehouse.publish(fact, "analytics", "sales_fact", stamp_loaded_at=True, loaded_at=loaded_at)
     base = fact.drop("loaded_at")
-    aggregates = _concurrently(
+    aggregates = concurrently(
         {
             "quarterly_metrics_agg": lambda: warehouse.publish(
                 metrics.quarterly_metrics(base), "analytics", "quarterly_metrics_agg", stamp_loaded_at=True,

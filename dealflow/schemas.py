@@ -50,6 +50,8 @@ OPPORTUNITY_CHANGES = T.StructType(
     ]
 )
 
+QUOTAS = T.StructType([T.StructField("quota_id", T.LongType(), True), *_text("sales_agent", "quarter", "quota_amount")])
+
 # The four CRM exports, in landing order, with their key column.
 CRM_EXPORTS = {
     "opportunities": (OPPORTUNITIES, "opportunity_id"),
@@ -65,4 +67,5 @@ EXPORT_SCHEMAS = {
     "sales_teams": SALES_TEAMS,
     "contract_terms": CONTRACT_TERMS,
     "opportunity_changes": OPPORTUNITY_CHANGES,
+    "quotas": QUOTAS,
 }

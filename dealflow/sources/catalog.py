@@ -4,7 +4,8 @@ Publishing writes a complete new version of a table into a folder of its own,
 then points the catalog entry at it in one metadata step. A reader therefore
 sees either the previous table or the new one, never a half-written one, and a
 run stopped part way leaves the published tables as they were. Rerunning simply
-publishes another version.
+publishes another version. A session whose catalog doesn't know a table finds
+its newest complete version in the table's folder, so tables outlive the session.
 """
 
 from __future__ import annotations
@@ -31,7 +32,21 @@ class Warehouse:
         return f"`{layer}`.`{name}`"
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{layer}.{name}")
+        return self.spark.catalog.tableExists(f"{layer}.{name}") or self._restore(layer, name)
+
+    def _restore(self, layer: str, name: str) -> bool:
+        """Register the newest complete version that an earlier session published."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{name}/version=*/_SUCCESS")
+        found = done.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(done)
+        versions = sorted(f.getPath().getParent().toString() for f in found or [])
+        if not versions:
+            return False
+        self.ensure_layer(layer)
+        full = self.table_name(layer, name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{versions[-1]}'")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{layer}.{name}")):
+            self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        return True
 
     def publish(
         self,
@@ -69,7 +84,7 @@ class Warehouse:
 
     def _point(self, layer, name, location, df, partition_by) -> None:
         full = self.table_name(layer, name)
-        if self.exists(layer, name):
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
             same_shape = self.spark.table(full).schema == self.spark.read.parquet(location).schema
             if same_shape and not partition_by:
                 self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
@@ -90,4 +105,5 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
 
     def table(self, layer: str, name: str) -> DataFrame:
+        self.exists(layer, name)
         return self.spark.table(self.table_name(layer, name))

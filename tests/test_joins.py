@@ -33,7 +33,13 @@ def test_fact_is_the_same_with_salted_shuffle_joins(spark):
     m = SalesModel.from_exports(spark, data_dir("odd"))
     args = (m.stg_opportunities, m.stg_products, m.stg_accounts, m.stg_sales_teams)
     broadcast = build_sales_fact(*args)
-    salted = build_sales_fact(*args, broadcast_row_limit=0)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    assert normalise(salted.collect()) == normalise(broadcast.collect())
+    expected = normalise(broadcast.collect())
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(size, "-1")  # Spark would broadcast such small tables by itself
+    try:
+        salted = build_sales_fact(*args, broadcast_row_limit=0)
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin") >= 3
+        assert normalise(salted.collect()) == expected
+    finally:
+        spark.conf.unset(size)
