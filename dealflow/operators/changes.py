@@ -63,7 +63,11 @@ def merge_changes(staged: DataFrame, changes: DataFrame, loaded_at=None) -> Data
     keep their rows, repeats included. Reapplying the same changes gives the
     same table, whatever order they arrived in.
     """
-    latest = latest_changes(distinct_changes(changes))
+    return apply_changes(staged, latest_changes(changes), loaded_at)
+
+
+def apply_changes(staged: DataFrame, latest: DataFrame, loaded_at=None) -> DataFrame:
+    """``merge_changes`` for ``latest`` with one change, the deciding one, of each opportunity."""
     touched = latest.select("opportunity_id")
     kept = staged.join(touched, "opportunity_id", "left_anti")
     upserts = with_loaded_at(

@@ -1,78 +1,145 @@
-"""Keeping staged opportunities and the fact current from the change feed.
-
-Both tables are bucketed by opportunity id (see ``dealflow.sources.bucketed``).
-A merge finds the latest change of every touched opportunity, rewrites only
-the buckets holding those ids, and copies every other row of those buckets
-unchanged. Applying the same changes again yields the same rows, so a rerun or
-a restart after a failure is safe; the result always equals a full rebuild over
-the merged opportunities.
+"""Keeping the published warehouse current from the change feed.
+
+``staging.current_changes`` records the latest change of every opportunity, so a
+change that is delivered late never undoes a newer one. Each record carries the id
+of the merge that brought it, and each table version notes the last merge it
+holds. A table therefore takes in just the changes that it lacks: none after a
+rerun, the rest after a run that stopped part way, all after it was built anew
+from the exports.
+
+Only touched opportunities are staged and joined again. The other rows are copied
+as they are, load time included, into the new version, and readers are switched to
+it in one step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.operators import changes as change_ops
+from dealflow.operators import metrics, quality
 from dealflow.operators.fact import build_sales_fact
-from dealflow.operators.staging import with_loaded_at
+from dealflow.operators.staging import keeps_key, with_loaded_at
 from dealflow.plans.model import SalesModel
-from dealflow.sources.bucketed import BUCKET, BucketedTable
+from dealflow.plans.warehouse import (
+    ANALYTICS_TABLES, STAGED_TABLES, concurrently, refresh_warehouse, row_counts_by_layer, run_time,
+)
+from dealflow.sources.catalog import Warehouse
+from dealflow.sources.exports import Exports
+from dealflow.sources.storage import run_id
+
+RECORD = ("staging", "current_changes")
+STAGED = ("staging", "stg_opportunities")
+FACT = ("analytics", "sales_fact")
+DIMENSIONS = ("stg_products", "stg_accounts", "stg_sales_teams")
+CHECKS = "checks"
 
 
-class LiveOpportunities:
-    """The incrementally maintained staged opportunities and sales fact of one source."""
+class WarehouseUpdate:
+    """One run that brings the tables of ``delivery`` (the folder of its exports) up to date."""
 
-    def __init__(self, spark: SparkSession, model: SalesModel, home: str, database: str = "live",
-                 suffix: str = ""):
-        self.spark = spark
+    def __init__(self, warehouse: Warehouse, model: SalesModel, delivery: str, loaded_at=None):
+        self.warehouse = warehouse
         self.model = model
-        tag = f"_{suffix}" if suffix else ""
-        self.staged = BucketedTable(spark, database, f"stg_opportunities{tag}", f"{home}/stg_opportunities")
-        self.fact = BucketedTable(spark, database, f"sales_fact{tag}", f"{home}/sales_fact")
-
-    def ensure_staged(self, loaded_at=None) -> None:
-        if not self.staged.exists():
-            self.staged.create(with_loaded_at(self.model.stg_opportunities, loaded_at))
-
-    def _build_fact(self, staged_rows: DataFrame, loaded_at=None) -> DataFrame:
-        m = self.model
-        fact = build_sales_fact(staged_rows.drop("loaded_at", BUCKET), m.stg_products, m.stg_accounts,
-                                m.stg_sales_teams)
-        return with_loaded_at(fact, loaded_at)
-
-    def ensure_fact(self, loaded_at=None) -> None:
-        self.ensure_staged(loaded_at)
-        if not self.fact.exists():
-            self.fact.create(self._build_fact(self.staged.read(), loaded_at), buckets=self.staged.buckets)
-
-    def touched_ids(self, changes: DataFrame) -> DataFrame:
-        """Ids decided by the change feed."""
-        return change_ops.latest_changes(change_ops.distinct_changes(changes)).select("opportunity_id")
-
-    def upsert(self, changes: DataFrame, loaded_at=None, buckets: list[int] | None = None) -> DataFrame:
-        """Merge the change feed into the staged table, rewriting only touched buckets."""
-        self.ensure_staged(loaded_at)
-        if buckets is None:
-            buckets = self.staged.buckets_of(self.touched_ids(changes))
-        current = self.staged.read().where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
-        merged = change_ops.merge_changes(current, changes, loaded_at)
-        return self.staged.replace_buckets(self.staged.with_bucket(merged), buckets).drop(BUCKET)
-
-    def refresh_fact(self, changes: DataFrame, loaded_at=None) -> DataFrame:
-        """Bring the fact in line with the merged opportunities: rows of touched ids are
-        rebuilt, every other row of their buckets is copied as it is."""
-        self.ensure_fact(loaded_at)
-        # The touched ids are used three times below; keep them for the length of the merge.
-        touched_ids = self.touched_ids(changes).distinct().persist()
+        self.delivery = delivery
+        self.loaded_at = loaded_at or run_time()
+        self.dimensions = [model.staged[name] for name in DIMENSIONS]
+
+    def record(self, changes: DataFrame) -> None:
+        """Fold ``changes`` into the record of current changes; nothing is written if none is newer."""
+        latest = change_ops.latest_changes(changes.where(keeps_key("opportunity_id")))
+        notes, merge = self.warehouse.notes(*RECORD), run_id()
+        if notes.get("delivery") != self.delivery:
+            first = {"delivery": self.delivery, "feed": merge, "upto": merge}
+            self.warehouse.publish(latest.withColumn("merge", F.lit(merge)), *RECORD, notes=first)
+            return
+        known, order = self.warehouse.table(*RECORD), F.struct(*change_ops.HISTORY_ORDER)
+        seen = known.select("opportunity_id", order.alias("seen"))
+        newer = latest.join(seen, "opportunity_id", "left").where(F.col("seen").isNull() | (order > F.col("seen")))
+        newer = newer.drop("seen").withColumn("merge", F.lit(merge)).persist()
         try:
-            buckets = self.staged.buckets_of(touched_ids)
-            self.upsert(changes, loaded_at, buckets)
-            in_buckets = F.col(BUCKET).isin(buckets)
-            kept = self.fact.read().where(in_buckets).join(touched_ids, "opportunity_id", "left_anti")
-            staged_rows = self.staged.read().where(in_buckets).join(touched_ids, "opportunity_id", "left_semi")
-            rebuilt = self.fact.with_bucket(self._build_fact(staged_rows, loaded_at))
-            new_rows = kept.unionByName(rebuilt.select(*kept.columns))
-            return self.fact.replace_buckets(new_rows, buckets).drop(BUCKET)
+            if not newer.isEmpty():
+                kept = known.join(newer.select("opportunity_id"), "opportunity_id", "left_anti")
+                self.warehouse.publish(kept.unionByName(newer), *RECORD, notes=notes | {"upto": merge})
         finally:
-            touched_ids.unpersist()
+            newer.unpersist()
+
+    def _last_merge(self, table: tuple[str, str]) -> str | None:
+        """The last merge that ``table`` holds: empty if none, NULL if the table is absent or
+        was built from another delivery."""
+        own, record = self.warehouse.notes(*table), self.warehouse.notes(*RECORD)
+        if own.get("delivery") != self.delivery or own.get("feed", record["feed"]) != record["feed"]:
+            return None
+        return own.get("upto", "")
+
+    def _changes_after(self, merge: str) -> DataFrame:
+        return self.warehouse.table(*RECORD).where(F.col("merge") > merge)
+
+    def merge_staged(self) -> DataFrame:
+        """Apply the recorded changes that the staged opportunities lack; returns the table."""
+        notes, last = self.warehouse.notes(*RECORD), self._last_merge(STAGED)
+        if last == notes["upto"]:
+            return self.warehouse.table(*STAGED)
+        if last is None:
+            staged = with_loaded_at(self.model.stg_opportunities, self.loaded_at)
+        else:
+            staged = self.warehouse.table(*STAGED)
+        merged = change_ops.apply_changes(staged, self._changes_after(last or ""), self.loaded_at)
+        return self.warehouse.publish(merged, *STAGED, notes=notes)
+
+    def merge_fact(self) -> DataFrame:
+        """Bring the fact in line with the merged opportunities; returns the table."""
+        staged = self.merge_staged().drop("loaded_at")
+        notes, last = self.warehouse.notes(*RECORD), self._last_merge(FACT)
+        if last == notes["upto"]:
+            return self.warehouse.table(*FACT)
+        if last is None:
+            fact = with_loaded_at(build_sales_fact(staged, *self.dimensions), self.loaded_at)
+        else:
+            touched = self._changes_after(last).select("opportunity_id")
+            kept = self.warehouse.table(*FACT).join(touched, "opportunity_id", "left_anti")
+            rebuilt = build_sales_fact(staged.join(touched, "opportunity_id", "left_semi"), *self.dimensions)
+            fact = kept.unionByName(with_loaded_at(rebuilt, self.loaded_at))
+        return self.warehouse.publish(fact, *FACT, notes=notes)
+
+    def _publish_stale(self, layer: str, frames: dict[str, DataFrame], basis: dict, stamp: bool) -> None:
+        """Publish those of ``frames`` whose table doesn't rest on the table versions in ``basis``."""
+        self.warehouse.ensure_layer(layer)
+        stale = [name for name in frames if self.warehouse.notes(layer, name).get("basis") != basis]
+        concurrently({
+            name: (lambda n=name: self.warehouse.publish(
+                frames[n], layer, n, stamp_loaded_at=stamp, loaded_at=self.loaded_at if stamp else None,
+                notes={"basis": basis}))
+            for name in stale
+        })
+
+    def run(self, exports: Exports, changes: DataFrame) -> DataFrame:
+        """The whole daily run: merge ``changes`` into staging and fact, refresh both aggregates and
+        write the check results (``checks.row_counts``, ``null_audit`` and ``orphan_keys``).
+
+        Builds the warehouse from ``exports`` first if it is absent or of another delivery. Returns
+        the row count of each staging and analytics table. Without new changes no table is written."""
+        warehouse = self.warehouse
+        if any(warehouse.notes("staging", name).get("delivery") != self.delivery for name in DIMENSIONS):
+            refresh_warehouse(exports, warehouse, self.loaded_at)
+        self.dimensions = [warehouse.table("staging", name).drop("loaded_at") for name in DIMENSIONS]
+        self.record(changes)
+        fact = self.merge_fact().drop("loaded_at")
+        aggregates = {
+            "quarterly_metrics_agg": metrics.quarterly_metrics(fact),
+            "rep_performance_agg": metrics.rep_performance(metrics.rep_base_metrics(fact)),
+        }
+        self._publish_stale("analytics", aggregates, {"sales_fact": warehouse.version(*FACT)}, True)
+
+        layers = {"staging": STAGED_TABLES, "analytics": ANALYTICS_TABLES}
+        basis = {name: warehouse.version(layer, name) for layer, names in layers.items() for name in names}
+        staged = {name: warehouse.table("staging", name).drop("loaded_at") for name in STAGED_TABLES}
+        named_by = {"product": "stg_products", "account": "stg_accounts", "sales_agent": "stg_sales_teams"}
+        results = {
+            "row_counts": row_counts_by_layer(warehouse, layers),
+            "null_audit": quality.null_audit(staged),
+            "orphan_keys": quality.orphan_keys(staged["stg_opportunities"], {k: staged[n] for k, n in named_by.items()}),
+        }
+        self._publish_stale(CHECKS, results, basis, False)
+        return warehouse.table(CHECKS, "row_counts")

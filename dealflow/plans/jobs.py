@@ -8,8 +8,6 @@ command line calls; the operators they wrap are plain DataFrame functions.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.functions.labels import NORMAL_CYCLE_DAYS
@@ -18,7 +16,7 @@ from dealflow.operators import changes as change_ops
 from dealflow.operators import hierarchy, insights, metrics, quality, reports, scoring, sketches, staging
 from dealflow.plans import streams
 from dealflow.plans import warehouse as wh
-from dealflow.plans.incremental import LiveOpportunities
+from dealflow.plans.incremental import WarehouseUpdate
 from dealflow.plans.leadership import publish_leadership_reports
 from dealflow.plans.model import SalesModel
 from dealflow.sources.catalog import Warehouse
@@ -56,24 +54,25 @@ def run_purge_header_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 # Staging
 
 
-def _publish_staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return Warehouse(spark).publish(df, "staging", name, stamp_loaded_at=True)
+def _publish_staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    staged = _model(spark, source_dir).staged[name]
+    return Warehouse(spark).publish(staged, "staging", name, stamp_loaded_at=True, notes={"delivery": source_dir})
 
 
 def run_stage_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish_staged(spark, _model(spark, source_dir).stg_opportunities, "stg_opportunities")
+    return _publish_staged(spark, source_dir, "stg_opportunities")
 
 
 def run_stage_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish_staged(spark, _model(spark, source_dir).stg_accounts, "stg_accounts")
+    return _publish_staged(spark, source_dir, "stg_accounts")
 
 
 def run_stage_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish_staged(spark, _model(spark, source_dir).stg_products, "stg_products")
+    return _publish_staged(spark, source_dir, "stg_products")
 
 
 def run_stage_sales_teams(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish_staged(spark, _model(spark, source_dir).stg_sales_teams, "stg_sales_teams")
+    return _publish_staged(spark, source_dir, "stg_sales_teams")
 
 
 def run_staged_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +144,9 @@ def run_warehouse_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark).publish(_model(spark, source_dir).fact, "analytics", "sales_fact", stamp_loaded_at=True)
+    fact = _model(spark, source_dir).fact
+    notes = {"delivery": source_dir}
+    return Warehouse(spark).publish(fact, "analytics", "sales_fact", stamp_loaded_at=True, notes=notes)
 
 
 def run_quarterly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,20 +374,24 @@ def run_live_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # Incremental merge
 
 
-def _live(spark: SparkSession, source_dir: str) -> LiveOpportunities:
-    suffix = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-    home = streams.stream_home(spark, "live", source_dir)
-    return LiveOpportunities(spark, _model(spark, source_dir), home, suffix=suffix)
-
-
 def run_upsert_opportunity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    live = _live(spark, source_dir)
-    return live.upsert(live.model.raw_table("opportunity_changes"))
+    model = _model(spark, source_dir)
+    update = WarehouseUpdate(Warehouse(spark), model, source_dir)
+    update.record(model.raw_table("opportunity_changes"))
+    return update.merge_staged()
 
 
 def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    live = _live(spark, source_dir)
-    return live.refresh_fact(live.model.raw_table("opportunity_changes"))
+    model = _model(spark, source_dir)
+    update = WarehouseUpdate(Warehouse(spark), model, source_dir)
+    update.record(model.raw_table("opportunity_changes"))
+    return update.merge_fact()
+
+
+def run_daily_warehouse_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    exports = Exports(spark, source_dir)
+    update = WarehouseUpdate(Warehouse(spark), _model(spark, source_dir), source_dir)
+    return update.run(exports, exports.opportunity_changes)
 
 
 # Sales-operations views

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +66,8 @@ def land_export_files(spark: SparkSession, warehouse: Warehouse, path: str, name
     return warehouse.publish(df, "raw", name)
 
 
-def stage_layer(warehouse: Warehouse, loaded_at) -> dict[str, DataFrame]:
-    """Stage the four raw tables into the staging layer."""
+def stage_layer(warehouse: Warehouse, loaded_at, notes: dict | None = None) -> dict[str, DataFrame]:
+    """Stage the four raw tables into the staging layer, with ``notes`` on each."""
     jobs = {
         "stg_opportunities": (staging.stage_opportunities, "opportunities"),
         "stg_accounts": (staging.stage_accounts, "accounts"),
@@ -78,7 +79,7 @@ def stage_layer(warehouse: Warehouse, loaded_at) -> dict[str, DataFrame]:
         {
             name: (
                 lambda j=job, r=raw, n=name: warehouse.publish(
-                    j(_raw_input(warehouse, r)), "staging", n, stamp_loaded_at=True, loaded_at=loaded_at
+                    j(_raw_input(warehouse, r)), "staging", n, stamp_loaded_at=True, loaded_at=loaded_at, notes=notes
                 )
             )
             for name, (job, raw) in jobs.items()
@@ -87,15 +88,17 @@ def stage_layer(warehouse: Warehouse, loaded_at) -> dict[str, DataFrame]:
     return {name: staged[name] for name in STAGED_TABLES}
 
 
-def analytics_layer(warehouse: Warehouse, staged: dict[str, DataFrame], loaded_at) -> dict[str, DataFrame]:
-    """Build and publish the fact, then the two aggregates from the published fact."""
+def analytics_layer(
+    warehouse: Warehouse, staged: dict[str, DataFrame], loaded_at, notes: dict | None = None
+) -> dict[str, DataFrame]:
+    """Build and publish the fact (with ``notes``), then the two aggregates from the published fact."""
     fact = fact_ops.build_sales_fact(
         staged["stg_opportunities"].drop("loaded_at"),
         staged["stg_products"].drop("loaded_at"),
         staged["stg_accounts"].drop("loaded_at"),
         staged["stg_sales_teams"].drop("loaded_at"),
     )
-    fact = warehouse.publish(fact, "analytics", "sales_fact", stamp_loaded_at=True, loaded_at=loaded_at)
+    fact = warehouse.publish(fact, "analytics", "sales_fact", stamp_loaded_at=True, loaded_at=loaded_at, notes=notes)
     base = fact.drop("loaded_at")
     aggregates = concurrently(
         {
@@ -116,16 +119,21 @@ def refresh_warehouse(exports: Exports, warehouse: Warehouse, loaded_at=None) ->
     """Rebuild raw, staging and analytics in order; one row count per table (11 rows)."""
     loaded_at = loaded_at or run_time()
     land_raw_exports(exports, warehouse)
-    staged = stage_layer(warehouse, loaded_at)
-    analytics = analytics_layer(warehouse, staged, loaded_at)
-    layers = [("raw", {n: warehouse.table("raw", n) for n in RAW_TABLES}), ("staging", staged),
-              ("analytics", analytics)]
-    frames = [row_counts(tables).select(F.lit(layer).alias("layer"), "table_name", "row_count")
-              for layer, tables in layers]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    notes = {"delivery": exports.source_dir}
+    analytics_layer(warehouse, stage_layer(warehouse, loaded_at, notes), loaded_at, notes)
+    return row_counts_by_layer(
+        warehouse, {"raw": RAW_TABLES, "staging": STAGED_TABLES, "analytics": ANALYTICS_TABLES}
+    )
+
+
+def row_counts_by_layer(warehouse: Warehouse, layers: dict[str, tuple[str, ...]]) -> DataFrame:
+    """``layer``, ``table_name`` and ``row_count`` of the named tables."""
+    frames = [
+        row_counts({n: warehouse.table(layer, n) for n in names}).select(
+            F.lit(layer).alias("layer"), "table_name", "row_count")
+        for layer, names in layers.items()
+    ]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def publish_partitioned_fact(fact: DataFrame, warehouse: Warehouse, name: str = "sales_fact_by_quarter") -> DataFrame:

@@ -8,7 +8,8 @@ stopped run leaves the previous buckets in place, and no file is ever deleted.
 
 The bucket count is chosen when the table is created, from its size (about
 ``ROWS_PER_BUCKET`` rows per bucket), and kept as a table property, so a merge
-rewrites roughly (touched keys / bucket count) of the table, not all of it.
+rewrites roughly (touched keys / bucket count) of the table, not all of it. When
+buckets have grown to twice that size, the table is dealt out anew over more buckets.
 
 The table's folder also lists which version holds each bucket. A new process whose
 catalog doesn't know the table finds it there, so state outlives the session.
@@ -36,12 +37,14 @@ def key_bucket(key: str, buckets: int = MIN_BUCKETS) -> Column:
 
 
 class BucketedTable:
-    def __init__(self, spark: SparkSession, database: str, name: str, home: str, key: str = "opportunity_id"):
+    def __init__(self, spark: SparkSession, database: str, name: str, home: str, key: str = "opportunity_id",
+                 rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.database = database
         self.name = name
         self.home = home.rstrip("/")
         self.key = key
+        self.rows_per_bucket = rows_per_bucket
         self._buckets: int | None = None
 
     @property
@@ -103,9 +106,20 @@ class BucketedTable:
         df.hint("rebalance", F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(location)
         return location
 
+    def _grow(self, largest: int) -> None:
+        """Deal the table out over so many more buckets that none holds more than it should."""
+        rows = self.read().drop(BUCKET)
+        self._buckets = self.buckets * math.ceil(largest / self.rows_per_bucket)
+        location = self._write_version(self.with_bucket(rows))
+        written = {r[0] for r in self.spark.read.parquet(location).select(BUCKET).distinct().collect()}
+        self.spark.sql(f"DROP TABLE {self.full_name}")  # the files stay
+        self._note({b: f"{location}/{BUCKET}={b}" if b in written else None for b in range(self._buckets)})
+        self._register(rows.schema, location)
+        self.spark.sql(f"ALTER TABLE {self.full_name} RECOVER PARTITIONS")
+
     def create(self, df: DataFrame, buckets: int | None = None) -> DataFrame:
         """Create the table from ``df`` (without the bucket column), sized to its row count."""
-        self._buckets = buckets or max(MIN_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET))
+        self._buckets = buckets or max(MIN_BUCKETS, math.ceil(df.count() / self.rows_per_bucket))
         bucketed = self.with_bucket(df)
         location = self._write_version(bucketed)
         try:
@@ -131,7 +145,7 @@ class BucketedTable:
         if not buckets:
             return self.read()
         location = self._write_version(df.where(F.col(BUCKET).isin(buckets)))
-        written = {r[0] for r in self.spark.read.parquet(location).select(BUCKET).distinct().collect()}
+        written = {r[0]: r[1] for r in self.spark.read.parquet(location).groupBy(BUCKET).count().collect()}
         present = {
             int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
         }
@@ -145,4 +159,7 @@ class BucketedTable:
             elif b in present:
                 self.spark.sql(f"ALTER TABLE {self.full_name} DROP {spec}")
         self.spark.catalog.refreshTable(f"{self.database}.{self.name}")
+        largest = max(written.values(), default=0)
+        if largest > 2 * self.rows_per_bucket:
+            self._grow(largest)
         return self.read()

@@ -6,10 +6,13 @@ sees either the previous table or the new one, never a half-written one, and a
 run stopped part way leaves the published tables as they were. Rerunning simply
 publishes another version. A session whose catalog doesn't know a table finds
 its newest complete version in the table's folder, so tables outlive the session.
+A publisher can leave notes on a version, such as which input it was built from.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,21 +60,27 @@ class Warehouse:
         stamp_loaded_at: bool = False,
         partition_by: list[str] | None = None,
         loaded_at=None,
+        notes: dict | None = None,
     ) -> DataFrame:
         """Write ``df`` as a new version of ``layer.name`` and switch the table to it.
 
         ``stamp_loaded_at`` adds (or refreshes) a ``loaded_at`` column with the
-        run time, or ``loaded_at`` when given. Returns the published table.
+        run time, or ``loaded_at`` when given. ``notes`` are kept with the version
+        (see ``notes()``). Returns the published table.
         """
         self.ensure_layer(layer)
         if stamp_loaded_at:
             stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
             df = df.withColumn("loaded_at", stamp)
-        location = f"{self.root}/{layer}/{name}/version={run_id()}"
+        version = f"version={run_id()}"
+        location = f"{self.root}/{layer}/{name}/{version}"
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
+        if notes is not None:
+            text = self.spark.range(0, 1, 1, 1).select(F.lit(json.dumps(notes)).alias("value"))
+            text.write.text(self._notes_path(layer, name, version))
         for attempt in range(3):
             try:
                 self._point(layer, name, location, df, partition_by)
@@ -104,6 +113,26 @@ class Warehouse:
         if partition_by:
             self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
 
+    def _notes_path(self, layer: str, name: str, version: str) -> str:
+        return f"{self.root}/{layer}/{name}/notes/{version}"
+
+    def version(self, layer: str, name: str) -> str | None:
+        """Name of the version that readers see, or NULL if the table is absent."""
+        if not self.exists(layer, name):
+            return None
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.table_name(layer, name)}")
+        return described.where("col_name = 'Location'").first()["data_type"].rstrip("/").rsplit("/", 1)[-1]
+
+    def notes(self, layer: str, name: str) -> dict:
+        """What the publisher noted on the current version; empty if nothing or if the table is absent."""
+        version = self.version(layer, name)
+        if version is None:
+            return {}
+        try:
+            return json.loads(self.spark.read.text(self._notes_path(layer, name, version)).first()[0])
+        except AnalysisException:
+            return {}
+
     def table(self, layer: str, name: str) -> DataFrame:
         self.exists(layer, name)
         return self.spark.table(self.table_name(layer, name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.labels import quarter_label
 from dealflow.functions.parsing import parse_whole_number, parse_ymd_date
 from dealflow.operators.insights import new_vs_expansion_revenue
+from dealflow.sources.bucketed import BucketedTable
 from dealflow.sources.catalog import Warehouse
 from dealflow.plans.warehouse import publish_partitioned_fact
 from dealflow.streaming.change_feed import CurrentChanges
@@ -34,6 +35,23 @@ def test_a_new_catalog_finds_the_current_changes(spark, scratch_dir):
         "A": "closed_won", "B": "closed_lost", "C": "closed_won"}
 
 
+def test_a_table_that_began_small_gets_more_buckets(spark, scratch_dir):
+    def rows(n):
+        return spark.range(n).select(F.col("id").cast("string").alias("opportunity_id"), F.col("id").alias("n"))
+
+    table = BucketedTable(spark, "lasting", "growing", scratch_dir, rows_per_bucket=50)
+    table.create(rows(3))
+    before = table.buckets
+    table.replace_buckets(table.with_bucket(rows(5000)), list(range(before)))
+    assert table.buckets > 2 * before
+    assert table.read().groupBy("id_bucket").count().agg(F.max("count")).first()[0] <= 100
+    spark.sql("DROP TABLE lasting.growing")  # a new process finds the larger table
+
+    later = BucketedTable(spark, "lasting", "growing", scratch_dir, rows_per_bucket=50)
+    assert later.exists() and later.buckets == table.buckets
+    assert sorted(r["n"] for r in later.read().collect()) == list(range(5000))
+
+
 def test_a_large_quarter_is_written_by_many_tasks(spark):
     fact = spark.range(0, 200_000, 1, 12).select(
         F.sha1(F.col("id").cast("string")).alias("opportunity_id"),
