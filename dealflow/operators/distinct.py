@@ -22,14 +22,3 @@ def distinct_count_by(df: DataFrame, keys: list, value, name: str, rows_name: st
     if rows_name:
         aggs.append(F.sum("__rows").cast("bigint").alias(rows_name))
     return per_value.groupBy(*keys).agg(*aggs)
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join two per-group results on their group keys, NULL matching NULL."""
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "left").drop(*[f"__r_{k}" for k in keys])

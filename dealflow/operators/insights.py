@@ -18,7 +18,6 @@ from dealflow.functions.labels import NORMAL_CYCLE_DAYS, month_label
 from dealflow.functions.parsing import key_of
 from dealflow.functions.rounding import round_ratio
 from dealflow.operators import changes as change_ops
-from dealflow.operators.distinct import distinct_count_by, join_on_keys
 from dealflow.operators.joins import left_join_dimension
 from dealflow.operators.scalars import attach_one_row
 
@@ -119,14 +118,21 @@ def territory_efficiency(fact: DataFrame) -> DataFrame:
     per rep, and the office's share of the quarter's revenue against its share of reps.
 
     ``efficiency_index`` above 1 means the office books more than its head count
-    share; distinct counts are exact.
+    share; distinct counts are exact. Deals are added up per rep and account in one pass,
+    and the offices' figures come from those sums.
     """
     keys = ["deal_close_quarter", "regional_office"]
     closed = fact.where(F.col("deal_close_quarter").isNotNull())
-    measures = closed.groupBy(*keys).agg(M.total_deals(), M.win_rate_pct(), M.won_revenue_or_zero())
-    reps = distinct_count_by(closed, keys, "sales_agent", "active_reps")
-    accounts = distinct_count_by(closed, keys, key_of("account"), "accounts")
-    per_office = join_on_keys(join_on_keys(measures, reps, keys), accounts, keys)
+    cells = closed.groupBy(*keys, "sales_agent", key_of("account").alias("account_key")).agg(
+        M.total_deals(), M.won_deals(), M.won_revenue_or_zero()
+    )
+    per_office = cells.groupBy(*keys).agg(
+        F.count_distinct("sales_agent").alias("active_reps"),
+        F.count_distinct("account_key").alias("accounts"),
+        F.sum("total_deals").alias("total_deals"),
+        round_ratio(F.sum("won_deals") * 100, F.sum("total_deals"), 1).alias("win_rate_pct"),
+        F.sum("total_revenue").alias("total_revenue"),
+    )
     quarter = Window.partitionBy("deal_close_quarter")
     q_revenue = F.sum("total_revenue").over(quarter)
     q_reps = F.sum("active_reps").over(quarter)

@@ -101,19 +101,18 @@ DIMENSION_KEYS = (("product", "product"), ("account", "account"), ("sales_agent"
 def orphan_keys(stg_opportunities: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Lower-cased opportunity keys that match no dimension row, with their row counts.
 
-    Keys are counted first (combined map-side), then anti-joined against the
-    distinct dimension keys, so the anti join sees one row per key.
+    The keys of all dimensions are counted in one pass over the opportunities (combined
+    map-side), then anti-joined against the dimension keys, so the anti join sees one row per key.
     """
-    frames = []
-    for column, _ in DIMENSION_KEYS:
-        used = (
-            stg_opportunities.where(F.col(column).isNotNull())
-            .groupBy(key_of(column).alias("key"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
-        known = dims[column].where(F.col(column).isNotNull()).select(key_of(column).alias("key")).distinct()
-        frames.append(used.join(known, "key", "left_anti").select(F.lit(column).alias("dimension"), "key", "row_count"))
-    return _union_all(frames)
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("dimension"), key_of(c).alias("key")) for c, _ in DIMENSION_KEYS]))
+    used = (
+        stg_opportunities.select(named.alias("k"))
+        .where(F.col("k.key").isNotNull())
+        .groupBy("k.dimension", "k.key")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    known = _union_all([dims[c].select(F.lit(c).alias("dimension"), key_of(c).alias("key")) for c, _ in DIMENSION_KEYS])
+    return used.join(known, ["dimension", "key"], "left_anti").select("dimension", "key", "row_count")
 
 
 def duplicate_dimension_keys(dims: dict[str, DataFrame]) -> DataFrame:

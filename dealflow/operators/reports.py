@@ -356,26 +356,18 @@ ROLLUP_LEVELS = {0: "rep", 1: "manager", 3: "office", 7: "total"}
 
 
 def revenue_rollup_office_manager_rep(fact: DataFrame) -> DataFrame:
-    """Won revenue and deal counts at rep, manager, office and company level in one result."""
+    """Won revenue and deal counts at rep, manager, office and company level in one result.
+
+    Deals are added up per rep first, so only one row per rep is repeated for each level."""
+    levels, totals = ["regional_office", "manager", "sales_agent"], ["total_deals", "won_deals", "total_revenue"]
     level = F.col("__gid")
     level_name = F.when(level == 0, "rep").when(level == 1, "manager").when(level == 3, "office").otherwise("total")
     return (
-        fact.rollup("regional_office", "manager", "sales_agent")
-        .agg(
-            F.grouping_id().alias("__gid"),
-            M.total_deals(),
-            M.won_deals(),
-            M.won_revenue_or_zero(),
-        )
-        .select(
-            level_name.alias("level"),
-            "regional_office",
-            "manager",
-            "sales_agent",
-            "total_deals",
-            "won_deals",
-            "total_revenue",
-        )
+        fact.groupBy(*levels)
+        .agg(M.total_deals(), M.won_deals(), M.won_revenue_or_zero())
+        .rollup(*levels)
+        .agg(F.grouping_id().alias("__gid"), *[F.sum(c).alias(c) for c in totals])
+        .select(level_name.alias("level"), *levels, *totals)
     )
 
 
