@@ -3,25 +3,31 @@
 For every language a suffix automaton holds all substrings of a bounded sample of
 its labelled text. A new text is parsed from left to right into phrases, each the
 longest match that the sample still has. A text in the sample's language needs
-few, long phrases; the language with the fewest phrases per letter wins. The
-automata are flattened to transition tables, and numpy steps many texts through
+few, long phrases. A phrase is named by its place in the sample, or is a bare
+letter, so it costs more in a longer sample; the language in which the text costs
+least wins. The automata are flattened to transition tables, and numpy steps many texts through
 them side by side.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealflow.llm.batches import bound_batches, small_batches
 
 UNKNOWN = "und"
-#: Labelled documents read for each language, and letters kept of them.
+#: Letters of a language's sample, and documents they come from if these are long enough; short ones
+#: are made up for by more documents.
+SAMPLE_CHARS = 40_000
 SAMPLE_DOCUMENTS = 60
-SAMPLE_CHARS = 20_000
+#: Letters read of one document, for languages with few documents.
+DOCUMENT_CHARS = 20_000
 #: Long texts are parsed in pieces of this many letters, side by side.
 LANE = 2048
 LANES = 4096
@@ -63,10 +69,11 @@ def suffix_automaton(text: np.ndarray, letters: int) -> np.ndarray:
 
 
 class CrossParser:
-    """Counts the phrases that texts need against the sample text of each language."""
+    """Counts the phrases that texts need against the sample text of each language. Languages whose
+    sample has no letter are left out."""
 
     def __init__(self, samples: dict[str, str]):
-        self.languages = sorted(samples)
+        self.languages = sorted(k for k, t in samples.items() if any(map(str.isalpha, t)))
         alphabet = sorted({c for t in samples.values() for c in t.lower() if c.isalpha()})
         # 0: anything that is no letter of the samples
         self.letters = len(alphabet) + 1
@@ -75,9 +82,10 @@ class CrossParser:
             for same in {c, c.upper()}:
                 if len(same) == 1:
                     self.codes[ord(same)] = k
-        coded = {k: self._coded(t) for k, t in samples.items()}
-        length = min(map(len, coded.values()), default=0)
-        self.tables = [self._table(coded[k][:length]) for k in self.languages]
+        coded = [self._coded(samples[k]) for k in self.languages]
+        self.tables = [self._table(c) for c in coded]
+        #: What a phrase costs in each language: one of the sample's places or of all letters.
+        self.costs = np.log([len(c) + self.letters for c in coded])
 
     def _coded(self, text: str) -> np.ndarray:
         codes = self.codes[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
@@ -117,31 +125,55 @@ class CrossParser:
         return found, sizes
 
 
-def labelled_sample(documents: DataFrame, documents_per_language: int = SAMPLE_DOCUMENTS) -> dict[str, str]:
-    """Text by language from the given labelled documents: those with the smallest hash of
-    ``doc_id``, so the choice doesn't depend on their order."""
-    spark = documents.sparkSession
-    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = [
-        (r["doc_id"],) for r in labelled.select("doc_id", "lang").withColumn("r", rank).where(F.col("r") <= documents_per_language).collect()
-    ]
-    if not chosen:
+def labelled_sample(documents: DataFrame, letters: int = SAMPLE_CHARS) -> dict[str, str]:
+    """Text by language from the given labelled documents: about ``letters`` letters, or all there
+    are. Documents with the smallest hash of ``doc_id`` come first, so the choice doesn't depend on
+    their order. Texts without letters are left out, and so are languages that have no others."""
+    share = max(letters // SAMPLE_DOCUMENTS, 1)
+
+    def beginning(most: int) -> Column:
+        return F.regexp_replace(F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{most - 1}}}", 0), r"\P{L}+", " ")
+
+    # one document in 2^(k+1) has a hash with k leading zeros
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "doc_id", "text", F.xxhash64("doc_id").alias("h")
+    ).withColumn("zeros", 64 - F.length(F.bin("h")))
+    held = labelled.groupBy("lang", "zeros").agg(F.sum(F.length(beginning(share))).alias("n")).collect()
+    found, least = Counter(), {}
+    for r in sorted(held, key=lambda r: -r["zeros"]):
+        if found[r["lang"]] < letters:
+            least[r["lang"]] = r["zeros"]
+        found[r["lang"]] += r["n"]
+    if not least:
         return {}
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    ids = F.broadcast(spark.createDataFrame(chosen, f"doc_id {kind}").distinct())
+    needed = F.create_map(*[F.lit(x) for item in sorted(least.items()) for x in item])[F.col("lang")]
+    chosen = labelled.where(F.col("zeros") >= needed).select(
+        "lang", "h", "doc_id", beginning(DOCUMENT_CHARS).alias("t")
+    )
     texts: dict[str, list[str]] = {}
-    cut = F.substring("text", 1, SAMPLE_CHARS)
-    for r in sorted(labelled.join(ids, "doc_id").select("lang", cut.alias("t")).collect()):
+    for r in sorted(chosen.collect(), key=lambda r: (r["h"] % 2**64, str(r["doc_id"]), r["t"])):
         texts.setdefault(r["lang"], []).append(r["t"])
-    share = {k: SAMPLE_CHARS * 2 // len(v) for k, v in texts.items()}
-    return {k: " ".join(t[: share[k]] for t in v)[: SAMPLE_CHARS * 2] for k, v in texts.items()}
+    return {k: _alike_long(v, letters, share) for k, v in texts.items()}
+
+
+def _alike_long(texts: list[str], letters: int, share: int) -> str:
+    """The beginnings of the first texts that give ``letters`` letters with ``share`` of each, or of
+    all texts, with more of the long ones for what the short ones lack."""
+    ends = np.cumsum([min(len(t), share) for t in texts])
+    texts = texts[: np.searchsorted(ends, letters) + 1]
+    left = letters
+    for k, size in enumerate(sorted(map(len, texts))):
+        share = -(-left // (len(texts) - k))
+        if size >= share:
+            break
+        left -= size
+    return " ".join(t[:share] for t in texts)
 
 
 def predict_language(documents: DataFrame, samples: dict[str, str], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every document with ``lang_pred`` and ``score``.
 
-    ``score`` is 1 less the winner's phrases over the runner-up's: 0 if both fit alike, near 1 if
+    ``score`` is 1 less the winner's cost over the runner-up's: 0 if both fit alike, near 1 if
     nothing else fits. A text that is NULL or has no letter is ``und`` with score 0, as is every
     text if there are no samples. With one language every other text has it, with score 0. Ties go
     to the first language by name. Whole texts are read; repeated rows are judged alike."""
@@ -163,10 +195,11 @@ def _judged(documents: DataFrame, text: str, keep: list[str], parser: CrossParse
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if parser.languages and texts:
                 found, sizes = parser.phrases(texts)
-                best = found.argmin(axis=1)
+                cost = found * parser.costs
+                best = cost.argmin(axis=1)
                 if len(parser.languages) > 1:
-                    two = np.partition(found, 1, axis=1)
-                    scores = np.where(sizes > 0, 1 - two[:, 0] / np.maximum(two[:, 1], 1), 0.0)
+                    two = np.partition(cost, 1, axis=1)
+                    scores = np.where(sizes > 0, 1 - two[:, 0] / np.where(sizes > 0, two[:, 1], 1), 0.0)
                 names = [parser.languages[b] if t else UNKNOWN for b, t in zip(best, texts, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*keep, "lang_pred", "score"]

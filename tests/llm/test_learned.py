@@ -54,6 +54,24 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in language.predict_language(documents, {}).collect()} == {"und"}
 
 
+def test_rare_labels_leave_other_languages_alone(spark):
+    rng = random.Random(6)
+    letters = {"aa": "abcde", "bb": "cdefg", "cc": "aegik"}
+    # made up: many short texts, one label with a single short text, two with no letter at all
+    made_up = [(k, made_up_text(rng, 12 if k % 2 else 60, letters[c]), c if k % 2 else None, "s", 1, "", "")
+               for k in range(1200) for c in [[*letters][k // 2 % 3]]]
+    made_up += [(5000, "xyz zyx", "rare", "s", 1, "", ""), (5001, "", "none", "s", 1, "", ""), (5002, "123", "digits", "s", 1, "", "")]
+    documents = frame(spark, made_up)
+    samples = language.labelled_sample(documents, 6000)
+    assert sorted(samples) == ["aa", "bb", "cc", "rare"]
+    assert all(6000 <= len(samples[k]) < 6500 for k in letters)  # more than 60 of the short texts hold
+    got = {r["doc_id"]: r for r in language.predict_language(documents, {**samples, "digits": "123"}).collect()}
+    unseen = [k for k in range(0, 1200, 2)]
+    assert np.mean([got[k]["lang_pred"] == [*letters][k // 2 % 3] for k in unseen]) > 0.95
+    assert np.mean([got[k]["score"] >= 0.02 for k in unseen]) > 0.95
+    assert got[5000]["lang_pred"] == "rare"
+
+
 def test_network_slopes():
     rng = np.random.default_rng(0)
     net = masked_lm.Network.new(np.array([5.0, 3.0, 2.0]), hidden=4)
