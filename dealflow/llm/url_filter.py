@@ -18,8 +18,8 @@ from dealflow.sources.storage import ensure_checkpoint_dir
 #: Host and path, with the verdict for urls on the host or below it whose path starts so.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 DAMPING = 0.85
-#: Waves end when they carry less than this share of what the seeds gave.
-LEAST_WAVE = 0.01
+#: Waves end when all that are still to come can't change any host's trust or distrust by more than this.
+LEAST_CHANGE = 0.01
 BLOCK_AT = 0.5
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -52,7 +52,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.withColumn("target", ascii_lower(F.col("target"))).where("host <> target").groupBy("host", "target").agg(F.count("*").alias("n"))
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, least: float = LEAST_WAVE) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, least: float = LEAST_CHANGE) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` after all waves. ``seeds`` has these columns, from 0 to 1."""
     ensure_checkpoint_dir(seeds.sparkSession)
     links = links.checkpoint()
@@ -63,20 +63,20 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, l
     ways = forth.unionByName(back).groupBy("host", "next").agg(F.sum("forth").alias("forth"), F.sum("back").alias("back")).checkpoint()
 
     def mass(w: DataFrame) -> float:
-        return w.agg(F.coalesce(F.sum(F.col("trust") + F.col("distrust")), F.lit(0.0))).first()[0]
+        return w.agg(F.greatest(F.sum("trust"), F.sum("distrust"))).first()[0] or 0.0
 
     wave = total = seeds.select("host", "trust", "distrust").checkpoint()
-    given = mass(wave)
     while True:
         wave = wave.join(ways, "host").groupBy(F.col("next").alias("host")).agg(
             (damping * F.sum(F.col("trust") * F.col("forth"))).alias("trust"),
             (damping * F.sum(F.col("distrust") * F.col("back"))).alias("distrust"),
         ).checkpoint()
-        if mass(wave) <= least * given:
-            return total
         total = total.unionByName(wave).groupBy("host").agg(
             F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")
         ).checkpoint()
+        # many small shares can meet in one host, so the sum over hosts counts, not the largest
+        if mass(wave) * damping <= least * (1 - damping):
+            return total
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, block_at: float = BLOCK_AT) -> DataFrame:

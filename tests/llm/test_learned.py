@@ -166,6 +166,19 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     assert got[1]["distrust"] == pytest.approx(0.85 * 2 / 3)
 
 
+def test_unlinked_hosts_do_not_stop_the_waves(spark):
+    # made up: many blocked hosts without links; one blocked host that only one other links to; and an
+    # allowed host whose trust is split over 200 hosts and meets again in one
+    made_up = [page(k, f"http://h{k}.net/") for k in range(400)]
+    made_up += [page(1000, "http://fan.test/", "http://bad.net/"), page(1001, "http://bad.net/")]
+    made_up += [page(1002, "http://good.org/fr/", *[f"http://m{k}.test/" for k in range(200)])]
+    made_up += [page(2000 + k, f"http://m{k}.test/", "http://hub.test/") for k in range(200)] + [page(3000, "http://hub.test/")]
+    pages = spark.createDataFrame(made_up, "page_id long, url string, html string, host string")
+    got = {r["page_id"]: r for r in url_filter.judge_urls(pages).collect()}
+    assert got[1000]["distrust"] == pytest.approx(0.85) and got[1000]["verdict"] == "block"
+    assert got[3000]["trust"] == pytest.approx(0.85**2)
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], SCHEMA)
     assert language.labelled_sample(documents) == {}
