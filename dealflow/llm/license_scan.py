@@ -36,7 +36,8 @@ TEMPLATES = (
 THRESHOLD = 0.8
 #: Between words: every ASCII character but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SENTENCE_ENDS = r"[.!?][\x20\x09-\x0D]+|\n"
+#: A sentence may run over lines; it ends before a line without words.
+SENTENCE_ENDS = r"[.!?][\x20\x09-\x0D]+|\n[\x00-\x09\x0B-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\n"
 
 
 def _phrase_starts(tokens: Column, phrase: str) -> Column:
@@ -87,16 +88,15 @@ def similar_notices(documents: DataFrame, templates=TEMPLATES, threshold: float
     sets = [(set(text.split()), label) for text, label in templates]
     known = sorted(set().union(*(s for s, _ in sets)))
     needed = [math.ceil(threshold * len(s) - 1e-9) for s, _ in sets]
-    # only words of templates can be shared; a line with too few of them holds no match
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.split("text", "\n")).alias("line"))
-    shared = F.array_intersect(_texts(known), words(F.lower("line"), SEPARATORS))
-    lines = lines.withColumn("shared", shared).where(F.size("shared") >= min(needed))
-    often = {r["w"]: r["count"] for r in lines.select(F.explode("shared").alias("w")).groupBy("w").count().collect()}
+    # only words of templates can be shared; a sentence with too few of them holds no match
+    shared = F.transform(F.split(F.lower("text"), SENTENCE_ENDS), lambda b: F.array_intersect(_texts(known), words(b, SEPARATORS)))
+    sentences = documents.select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.filter(shared, lambda w: F.size(w) >= min(needed))).alias("shared")
+    )
+    often = {r["w"]: r["count"] for r in sentences.select(F.explode("shared").alias("w")).groupBy("w").count().collect()}
     order = sorted(known, key=lambda w: (often.get(w, 0), w))
 
-    blocks = lines.select("doc_id", "text_key", F.explode(F.split("line", SENTENCE_ENDS)).alias("block")).select(
-        "doc_id", "text_key", F.array_intersect(_texts(order), words(F.lower("block"), SEPARATORS)).alias("tokens")
-    ).where(F.size("tokens") >= min(needed))
+    blocks = sentences.select("doc_id", "text_key", F.array_intersect(_texts(order), "shared").alias("tokens"))
     prefixes = [
         (word, place, k, len(s), need, label, sorted(s, key=order.index))
         for k, ((s, label), need) in enumerate(zip(sets, needed, strict=True))

@@ -97,6 +97,16 @@ def test_similar_notices_are_all_found(spark):
             assert got[doc_id]["best"] == pytest.approx(max(best.values()))
 
 
+def test_notices_may_run_over_lines(spark):
+    made_up = [
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided",
+        "This Source Code Form is\r\nsubject to the terms of\r\nthe Mozilla Public License, v. 2.0.",
+        "Redistribution and use in source and binary forms, with or\n#\n# without modification, are permitted",
+    ]
+    got = license_scan.scan_licenses(frame(spark, [(k, t, "en", "s", 1, "", "") for k, t in enumerate(made_up)])).collect()
+    assert {r["doc_id"]: r["labels"] for r in got} == {0: "bsd", 1: "mpl", 2: ""}
+
+
 def deleted_lines(texts, least):
     """Lines to delete: those in a run of at least ``least`` words that also starts earlier."""
     lines = [[" ".join(WORD.findall(x)) for x in t.split("\n")] for t in texts]
