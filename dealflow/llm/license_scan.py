@@ -5,7 +5,9 @@ words, in any order. Words are ordered by how often they occur in the whole
 corpus, rarest first. A sentence can only match if it holds one of the template's
 few rarest words (prefix filter), has enough words (length filter), and enough
 words can still follow the first common one (position filter). What passes is
-counted exactly. Templates are a setting, so their words fit in the plan.
+counted exactly. Of templates that differ in a word or two, only the one that
+explains a sentence best counts. Templates are a setting, so their words fit in
+the plan.
 """
 
 from __future__ import annotations
@@ -84,7 +86,11 @@ def _texts(values) -> Column:
 
 def similar_notices(documents: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``text_key``, ``template_labels`` (array) and ``best``, the largest share of a
-    template's words in one sentence, for documents in which a template reaches ``threshold``."""
+    template's words in one sentence, for documents in which a template reaches ``threshold``.
+
+    A template gives way in a sentence to another that reaches ``threshold`` there and shares all
+    words that it has in common with the sentence, if the other has more in common with it, or just
+    as much and that is a larger share of its own words."""
     sets = [(set(text.split()), label) for text, label in templates]
     known = sorted(set().union(*(s for s, _ in sets)))
     needed = [math.ceil(threshold * len(s) - 1e-9) for s, _ in sets]
@@ -97,13 +103,18 @@ def similar_notices(documents: DataFrame, templates=TEMPLATES, threshold: float
     order = sorted(known, key=lambda w: (often.get(w, 0), w))
 
     blocks = sentences.select("doc_id", "text_key", F.array_intersect(_texts(order), "shared").alias("tokens"))
+    rivals = [
+        [(sorted(r), n) for r, n in zip((r for r, _ in sets), needed, strict=True) if r != s and len(r & s) >= need]
+        for (s, _), need in zip(sets, needed, strict=True)
+    ]
     prefixes = [
-        (word, place, k, len(s), need, label, sorted(s, key=order.index))
+        (word, place, k, len(s), need, label, sorted(s, key=order.index), rivals[k])
         for k, ((s, label), need) in enumerate(zip(sets, needed, strict=True))
         for place, word in enumerate(sorted(s, key=order.index)[: len(s) - need + 1])
     ]
     index = documents.sparkSession.createDataFrame(
-        prefixes, "word string, place int, template int, size int, need int, label string, template_tokens array<string>"
+        prefixes, "word string, place int, template int, size int, need int, label string, template_tokens array<string>, "
+        "rivals array<struct<words: array<string>, need: int>>"
     )
     queries = blocks.select("doc_id", "text_key", "tokens", F.posexplode("tokens").alias("at", "word"))
     candidates = queries.join(F.broadcast(index), "word").where(
@@ -111,7 +122,14 @@ def similar_notices(documents: DataFrame, templates=TEMPLATES, threshold: float
         & (F.least(F.size("tokens") - F.col("at"), F.col("size") - F.col("place")) >= F.col("need"))
     )
     common = F.size(F.array_intersect("tokens", "template_tokens"))
-    return candidates.where(common >= F.col("need")).groupBy("doc_id", "text_key").agg(
+
+    def better(rival: Column) -> Column:
+        theirs = F.array_intersect("tokens", rival["words"])
+        covers = F.size(F.array_intersect(theirs, "template_tokens")) == common
+        more = (F.size(theirs) > common) | (F.size(rival["words"]) < F.col("size"))
+        return (F.size(theirs) >= rival["need"]) & covers & more
+
+    return candidates.where((common >= F.col("need")) & ~F.exists("rivals", better)).groupBy("doc_id", "text_key").agg(
         F.collect_set("label").alias("template_labels"), F.max(common / F.col("size")).alias("best")
     )
 

@@ -87,9 +87,14 @@ def test_similar_notices_are_all_found(spark):
         best = {}
         for block in re.split(license_scan.SENTENCE_ENDS, text):
             words = set(re.findall(r"[a-z0-9]+", block.lower()))
+            found = []
             for template, label in license_scan.TEMPLATES:
-                share = len(words & set(template.split())) / len(set(template.split()))
+                common = words & set(template.split())
+                share = len(common) / len(set(template.split()))
                 if share >= license_scan.THRESHOLD:
+                    found.append((common, share, label))
+            for common, share, label in found:
+                if not any(common < c or (common == c and share < s) for c, s, _ in found):
                     best[label] = max(share, best.get(label, 0))
         assert (doc_id in got) == bool(best)
         if best:
@@ -107,6 +112,17 @@ def test_notices_may_run_over_lines(spark):
     assert {r["doc_id"]: r["labels"] for r in got} == {0: "bsd", 1: "mpl", 2: ""}
 
 
+def test_licenses_that_differ_in_a_word_are_told_apart(spark):
+    expected = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "Licensed under CC BY 4.0. Pictures are licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        "Licensed under CC BY-SA 4.0, all rights reserved": "cc-by-sa,reserved",
+    }
+    made_up = [(k, t, "en", "s", 1, "", "") for k, t in enumerate(expected)]
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(frame(spark, made_up)).collect()}
+    assert got == dict(enumerate(expected.values()))
+
+
 def deleted_lines(texts, least):
     """Lines to delete: those in a run of at least ``least`` words that also starts earlier."""
     lines = [[" ".join(WORD.findall(x)) for x in t.split("\n")] for t in texts]
