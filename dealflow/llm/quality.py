@@ -84,19 +84,26 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def boilerplate_words(documents: DataFrame, *, min_documents: int = LINE_MIN_DOCUMENTS,
                       max_share: float = LINE_MAX_SHARE) -> DataFrame:
     """``source``, ``text_key`` and ``lost``: words in lines that too many documents of the host hold.
-    Exact copies of a text count as one document. Texts without such lines have no row."""
+    Exact copies with ids of their own are documents of their own. Texts without such lines have no row."""
     ensure_checkpoint_dir(documents.sparkSession)
+    key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+    copies = documents.select(F.col("source").alias("host"), key, "doc_id").groupBy("host", "text_key", "doc_id").agg(
+        F.count("*").alias("rows")
+    ).groupBy("host", F.col("text_key").alias("key")).agg(F.count("*").alias("docs"), F.sum("rows").alias("rows"))
     lines = documents.select(
-        "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.explode(F.split("text", "\n")).alias("line")
+        "source", key, F.explode(F.split("text", "\n")).alias("line")
     ).withColumn("line", _normal_line(F.col("line"))).where("line <> ''")
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     lines = lines.select("source", "text_key", F.xxhash64("line").alias("line"), (spaces + 1).alias("n"))
     # one row per different text and line; "n" adds up if the text holds the line again
-    held = lines.groupBy("source", "text_key", "line").agg(F.sum("n").alias("n")).checkpoint()
-    hosts = held.groupBy("source", "text_key").agg(F.lit(1).alias("one")).groupBy("source").agg(F.count("*").alias("texts"))
-    common = held.groupBy("source", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > min_documents)
+    held = lines.groupBy("source", "text_key", "line").agg(F.sum("n").alias("n"))
+    held = held.join(copies, F.col("source").eqNullSafe(F.col("host")) & (F.col("text_key") == F.col("key"))).select(
+        "source", "text_key", "line", F.expr("n div rows").alias("n"), "docs"
+    ).checkpoint()
+    hosts = held.groupBy("source", "text_key").agg(F.first("docs").alias("docs")).groupBy("source").agg(F.sum("docs").alias("all_docs"))
+    common = held.groupBy("source", "line").agg(F.sum("docs").alias("docs")).where(F.col("docs") > min_documents)
     common = common.join(hosts.withColumnRenamed("source", "host"), F.col("source").eqNullSafe(F.col("host"))).where(
-        F.col("docs") > max_share * F.col("texts")
+        F.col("docs") > max_share * F.col("all_docs")
     ).select("host", F.col("line").alias("common"))
     match = F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common"))
     return held.join(common, match, "left_semi").groupBy("source", "text_key").agg(F.sum("n").alias("lost"))

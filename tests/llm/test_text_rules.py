@@ -51,6 +51,17 @@ def test_boilerplate_is_counted_by_host_and_empties_documents(spark):
     assert got[200]["kept"] and got[200]["boilerplate_words"] == 0  # another host
 
 
+def test_exact_copies_count_as_documents(spark):
+    rng = random.Random(8)
+    copied, *own = [" ".join(made_up_words(rng, 70)) for _ in range(41)]
+    made_up = [(k, t, None, "a", 1, "", "") for k, t in enumerate(own)]
+    made_up += [(100 + k, copied, None, "a", 1, "", "") for k in range(15)]
+    made_up += [(200, own[0] + " x", None, "a", 1, "", "")] * 15  # one document, repeated
+    got = {r["doc_id"]: r for r in quality.judge_documents(frame(spark, made_up)).collect()}
+    assert all(got[100 + k]["boilerplate_words"] == 70 and not got[100 + k]["kept"] for k in range(15))
+    assert all(got[k]["boilerplate_words"] == 0 and got[k]["kept"] for k in [*range(40), 200])
+
+
 def test_license_phrases(spark):
     made_up = [
         *rows(),
