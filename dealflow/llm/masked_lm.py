@@ -2,8 +2,9 @@
 
 A small network predicts every word from the words on both sides of it, never
 from itself. The sum of the conditional log-probabilities of all words scores the
-text. Words are counted over the whole corpus: frequent ones stand for themselves,
-others for their ending. The network is written in numpy. Each task trains a copy
+text. Words are counted over the whole corpus: the network predicts frequent ones
+themselves and of others the ending, and the counts tell how probable each word is
+among those with its ending. The network is written in numpy. Each task trains a copy
 on positions of its own documents, the copies are averaged in stages on the
 executors, and only the average reaches the driver. How much is counted and
 trained on grows with the corpus.
@@ -27,6 +28,9 @@ from dealflow.sources.storage import ensure_checkpoint_dir
 
 FREQUENT_WORDS = 192
 ENDINGS = 63
+#: Words that are at least one in so many of the corpus are looked up where texts are scored; the
+#: counts of rarer ones are joined.
+LOOKED_UP = 500_000
 REACH = 2
 HIDDEN = 32
 #: One of so many positions, chosen by number, is trained on.
@@ -123,13 +127,38 @@ class Vocabulary:
         different = tokens.dictionary_encode()
         known = pc.index_in(different.dictionary, pa.array(self.words, pa.string()))
         tails = [sum(w.encode()[-3:]) % ENDINGS for w in different.dictionary.to_pylist()]
-        number = np.where(pc.is_valid(known).to_numpy(False), pc.fill_null(known, 0).to_numpy(), np.array(tails, int) + len(self.words))
+        number = np.where(pc.is_valid(known).to_numpy(False), pc.fill_null(known, 0).to_numpy(), np.array(tails, int) + FREQUENT_WORDS)
         return number[different.indices.to_numpy()].astype(np.int32)
 
 
-def word_numbers(texts: pa.Array, vocabulary: Vocabulary, reach: int = REACH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of all texts with ``reach`` marks around each, the places of the words, and the
-    number of words of each text."""
+@dataclass
+class WordShares:
+    """How probable words are among all with their number. A word that was counted n times has n + 1
+    parts of its number's ``parts``, one that was never seen has 1."""
+
+    words: pa.Array
+    logs: np.ndarray
+    parts: np.ndarray
+
+    def of(self, words: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each word, and whether log(n + 1) is still to be added to it."""
+        at = pc.index_in(words, self.words)
+        known, ending = pc.is_valid(at).to_numpy(False), numbers >= FREQUENT_WORDS
+        own = np.where(known, np.append(self.logs, 0.0)[pc.fill_null(at, len(self.logs)).to_numpy()], 0.0)
+        return np.where(ending, own - np.log(self.parts[numbers]), 0.0), ending & ~known
+
+
+@dataclass
+class Lexicon:
+    """``counts`` has every word ``w`` of the corpus and how often it occurs, ``n``."""
+
+    vocabulary: Vocabulary
+    shares: WordShares
+    counts: DataFrame
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the number of words of each text."""
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
     counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = split.flatten()
@@ -138,14 +167,39 @@ def word_numbers(texts: pa.Array, vocabulary: Vocabulary, reach: int = REACH) ->
         owner = np.repeat(np.arange(len(counts)), counts)
         counts = counts - np.bincount(owner[empty], minlength=len(counts))
         flat = flat.filter(pa.array(~empty))
-    mark = len(vocabulary.words) + ENDINGS
+    return flat, counts
+
+
+def word_numbers(flat: pa.Array, counts: np.ndarray, vocabulary: Vocabulary, reach: int = REACH) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers of all texts with ``reach`` marks around each, and the places of the words."""
+    mark = FREQUENT_WORDS + ENDINGS
     padded = np.full(counts.sum() + reach * (len(counts) + 1), mark, np.int32)
     at = np.arange(counts.sum()) + reach * (np.repeat(np.arange(len(counts)), counts) + 1)
     padded[at] = vocabulary.numbers(flat) if len(flat) else 0
-    return padded, at, counts
+    return padded, at
+
+
+def word_shares(counts: DataFrame, total: int, vocabulary: Vocabulary, looked_up: int = LOOKED_UP) -> WordShares:
+    """At most ``looked_up`` words reach the driver."""
+    size = FREQUENT_WORDS + ENDINGS
 
+    def parts(batches):
+        found = np.zeros(size, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                np.add.at(found, vocabulary.numbers(batch.column(0)), batch.column(1).to_numpy() + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(found)], ["number", "parts"])
 
-def learn(documents: DataFrame) -> tuple[Vocabulary, Network]:
+    sums = counts.select("w", "n").mapInArrow(parts, "number int, parts long").groupBy("number").agg(F.sum("parts").alias("parts"))
+    all_parts = np.ones(size)
+    for r in sums.collect():
+        all_parts[r["number"]] += r["parts"]
+    often = counts.where(F.col("n") * looked_up >= total).select("w", "n").toArrow().combine_chunks()
+    words = pa.array(often["w"].to_pylist(), pa.string())
+    return WordShares(words, np.log1p(often["n"].to_numpy().astype(float)), all_parts)
+
+
+def learn(documents: DataFrame, looked_up: int = LOOKED_UP) -> tuple[Lexicon, Network]:
     """Counts the words of all texts and trains the network on places spread over all of them."""
     ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)
@@ -155,13 +209,14 @@ def learn(documents: DataFrame) -> tuple[Vocabulary, Network]:
     vocabulary = Vocabulary([r["w"] for r in common])
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     rest = max(total - sum(r["n"] for r in common), 0) / ENDINGS
-    start = Network.new(np.array([r["n"] for r in common] + [rest] * ENDINGS, float))
+    unused = [0] * (FREQUENT_WORDS - len(common))
+    start = Network.new(np.array([r["n"] for r in common] + unused + [rest] * ENDINGS, float))
 
     def train(batches):
         own, past = start.from_bytes(start.to_bytes()), Network(*[np.zeros_like(getattr(start, f.name)) for f in fields(start)])
         places = 0
         for batch in small_batches(batches, 0):
-            padded, at, _ = word_numbers(batch.column(0), vocabulary)
+            padded, at = word_numbers(*split_words(batch.column(0)), vocabulary)
             chosen = at[:: TRAIN_EVERY]
             own.train(padded, np.random.default_rng(len(at)).permutation(chosen), past)
             places += len(chosen)
@@ -180,27 +235,41 @@ def learn(documents: DataFrame) -> tuple[Vocabulary, Network]:
         copies = copies.groupBy((F.col("part") / AVERAGED).cast("long").alias("g")).applyInPandas(average, schema)
         most //= AVERAGED
     trained = copies.collect()
-    return vocabulary, start.from_bytes(trained[0]["network"]) if trained else start
+    lexicon = Lexicon(vocabulary, word_shares(counts, total, vocabulary, looked_up), counts)
+    return lexicon, start.from_bytes(trained[0]["network"]) if trained else start
 
 
-def score_documents(documents: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
+def score_documents(documents: DataFrame, lexicon: Lexicon, network: Network) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (sum over all words of the whole text) and ``score``, its
     mean for each word; higher is more usual. Texts that are NULL or have no words have 0 words,
     likelihood 0 and a NULL score. Repeated rows score alike. Other columns are not read."""
+    vocabulary, shares = lexicon.vocabulary, lexicon.shares
 
     def run(batches):
         for batch in small_batches(batches, 1):
-            padded, at, counts = word_numbers(batch.column(1), vocabulary)
-            sums = np.concatenate([[0], np.cumsum(network.log_probabilities(padded, at), dtype=np.float64)])
+            flat, counts = split_words(batch.column(1))
+            padded, at = word_numbers(flat, counts, vocabulary)
+            own, rare = shares.of(flat, padded[at])
+            sums = np.concatenate([[0], np.cumsum(network.log_probabilities(padded, at) + own, dtype=np.float64)])
             ends = np.cumsum(counts)
-            total = sums[ends] - sums[ends - counts]
-            mean = pa.array(total / np.maximum(counts, 1), mask=counts == 0)
+            rare_ends = np.concatenate([[0], np.cumsum(rare)])[np.concatenate([[0], ends])]
+            rare_words = pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), flat.filter(pa.array(rare)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts), pa.array(total), mean], ["doc_id", "n_words", "log_likelihood", "score"]
+                [batch.column(0), pa.array(counts), pa.array(sums[ends] - sums[ends - counts]), rare_words],
+                ["doc_id", "n_words", "likelihood", "rare"],
             )
 
+    ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        run, f"doc_id {kind}, n_words long, log_likelihood double, score double"
+    scored = documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
+        run, f"doc_id {kind}, n_words long, likelihood double, rare array<string>"
+    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # a word that was never seen would add log(1)
+    rare = scored.select("row", F.explode("rare").alias("w")).join(lexicon.counts, "w").groupBy("row").agg(
+        F.sum(F.log1p("n")).alias("more")
+    )
+    total = F.col("likelihood") + F.coalesce("more", F.lit(0.0))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("score")
     )

@@ -109,6 +109,20 @@ def test_usual_order_scores_higher(spark):
     assert alone["log_likelihood"] == pytest.approx(score[1003]["log_likelihood"], rel=1e-4)
 
 
+@pytest.mark.parametrize("looked_up", [masked_lm.LOOKED_UP, 1])
+def test_every_word_has_its_own_probability(spark, looked_up):
+    # made up: 192 frequent words, and rarer ones with one ending that occur 9 times, once and never
+    frequent = " ".join(f"w{k}" for k in range(192))
+    made_up = [(k, frequent, "en", "s", 1, "", "") for k in range(20)] + [(100 + k, "often-xyz", "en", "s", 1, "", "") for k in range(9)]
+    made_up += [(200, "once-xyz", "en", "s", 1, "", "")]
+    lexicon, network = masked_lm.learn(frame(spark, made_up), looked_up)
+    scored = frame(spark, [*made_up, (300, "never-xyz", "en", "s", 1, "", ""), (301, "once-xyz", "en", "s", 1, "", "")])
+    got = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score_documents(scored, lexicon, network).collect()}
+    assert len(got) == len(made_up) + 2
+    assert got[100] - got[200] == pytest.approx(np.log(10 / 2), rel=1e-4)
+    assert got[200] - got[300] == pytest.approx(np.log(2), rel=1e-4) and got[301] == pytest.approx(got[200])
+
+
 @pytest.mark.parametrize("blocks", [(8192, 2048), (300, 7)])
 def test_top_k_equals_brute_force(spark, blocks):
     rng = np.random.default_rng(1)
