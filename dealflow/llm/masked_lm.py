@@ -5,9 +5,9 @@ from itself. The sum of the conditional log-probabilities of all words scores th
 text. Words are counted over the whole corpus: the network predicts frequent ones
 themselves and of others the ending, and the counts tell how probable each word is
 among those with its ending. The network is written in numpy. Each task trains a copy
-on positions of its own documents, the copies are averaged in stages on the
-executors, and only the average reaches the driver. How much is counted and
-trained on grows with the corpus.
+on all words of its own documents, the copies are averaged in stages on the
+executors, and only the average reaches the driver. Every word is counted
+and trained on.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ ENDINGS = 63
 LOOKED_UP = 500_000
 REACH = 2
 HIDDEN = 32
-#: One of so many positions, chosen by number, is trained on.
-TRAIN_EVERY = 8
 BATCH = 512
 RATE = 0.05
 #: Copies of the network that one task averages.
@@ -86,20 +84,26 @@ class Network:
 
     def train(self, padded: np.ndarray, at: np.ndarray, past: Network) -> None:
         """One pass over the places in small batches, with steps scaled by past gradients."""
+        size = self.sides.shape[1]
+        which = np.zeros((BATCH, len(self.places) * size), np.float32)  # the words at each place around the gap
         for k in range(0, len(at), BATCH):
             own = at[k : k + BATCH]
+            rows = np.arange(len(own))
             hidden = self.hidden(padded, own)
-            logits = hidden @ self.out + self.bias
-            logits = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = logits / logits.sum(axis=1, keepdims=True)
-            error[np.arange(len(own)), padded[own]] -= 1
+            error = hidden @ self.out
+            error += self.bias
+            error -= error.max(axis=1, keepdims=True)
+            np.exp(error, out=error)
+            error /= error.sum(axis=1, keepdims=True)
+            error[rows, padded[own]] -= 1
             error /= len(own)
             inner = (error @ self.out.T) * (1 - hidden**2)
-            sides = np.empty_like(self.sides)
-            for k_side, place in enumerate(self.places):
-                which = np.zeros((len(own), self.sides.shape[1]), np.float32)
-                which[np.arange(len(own)), padded[own + place]] = 1
-                sides[k_side] = which.T @ inner
+            marked = [padded[own + place] + n * size for n, place in enumerate(self.places)]
+            for words in marked:
+                which[rows, words] = 1
+            sides = (which[: len(own)].T @ inner).reshape(self.sides.shape)
+            for words in marked:
+                which[rows, words] = 0
             for name, slope in (("out", hidden.T @ error), ("bias", error.sum(axis=0)), ("sides", sides)):
                 seen = getattr(past, name)
                 seen += slope**2
@@ -200,7 +204,7 @@ def word_shares(counts: DataFrame, total: int, vocabulary: Vocabulary, looked_up
 
 
 def learn(documents: DataFrame, looked_up: int = LOOKED_UP) -> tuple[Lexicon, Network]:
-    """Counts the words of all texts and trains the network on places spread over all of them."""
+    """Counts the words of all texts and trains the network on all of them."""
     ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)
     tokens = documents.select(F.explode(words(F.lower("text"))).alias("w"))
@@ -217,9 +221,8 @@ def learn(documents: DataFrame, looked_up: int = LOOKED_UP) -> tuple[Lexicon, Ne
         places = 0
         for batch in small_batches(batches, 0):
             padded, at = word_numbers(*split_words(batch.column(0)), vocabulary)
-            chosen = at[:: TRAIN_EVERY]
-            own.train(padded, np.random.default_rng(len(at)).permutation(chosen), past)
-            places += len(chosen)
+            own.train(padded, np.random.default_rng(len(at)).permutation(at), past)
+            places += len(at)
         if places:
             yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "places": [places], "network": [own.to_bytes()]})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import SCHEMA, frame, made_up_text, rows
 
@@ -109,6 +110,14 @@ def test_usual_order_scores_higher(spark):
     assert alone["log_likelihood"] == pytest.approx(score[1003]["log_likelihood"], rel=1e-4)
 
 
+def test_every_word_is_trained_on(spark):
+    # made up: eight words in a fixed order, so that every eighth place holds the same word
+    documents = frame(spark, [(k, "a b c d e f g h " * 40, "en", "s", 1, "", "") for k in range(40)])
+    lexicon, network = masked_lm.learn(documents)
+    padded, at = masked_lm.word_numbers(*masked_lm.split_words(pa.array(["a b c d e f g h " * 3])), lexicon.vocabulary)
+    assert np.exp(network.log_probabilities(padded, at)[8:16]).min() > 0.5
+
+
 @pytest.mark.parametrize("looked_up", [masked_lm.LOOKED_UP, 1])
 def test_every_word_has_its_own_probability(spark, looked_up):
     # made up: 192 frequent words, and rarer ones with one ending that occur 9 times, once and never
