@@ -6,11 +6,14 @@ Parquet, and returns one row for each document, page, piece or match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm import (
-    cover_tree, language, license_scan, line_dedup, masked_lm, mixing, packing, quality, simhash, url_filter,
+    centroids, compression, conversation_trie, cover_tree, language, license_scan, line_dedup, masked_lm, mixing, packing,
+    quality, simhash, url_filter,
 )
 
 
@@ -62,8 +65,12 @@ def learnable(documents: DataFrame) -> DataFrame:
     return documents.where(~_held_out())
 
 
-def _held_out():
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+def _id_hash(name: str) -> Column:
+    return F.crc32(F.col(name).cast("string").cast("binary"))
+
+
+def _held_out() -> Column:
+    return _id_hash("doc_id") % 4 == 2
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +90,36 @@ def run_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = cover_tree.scaled_vectors(_table(spark, folder, "embeddings"))
     return cover_tree.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def run_centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster after ten rounds of eight moving centroids, with the clusters' inertia."""
+    vectors = centroids.integer_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", 64, 1024)
+    clustered, final = centroids.cluster_vectors(vectors, "vec_id", centroids.first_centroids(vectors, "vec_id", 8, 3), 10)
+    sums = clustered.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()
+    inertia = {r["cluster"]: r["cluster_inertia"] for r in sums}
+    by_cluster = spark.createDataFrame(
+        [(k, inertia.get(k, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+         for k, c in enumerate(final)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return clustered.join(F.broadcast(by_cluster), "cluster").select("vec_id", "cluster", "distance", *by_cluster.columns[1:])
+
+
+def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text, learned from two thirds of the labels."""
+    documents, held_out = _table(spark, folder, "documents"), _id_hash("doc_id") % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("good"))
+    model = compression.learn_quality(documents.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scored = compression.score_quality(documents, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
+
+
+def run_conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Tree of conversation openings, after each conversation took up to eight first turns from
+    the first of its five neighbours."""
+    turns = conversation_trie.conversation_turns(_table(spark, folder, "conversations"))
+    shared = conversation_trie.with_shared_openings(turns, 5, _id_hash("conv_id") % 9, 8)
+    return conversation_trie.prefix_tree(shared).withColumnRenamed("saved", "saved_tokens")
