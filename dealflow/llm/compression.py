@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.batches import bound_batches, small_batches
@@ -88,24 +88,32 @@ def logistic_fit(x: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def learn_quality(labelled: DataFrame, examples: int = EXAMPLES) -> QualityModel:
-    """``labelled`` has ``doc_id``, ``text`` and ``good`` (1 or 0; other rows are left out).
+def _examples(documents: DataFrame, labels: DataFrame, most: int) -> dict[int, list[tuple[int, bytes]]]:
+    """Label and first bytes of up to ``most`` texts for each dictionary (0 and 1) and for the curve (2).
 
-    At most ``examples`` texts of each kind are used for its dictionary, and as many of both together for the curve, which
-    so keeps the share of good texts. Those with the smallest hash of ``doc_id`` are taken, whatever their order. NULL is an
-    empty text. Where one kind lacks text, every text scores the share of good ones."""
+    They are chosen by the hash of their ids before any text is read."""
+    own = labels.where("good IN (0, 1)").select("doc_id", F.col("good").cast("int").alias("good"), F.xxhash64("doc_id").alias("h"))
+    use = F.when(F.pmod("h", F.lit(4)) == 0, 2).otherwise(F.col("good"))
+    place = F.row_number().over(Window.partitionBy("use").orderBy("h", "doc_id", "good"))
+    chosen = documents.select("doc_id").join(own, "doc_id").withColumn("use", use).withColumn("place", place)
+    chosen = chosen.where(F.col("place") <= most).select("doc_id", "good", "use").distinct()
     text = F.substring(F.coalesce("text", F.lit("")).cast("binary"), 1, EXAMPLE_BYTES)
-    drawn = labelled.where("good IN (0, 1)").select(
-        F.xxhash64("doc_id").alias("h"), F.col("good").cast("int").alias("good"), text.alias("t")
-    )
-    for_curve = F.pmod("h", F.lit(2)) == 0
-
-    def first(rows: DataFrame) -> list[tuple[int, bytes]]:
-        return [(r["good"], bytes(r["t"])) for r in rows.orderBy("h", "good", "t").limit(examples).collect()]
-
-    kinds = [[t for _, t in first(drawn.where(~for_curve & (F.col("good") == kind)))] for kind in (0, 1)]
-    model = QualityModel(tuple(trained_dictionary(texts) for texts in kinds))
-    curve = first(drawn.where(for_curve)) or [(good, b"") for good, texts in enumerate(kinds) for _ in texts]
+    found: dict[int, list[tuple[int, bytes]]] = {0: [], 1: [], 2: []}
+    rows = documents.select("doc_id", text.alias("t")).join(F.broadcast(chosen), "doc_id").collect()
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["good"], r["t"])):
+        found[r["use"]].append((r["good"], bytes(r["t"])))
+    return found
+
+
+def learn_quality(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> QualityModel:
+    """``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``good`` (1 or 0; other rows are left out).
+
+    At most ``examples`` texts of each kind are used for its dictionary, and as many of both together for the
+    curve, which so keeps the share of good texts. NULL is an empty text. Where one kind lacks text, every
+    text scores the share of good ones."""
+    found = _examples(documents, labels, examples)
+    model = QualityModel(tuple(trained_dictionary([t for _, t in found[kind]]) for kind in (0, 1)))
+    curve = found[2] or found[0] + found[1]
     if curve:
         different = model.differences([t for _, t in curve]) if all(model.dictionaries) else np.zeros(len(curve))
         model.base, model.slope = logistic_fit(different, np.array([good for good, _ in curve]))

@@ -110,7 +110,7 @@ def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is good text, learned from two thirds of the labels."""
     documents, held_out = _table(spark, folder, "documents"), _id_hash("doc_id") % 3 == 1
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("good"))
-    model = compression.learn_quality(documents.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = compression.learn_quality(documents.where(~held_out), labels)
     scored = compression.score_quality(documents, model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")

@@ -71,12 +71,17 @@ def made_up_document(rng, good):
     return text if good else text.upper().replace(" ", "!! ")
 
 
+def learned(spark, rows):
+    table = spark.createDataFrame(rows, "doc_id long, text string, good int, score double")
+    return compression.learn_quality(table.select("doc_id", "text", "score"), table.select("doc_id", "good", "score"))
+
+
 @pytest.fixture(scope="module")
 def quality_model(spark):
     rng = random.Random(5)
     made_up = [(k, made_up_document(rng, k % 4 > 0), int(k % 4 > 0), 0.5) for k in range(400)]
     made_up += [(400, None, 1, 0.5), (401, "unlabelled", None, 0.5), (402, "other label", 7, 0.5)]
-    return compression.learn_quality(spark.createDataFrame(made_up, "doc_id long, text string, good int, score double"))
+    return learned(spark, made_up)
 
 
 def test_held_out_texts_are_told_apart(spark, quality_model):
@@ -95,10 +100,10 @@ def test_held_out_texts_are_told_apart(spark, quality_model):
 
 
 def test_labels_of_one_kind_or_none(spark):
-    schema = "doc_id long, text string, good int"
-    documents = spark.createDataFrame([(1, "some text", 1)], schema)
-    for labelled, low, high in (([], 0.5, 0.5), ([(k, "good text " * 50, 1) for k in range(60)], 0.9, 1), ([(1, "bad", 0)], 0, 0.5)):
-        model = compression.learn_quality(spark.createDataFrame(labelled, schema))
+    documents = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    good = [(k, "good text " * 50, 1, 0.5) for k in range(60)]
+    for labelled, low, high in (([], 0.5, 0.5), (good, 0.9, 1), ([(1, "bad", 0, 0.5)], 0, 0.5)):
+        model = learned(spark, labelled)
         assert low <= compression.score_quality(documents, model).first()["score"] <= high
 
 
