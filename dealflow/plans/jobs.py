@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.functions.labels import NORMAL_CYCLE_DAYS
-from dealflow.operators import billing, coverage
+from dealflow.operators import as_of, billing, coverage
 from dealflow.operators import changes as change_ops
-from dealflow.operators import hierarchy, insights, metrics, quality, reports, scoring, sketches, staging
+from dealflow.operators import (
+    hierarchy, insights, metrics, misspellings, quality, reports, scoring, sketches, staging, statistics,
+)
 from dealflow.plans import streams
 from dealflow.plans import warehouse as wh
 from dealflow.plans.incremental import WarehouseUpdate
 from dealflow.plans.leadership import publish_leadership_reports
 from dealflow.plans.model import SalesModel
+from dealflow.plans.quarter_close import restate_quarter_close
 from dealflow.sources.catalog import Warehouse
 from dealflow.sources.exports import Exports
 
@@ -468,3 +471,39 @@ def run_publish_leadership_reports(
     return publish_leadership_reports(
         _model(spark, source_dir), Warehouse(spark), exclude=exclude, quarter=quarter, as_of=as_of, min_days=min_days
     )
+
+
+# Names, chance and past knowledge
+
+
+def run_match_misspelled_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return misspellings.match_misspelled_keys(m.stg_opportunities, m.staged_dims)
+
+
+def run_known_before_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    return as_of.known_before_close(_model(spark, source_dir).raw_table("opportunity_changes"))
+
+
+def run_restate_quarter_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return restate_quarter_close(m, Warehouse(spark))
+
+
+def run_days_to_close_with_open_deals(
+    spark: SparkSession, source_dir: str, as_of: str = reports.DEFAULT_AS_OF
+) -> DataFrame:
+    return statistics.days_to_close_with_open_deals(_model(spark, source_dir).fact, as_of)
+
+
+def run_rep_status_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statistics.rep_status_confidence(_model(spark, source_dir).fact)
+
+
+def run_win_rate_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statistics.win_rate_shifts(_model(spark, source_dir).fact)
+
+
+def run_recurring_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return billing.recurring_revenue_retention(m.stg_opportunities, m.raw_table("contract_terms"))
