@@ -7,7 +7,8 @@ themselves and of others the ending, and the counts tell how probable each word
 among those with its ending. The network is written in numpy. Each task trains a copy
 on all words of its own documents, the copies are averaged in stages on the
 executors, and only the average reaches the driver. Every word is counted
-and trained on.
+and trained on. As each input partition has its own copy, scores change a little when the
+same documents are stored in other files.
 """
 
 from __future__ import annotations
@@ -26,39 +27,66 @@ from dealflow.llm.batches import bound_batches, small_batches
 from dealflow.llm.text import words
 from dealflow.sources.storage import ensure_checkpoint_dir
 
-FREQUENT_WORDS = 192
-ENDINGS = 63
+#: Words are predicted in two steps, first the group and then the word in it.
+GROUPS = 64
+GROUP = 64
+ENDINGS = 64
+FREQUENT_WORDS = GROUPS * GROUP - ENDINGS
 #: Words that are at least one in so many of the corpus are looked up where texts are scored; the
 #: counts of rarer ones are joined.
 LOOKED_UP = 500_000
 REACH = 2
 HIDDEN = 32
-BATCH = 512
+#: Places in one step of training; the first steps are smaller, so that short corpora get several.
+BATCH = 4096
+FIRST_BATCH = 128
 RATE = 0.05
 #: Copies of the network that one task averages.
-AVERAGED = 64
-CHUNK = 1 << 15
+AVERAGED = 16
+CHUNK = 1 << 14
+
+
+def _log_share(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Log-probability of the word numbered ``right`` in each row; changes ``logits``."""
+    logits -= logits.max(axis=1, keepdims=True)
+    found = logits[np.arange(len(right)), right]
+    return found - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
+def _errors(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Slopes of the mean loss by the logits, where ``right`` are the words that were to be found; changes ``logits``."""
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits *= 1 / (len(right) * logits.sum(axis=1, keepdims=True))
+    logits[np.arange(len(right)), right] -= 1 / len(right)
+    return logits
 
 
 @dataclass
 class Network:
-    """``sides`` [place, word, hidden]: what a word at each place around the gap adds; ``out``
-    [hidden, word] and ``bias`` give the logits of the word in the gap."""
+    """``sides`` [place, word, hidden]: what a word at each place around the gap adds. ``top`` [hidden, group] and
+    ``top_bias`` give the logits of the gap's group, ``out`` [group, hidden, place] and ``bias`` those of the word in it."""
 
     sides: np.ndarray
+    top: np.ndarray
+    top_bias: np.ndarray
     out: np.ndarray
     bias: np.ndarray
 
     @classmethod
-    def new(cls, counts: np.ndarray, hidden: int = HIDDEN, reach: int = REACH) -> Network:
+    def new(cls, counts: np.ndarray, group: int = GROUP, hidden: int = HIDDEN, reach: int = REACH) -> Network:
         """Starts from the words' own frequencies. One more word stands beyond a text's ends."""
         rng = np.random.default_rng(7)
-        n, share = len(counts), (counts + 1.0) / (counts + 1.0).sum()
+        shares = (counts + 1.0).reshape(-1, group)
 
         def draw(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
 
-        return cls(draw(2 * reach, n + 1, hidden), draw(hidden, n), np.log(share).astype(np.float32))
+        logs = [np.log(x).astype(np.float32) for x in (shares.sum(axis=1) / shares.sum(), shares / shares.sum(axis=1, keepdims=True))]
+        return cls(draw(2 * reach, len(counts) + 1, hidden), draw(hidden, len(shares)), logs[0], draw(len(shares), hidden, group), logs[1])
+
+    def zeros(self) -> Network:
+        return Network(*[np.zeros_like(getattr(self, f.name)) for f in fields(self)])
 
     @property
     def places(self) -> list[int]:
@@ -68,46 +96,64 @@ class Network:
     def hidden(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
         return np.tanh(sum(side[padded[at + place]] for side, place in zip(self.sides, self.places, strict=True)))
 
+    def _groups(self, words: np.ndarray) -> list[tuple[int, slice]]:
+        """Where each group lies in sorted ``words``."""
+        edges = np.searchsorted(words, np.arange(len(self.out) + 1) * self.out.shape[2]).tolist()
+        return [(g, slice(a, b)) for g, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
+
+    def _logits(self, hidden: np.ndarray, groups: list[tuple[int, slice]], group: np.ndarray) -> np.ndarray:
+        """Of all words of each row's own group."""
+        logits = self.bias[group]
+        for g, part in groups:
+            logits[part] += hidden[part] @ self.out[g]
+        return logits
+
     def log_probabilities(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of the words at places ``at`` of ``padded``, given the words around them."""
-        found = np.empty(len(at), np.float32)
-        for k in range(0, len(at), CHUNK // 8):
-            own = at[k : k + CHUNK // 8]
-            logits = self.hidden(padded, own) @ self.out
-            logits += self.bias
-            right = logits[np.arange(len(own)), padded[own]]
-            top = logits.max(axis=1)
-            logits -= top[:, None]
-            np.exp(logits, out=logits)
-            found[k : k + len(own)] = right - top - np.log(logits.sum(axis=1))
+        found, size = np.empty(len(at), np.float32), self.out.shape[2]
+        for k in range(0, len(at), CHUNK):
+            order = k + np.argsort(padded[at[k : k + CHUNK]], kind="stable")
+            words, hidden = padded[at[order]], self.hidden(padded, at[order])
+            group, place = np.divmod(words, size)
+            top = _log_share(hidden @ self.top + self.top_bias, group)
+            found[order] = top + _log_share(self._logits(hidden, self._groups(words), group), place)
+        return found
+
+    def slopes(self, padded: np.ndarray, at: np.ndarray) -> list[tuple[np.ndarray | tuple, str, np.ndarray]]:
+        """Which part of which array changes, and the slope there of the mean loss over places ``at``."""
+        own = at[np.argsort(padded[at], kind="stable")]
+        words, hidden = padded[own], self.hidden(padded, own)
+        group, place = np.divmod(words, self.out.shape[2])
+        errors = _errors(hidden @ self.top + self.top_bias, group)
+        inner = errors @ self.top.T
+        found = [(..., "top", hidden.T @ errors), (..., "top_bias", errors.sum(axis=0))]
+        groups = self._groups(words)
+        errors = _errors(self._logits(hidden, groups, group), place)
+        out, present = np.zeros_like(self.out), [g for g, _ in groups]
+        for g, part in groups:
+            inner[part] += errors[part] @ self.out[g].T
+            np.matmul(hidden[part].T, errors[part], out=out[g])
+        found += [(..., "out", out), (present, "bias", np.add.reduceat(errors, [part.start for _, part in groups], axis=0))]
+        inner *= 1 - hidden**2
+        for n, place in enumerate(self.places):
+            near = padded[own + place]
+            order = np.argsort(near, kind="stable")
+            near = near[order]
+            starts = np.flatnonzero(np.diff(near, prepend=-1))
+            found.append(((n, near[starts]), "sides", np.add.reduceat(inner[order], starts, axis=0)))
         return found
 
     def train(self, padded: np.ndarray, at: np.ndarray, past: Network) -> None:
-        """One pass over the places in small batches, with steps scaled by past gradients."""
-        size = self.sides.shape[1]
-        which = np.zeros((BATCH, len(self.places) * size), np.float32)  # the words at each place around the gap
-        for k in range(0, len(at), BATCH):
-            own = at[k : k + BATCH]
-            rows = np.arange(len(own))
-            hidden = self.hidden(padded, own)
-            error = hidden @ self.out
-            error += self.bias
-            error -= error.max(axis=1, keepdims=True)
-            np.exp(error, out=error)
-            error /= error.sum(axis=1, keepdims=True)
-            error[rows, padded[own]] -= 1
-            error /= len(own)
-            inner = (error @ self.out.T) * (1 - hidden**2)
-            marked = [padded[own + place] + n * size for n, place in enumerate(self.places)]
-            for words in marked:
-                which[rows, words] = 1
-            sides = (which[: len(own)].T @ inner).reshape(self.sides.shape)
-            for words in marked:
-                which[rows, words] = 0
-            for name, slope in (("out", hidden.T @ error), ("bias", error.sum(axis=0)), ("sides", sides)):
+        """One pass over the places in small batches, with steps scaled by past slopes."""
+        done = 0
+        while done < len(at):
+            own = at[done : done + min(BATCH, FIRST_BATCH + done // 4)]
+            part = len(own) / BATCH  # slopes of few places vary more
+            for where, name, slope in self.slopes(padded, own):
                 seen = getattr(past, name)
-                seen += slope**2
-                getattr(self, name)[...] -= RATE * slope / (np.sqrt(seen) + 1e-6)
+                seen[where] += part * slope**2
+                getattr(self, name)[where] -= RATE * part**0.5 * slope / (np.sqrt(seen[where]) + 1e-6)
+            done += len(own)
 
     def to_bytes(self) -> bytes:
         return b"".join(getattr(self, f.name).tobytes() for f in fields(self))
@@ -121,18 +167,26 @@ class Network:
         return Network(*out)
 
 
+def last_bytes(words: pa.StringArray) -> np.ndarray:
+    """Sum of each word's last three bytes."""
+    _, edges, data = words.buffers()
+    edges = np.frombuffer(edges, np.int32)[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int32)
+    data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0)).astype(int)  # the last one stands for a missing byte
+    return sum(data[np.where(edges[1:] - k >= edges[:-1], edges[1:] - k, -1)] for k in (1, 2, 3))
+
+
 @dataclass
 class Vocabulary:
-    """Frequent words by number; any other word has the number of its last two letters."""
+    """Frequent words by number; any other word has a number by its ending."""
 
     words: list[str]
 
     def numbers(self, tokens: pa.Array) -> np.ndarray:
         different = tokens.dictionary_encode()
         known = pc.index_in(different.dictionary, pa.array(self.words, pa.string()))
-        tails = [sum(w.encode()[-3:]) % ENDINGS for w in different.dictionary.to_pylist()]
-        number = np.where(pc.is_valid(known).to_numpy(False), pc.fill_null(known, 0).to_numpy(), np.array(tails, int) + FREQUENT_WORDS)
-        return number[different.indices.to_numpy()].astype(np.int32)
+        rare = FREQUENT_WORDS + last_bytes(different.dictionary) % ENDINGS
+        number = np.where(pc.is_valid(known).to_numpy(False), pc.fill_null(known, 0).to_numpy(), rare)
+        return number.astype(np.int16)[different.indices.to_numpy()]
 
 
 @dataclass
@@ -177,7 +231,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def word_numbers(flat: pa.Array, counts: np.ndarray, vocabulary: Vocabulary, reach: int = REACH) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of all texts with ``reach`` marks around each, and the places of the words."""
     mark = FREQUENT_WORDS + ENDINGS
-    padded = np.full(counts.sum() + reach * (len(counts) + 1), mark, np.int32)
+    padded = np.full(counts.sum() + reach * (len(counts) + 1), mark, np.int16)  # sorts faster than wider numbers
     at = np.arange(counts.sum()) + reach * (np.repeat(np.arange(len(counts)), counts) + 1)
     padded[at] = vocabulary.numbers(flat) if len(flat) else 0
     return padded, at
@@ -217,7 +271,7 @@ def learn(documents: DataFrame, looked_up: int = LOOKED_UP) -> tuple[Lexicon, Ne
     start = Network.new(np.array([r["n"] for r in common] + unused + [rest] * ENDINGS, float))
 
     def train(batches):
-        own, past = start.from_bytes(start.to_bytes()), Network(*[np.zeros_like(getattr(start, f.name)) for f in fields(start)])
+        own, past = start.from_bytes(start.to_bytes()), start.zeros()
         places = 0
         for batch in small_batches(batches, 0):
             padded, at = word_numbers(*split_words(batch.column(0)), vocabulary)

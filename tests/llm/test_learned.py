@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import random
 
 import numpy as np
@@ -73,18 +74,44 @@ def test_rare_labels_leave_other_languages_alone(spark):
     assert got[5000]["lang_pred"] == "rare"
 
 
+def plain_log_probability(net, padded, at):
+    """Of the word at one place, with every word's share worked out."""
+    inner = sum(net.sides[n][padded[at + place]] for n, place in enumerate((-2, -1, 1, 2)))
+    hidden = np.tanh(inner.astype(float))
+    groups, size = np.exp(hidden @ net.top + net.top_bias), net.out.shape[2]
+    shares = [g / groups.sum() * np.exp(hidden @ out + bias) / np.exp(hidden @ out + bias).sum()
+              for g, out, bias in zip(groups, net.out, net.bias, strict=True)]
+    assert np.concatenate(shares).sum() == pytest.approx(1)
+    return np.log(shares[padded[at] // size][padded[at] % size])
+
+
 def test_network_slopes():
     rng = np.random.default_rng(0)
-    net = masked_lm.Network.new(np.array([5.0, 3.0, 2.0]), hidden=4)
-    padded = np.array([3, 3, 0, 1, 2, 0, 1, 3, 3])
-    at = np.arange(2, 7)
-    before = net.log_probabilities(padded, at).sum()
-    logits = net.hidden(padded, at) @ net.out + net.bias
-    assert before == pytest.approx((logits[np.arange(5), padded[at]] - np.log(np.exp(logits).sum(axis=1))).sum(), rel=1e-5)
-    past = masked_lm.Network(*[np.zeros_like(x) for x in (net.sides, net.out, net.bias)])
+    net = masked_lm.Network.new(np.array([5.0, 3.0, 2.0, 2.0, 0.0, 1.0]), group=2, hidden=4)
+    net = masked_lm.Network(*[getattr(net, f.name).astype(float) for f in dataclasses.fields(net)])
+    padded = np.array([6, 6, 0, 1, 2, 0, 1, 5, 3, 3, 0, 6, 6])
+    at = np.arange(2, 11)
+
+    def loss():
+        return -np.mean([plain_log_probability(net, padded, k) for k in at])
+
+    assert net.log_probabilities(padded, at) == pytest.approx([plain_log_probability(net, padded, k) for k in at], rel=1e-5)
+    slopes = net.zeros()
+    for where, name, slope in net.slopes(padded, at):
+        getattr(slopes, name)[where] += slope
+    for f in dataclasses.fields(net):
+        values, step = getattr(net, f.name), 1e-6
+        for place in np.ndindex(values.shape):
+            values[place] += step
+            above = loss()
+            values[place] -= 2 * step
+            below = loss()
+            values[place] += step
+            assert getattr(slopes, f.name)[place] == pytest.approx((above - below) / (2 * step), abs=1e-7)
+    before, past = loss(), net.zeros()
     for _ in range(200):
         net.train(padded, rng.permutation(at), past)
-    assert net.log_probabilities(padded, at).sum() > before / 3
+    assert loss() < before / 3
 
 
 def test_usual_order_scores_higher(spark):
@@ -120,8 +147,8 @@ def test_every_word_is_trained_on(spark):
 
 @pytest.mark.parametrize("looked_up", [masked_lm.LOOKED_UP, 1])
 def test_every_word_has_its_own_probability(spark, looked_up):
-    # made up: 192 frequent words, and rarer ones with one ending that occur 9 times, once and never
-    frequent = " ".join(f"w{k}" for k in range(192))
+    # made up: as many frequent words as have their own number, and rarer ones with one ending that occur 9 times, once and never
+    frequent = " ".join(f"w{k}" for k in range(masked_lm.FREQUENT_WORDS))
     made_up = [(k, frequent, "en", "s", 1, "", "") for k in range(20)] + [(100 + k, "often-xyz", "en", "s", 1, "", "") for k in range(9)]
     made_up += [(200, "once-xyz", "en", "s", 1, "", "")]
     lexicon, network = masked_lm.learn(frame(spark, made_up), looked_up)
