@@ -36,7 +36,7 @@ FREQUENT_WORDS = GROUPS * GROUP - ENDINGS
 #: counts of rarer ones are joined.
 LOOKED_UP = 500_000
 REACH = 2
-HIDDEN = 32
+HIDDEN = 16
 #: Places in one step of training; the first steps are smaller, so that short corpora get several.
 BATCH = 4096
 FIRST_BATCH = 128
