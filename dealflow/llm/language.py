@@ -175,8 +175,8 @@ def predict_language(documents: DataFrame, samples: dict[str, str], keep: tuple[
 
     ``score`` is 1 less the winner's cost over the runner-up's: 0 if both fit alike, near 1 if
     nothing else fits. A text that is NULL or has no letter is ``und`` with score 0, as is every
-    text if there are no samples. With one language every other text has it, with score 0. Ties go
-    to the first language by name. Whole texts are read; repeated rows are judged alike."""
+    text if there are no samples. With one language every other text has it, and the score compares its
+    cost with that of a phrase for each letter. Ties go to the first language by name. Whole texts are read; repeated rows are judged alike."""
     places = [f"c{k}" for k in range(len(keep))]  # each column goes to Python once, the text too
     judged = _judged(documents.select(*[F.col(c).alias(p) for c, p in zip(keep, places, strict=True)],
                                       *([] if "text" in keep else [F.col("text").alias("text")])),
@@ -197,9 +197,10 @@ def _judged(documents: DataFrame, text: str, keep: list[str], parser: CrossParse
                 found, sizes = parser.phrases(texts)
                 cost = found * parser.costs
                 best = cost.argmin(axis=1)
-                if len(parser.languages) > 1:
-                    two = np.partition(cost, 1, axis=1)
-                    scores = np.where(sizes > 0, 1 - two[:, 0] / np.where(sizes > 0, two[:, 1], 1), 0.0)
+                if len(parser.languages) == 1:  # the runner-up is a text that has no more than letters in common
+                    cost = np.column_stack([cost, np.maximum(sizes * parser.costs[0], cost[:, 0])])
+                two = np.partition(cost, 1, axis=1)
+                scores = np.where(sizes > 0, 1 - two[:, 0] / np.where(sizes > 0, two[:, 1], 1), 0.0)
                 names = [parser.languages[b] if t else UNKNOWN for b, t in zip(best, texts, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*keep, "lang_pred", "score"]
@@ -213,8 +214,11 @@ def _judged(documents: DataFrame, text: str, keep: list[str], parser: CrossParse
 
 def in_known_language(documents: DataFrame, samples: dict[str, str], min_score: float = 0.02) -> DataFrame:
     """Documents whose language is known: those that are ``und``, or that fit two languages almost
-    alike, go. Columns are unchanged; ``lang`` is filled in where it was NULL."""
+    alike, go. Columns are unchanged; ``lang`` is filled in where it was NULL. Without labelled text no
+    language can be told, and all documents stay."""
     columns = documents.columns
+    if not CrossParser(samples).languages:
+        return documents
     named = documents.toDF(*[c if c == "text" else f"own_{c}" for c in columns])
     known = predict_language(named, samples, tuple(named.columns)).where(
         (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)
