@@ -26,7 +26,7 @@ from dealflow.plans.warehouse import (
     ANALYTICS_TABLES, STAGED_TABLES, concurrently, refresh_warehouse, row_counts_by_layer, run_time,
 )
 from dealflow.sources.catalog import Warehouse
-from dealflow.sources.exports import Exports
+from dealflow.sources.exports import Exports, delivery_version
 from dealflow.sources.storage import run_id
 
 RECORD = ("staging", "current_changes")
@@ -37,12 +37,13 @@ CHECKS = "checks"
 
 
 class WarehouseUpdate:
-    """One run that brings the tables of ``delivery`` (the folder of its exports) up to date."""
+    """One run that brings the tables of ``delivery`` (the folder of its exports) up to date. New or changed
+    export files in the folder make it another delivery."""
 
     def __init__(self, warehouse: Warehouse, model: SalesModel, delivery: str, loaded_at=None):
         self.warehouse = warehouse
         self.model = model
-        self.delivery = delivery
+        self.delivery = delivery_version(warehouse.spark, delivery)
         self.loaded_at = loaded_at or run_time()
         self.dimensions = [model.staged[name] for name in DIMENSIONS]
 

@@ -19,11 +19,11 @@ from dealflow.operators import (
 from dealflow.plans import streams
 from dealflow.plans import warehouse as wh
 from dealflow.plans.incremental import WarehouseUpdate
-from dealflow.plans.leadership import publish_leadership_reports
+from dealflow.plans.leadership import ReportSettings, nightly_sales_run, publish_leadership_reports
 from dealflow.plans.model import SalesModel
 from dealflow.plans.quarter_close import restate_quarter_close
 from dealflow.sources.catalog import Warehouse
-from dealflow.sources.exports import Exports
+from dealflow.sources.exports import Exports, export_path
 
 
 def _model(spark: SparkSession, source_dir: str) -> SalesModel:
@@ -363,15 +363,15 @@ def run_close_date_slippage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_incremental_land_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streams.incremental_land_exports(spark, streams.export_files(source_dir, "opportunities"))
+    return streams.incremental_land_exports(spark, export_path(source_dir, "opportunities"))
 
 
 def run_dedupe_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streams.dedupe_change_feed(spark, streams.export_files(source_dir, "opportunity_changes"))
+    return streams.dedupe_change_feed(spark, export_path(source_dir, "opportunity_changes"))
 
 
 def run_live_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streams.live_stage_counts(spark, streams.export_files(source_dir, "opportunity_changes"))
+    return streams.live_stage_counts(spark, export_path(source_dir, "opportunity_changes"))
 
 
 # Incremental merge
@@ -468,9 +468,20 @@ def run_publish_leadership_reports(
     as_of: str | None = None,
     min_days: int = NORMAL_CYCLE_DAYS,
 ) -> DataFrame:
-    return publish_leadership_reports(
-        _model(spark, source_dir), Warehouse(spark), exclude=exclude, quarter=quarter, as_of=as_of, min_days=min_days
-    )
+    settings = ReportSettings(exclude, quarter, as_of, min_days)
+    return publish_leadership_reports(_model(spark, source_dir), Warehouse(spark), settings)
+
+
+def run_nightly_sales_run(
+    spark: SparkSession,
+    source_dir: str,
+    exclude: tuple[str, ...] = (),
+    quarter: str = coverage.DEFAULT_QUARTER,
+    as_of: str | None = None,
+    min_days: int = NORMAL_CYCLE_DAYS,
+) -> DataFrame:
+    settings = ReportSettings(exclude, quarter, as_of, min_days)
+    return nightly_sales_run(Exports(spark, source_dir), _model(spark, source_dir), Warehouse(spark), settings)
 
 
 # Names, chance and past knowledge

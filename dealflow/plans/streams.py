@@ -17,12 +17,6 @@ from dealflow.sources.storage import shared_root
 from dealflow.streaming import change_feed, landing
 
 
-def export_files(source_dir: str, name: str, fmt: str = "parquet") -> str:
-    """Glob of the delivery files of export ``name``: ``<name>.parquet`` and dated drops
-    such as ``<name>-2024-01-02.parquet`` in the delivery folder."""
-    return f"{source_dir.rstrip('/')}/{name}*.{fmt}"
-
-
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     digest = hashlib.sha1(source.encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/dealflow-streams/{job}/{digest}"

@@ -20,7 +20,7 @@ from dealflow.operators import metrics, staging
 from dealflow.operators.quality import row_counts
 from dealflow.sources.catalog import Warehouse
 from dealflow import schemas
-from dealflow.sources.exports import VOLUME_EXPORTS, Exports, read_csv_export, spread_input
+from dealflow.sources.exports import VOLUME_EXPORTS, Exports, delivery_version, read_csv_export, spread_input
 
 RAW_TABLES = ("opportunities", "accounts", "products", "sales_teams")
 STAGED_TABLES = ("stg_opportunities", "stg_accounts", "stg_products", "stg_sales_teams")
@@ -119,7 +119,7 @@ def refresh_warehouse(exports: Exports, warehouse: Warehouse, loaded_at=None) ->
     """Rebuild raw, staging and analytics in order; one row count per table (11 rows)."""
     loaded_at = loaded_at or run_time()
     land_raw_exports(exports, warehouse)
-    notes = {"delivery": exports.source_dir}
+    notes = {"delivery": delivery_version(warehouse.spark, exports.source_dir, exports.fmt)}
     analytics_layer(warehouse, stage_layer(warehouse, loaded_at, notes), loaded_at, notes)
     return row_counts_by_layer(
         warehouse, {"raw": RAW_TABLES, "staging": STAGED_TABLES, "analytics": ANALYTICS_TABLES}

@@ -7,12 +7,26 @@ never an inferred one, so every CRM column lands as text exactly as delivered.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealflow import schemas
 
 
+CRM_EXPORTS = ("opportunities", "accounts", "products", "sales_teams")
+
+
 def export_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
-    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
+    """Pattern of the delivery files of export ``name``: ``<name>.parquet`` and dated drops
+    such as ``<name>-2024-01-02.parquet`` in the delivery folder."""
+    return f"{source_dir.rstrip('/')}/{name}*.{fmt}"
+
+
+def delivery_version(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> str:
+    """The folder and a number that changes with the names, sizes or times of its CRM export files."""
+    paths = [export_path(source_dir, name, fmt) for name in CRM_EXPORTS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)  # contents are not read
+    number = F.sum(F.xxhash64("path", "length", "modificationTime") % (1 << 40))
+    return f"{source_dir}#{files.agg(number).first()[0]}"
 
 
 # Exports whose size follows the business volume (one row per deal or per change);

@@ -119,3 +119,15 @@ def test_merged_tables_equal_a_full_rebuild(spark, scratch_dir):
         fact = update.merge_fact()
     assert not diff(fact.drop("loaded_at").collect(), expected.collect())
     assert normalise(store.table(*STAGED).drop("loaded_at").collect()) == normalise(merged.drop("loaded_at").collect())
+
+
+def test_dated_drops_and_changed_exports_are_read(spark, delivery):
+    store = Warehouse(spark, f"{delivery}/warehouse")
+    run(spark, store, delivery, FEED, BEFORE)
+    late = [deal("F")]
+    spark.createDataFrame(late, schemas.EXPORT_SCHEMAS["opportunities"]).write.parquet(f"{delivery}/opportunities-2024-04-01.parquet")
+    new = [("Ann", "Noor", "East")]
+    spark.createDataFrame(new, schemas.EXPORT_SCHEMAS["sales_teams"]).write.mode("overwrite").parquet(f"{delivery}/sales_teams.parquet")
+    run(spark, store, delivery, FEED, LATER)
+    assert held(store.table(*STAGED)) == held(store.table(*FACT)) == [*MERGED, ("F", "closed_won", 100)]
+    assert {r["regional_office"] for r in store.table(*FACT).collect()} == {"East"}

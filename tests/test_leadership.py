@@ -13,9 +13,13 @@ from dealflow.operators import changes as change_ops
 from dealflow.operators.billing import monthly_recurring_revenue
 from dealflow.operators.coverage import quota_coverage, quota_risk_reps
 from dealflow.operators.insights import forecast_vs_actual
-from dealflow.plans.leadership import publish_leadership_reports
+from dealflow.plans.incremental import FACT, STAGED
+from dealflow.plans.leadership import (
+    ReportSettings, leadership_reports, nightly_sales_run, publish_leadership_reports,
+)
 from dealflow.plans.model import SalesModel
 from dealflow.sources.catalog import Warehouse
+from dealflow.sources.exports import Exports
 
 WON = "opportunity_id string, is_won boolean, close_date date, close_value long"
 
@@ -84,10 +88,29 @@ def test_forecast_uses_earlier_quarters_only(spark):
 def test_reports_are_read_again_by_a_new_catalog(spark, scratch_dir):
     warehouse = Warehouse(spark, scratch_dir)
     model = SalesModel.from_exports(spark, data_dir("sf0.001"))
-    out = publish_leadership_reports(model, warehouse, exclude=("2024-Q1",))
+    out = publish_leadership_reports(model, warehouse, ReportSettings(exclude=("2024-Q1",)))
     counts = {r["report"]: r["row_count"] for r in out.collect()}
     assert len(counts) == 11 and out.where("audience is null").isEmpty()
     assert spark.table("reports.win_rate_trend").where("deal_close_quarter = '2024-Q1'").isEmpty()
     before = sorted(warehouse.table("reports", "territory_efficiency").collect(), key=str)
     spark.sql("DROP TABLE reports.territory_efficiency")  # what a new session with an empty catalog sees; files stay
     assert sorted(Warehouse(spark, scratch_dir).table("reports", "territory_efficiency").collect(), key=str) == before
+
+
+def test_reports_leave_the_merged_fact_alone(spark, scratch_dir):
+    source, warehouse = data_dir("sf0.001"), Warehouse(spark, scratch_dir)
+    model = SalesModel.from_exports(spark, source)
+    tables = [STAGED, FACT, ("analytics", "quarterly_metrics_agg"), ("analytics", "rep_performance_agg")]
+    counts = {r["report"]: r["row_count"] for r in nightly_sales_run(Exports(spark, source), model, warehouse).collect()}
+    versions = [warehouse.version(*t) for t in tables]
+    fact = warehouse.table(*FACT).drop("loaded_at")
+    assert fact.count() == warehouse.table(*STAGED).count() != model.fact.count()
+    for name, frame in leadership_reports(model, fact, ReportSettings()).items():
+        assert not diff(warehouse.table("reports", name).select(*frame.columns).collect(), frame.collect()), name
+        assert counts[name] == frame.count()
+
+    publish_leadership_reports(model, warehouse)  # over the exports, without merged changes
+    assert [warehouse.version(*t) for t in tables] == versions
+    again = nightly_sales_run(Exports(spark, source), model, warehouse)
+    assert [warehouse.version(*t) for t in tables] == versions
+    assert {r["report"]: r["row_count"] for r in again.collect()} == counts
