@@ -95,7 +95,13 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> dict[int, l
     own = labels.where("good IN (0, 1)").select("doc_id", F.col("good").cast("int").alias("good"), F.xxhash64("doc_id").alias("h"))
     use = F.when(F.pmod("h", F.lit(4)) == 0, 2).otherwise(F.col("good"))
     place = F.row_number().over(Window.partitionBy("use").orderBy("h", "doc_id", "good"))
-    chosen = documents.select("doc_id").join(own, "doc_id").withColumn("use", use).withColumn("place", place)
+    labelled = documents.select("doc_id").join(own, "doc_id").withColumn("use", use)
+    # hashes are spread evenly, so those below this share of their range hold about four times the examples
+    share = {r["use"]: min(4 * most / r["n"], 1.0) for r in labelled.groupBy("use").agg(F.count("*").alias("n")).collect()}
+    below = F.lit(False)
+    for kind, part in share.items():
+        below |= (F.col("use") == kind) & (F.col("h") <= int(part * (2**64 - 1)) - 2**63 if part < 1 else F.lit(True))
+    chosen = labelled.where(below).withColumn("place", place)
     chosen = chosen.where(F.col("place") <= most).select("doc_id", "good", "use").distinct()
     text = F.substring(F.coalesce("text", F.lit("")).cast("binary"), 1, EXAMPLE_BYTES)
     found: dict[int, list[tuple[int, bytes]]] = {0: [], 1: [], 2: []}
