@@ -374,6 +374,10 @@ def run_live_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.live_stage_counts(spark, export_path(source_dir, "opportunity_changes"))
 
 
+def run_live_overdue_deals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.live_overdue_deals(spark, export_path(source_dir, "opportunity_changes"))
+
+
 # Incremental merge
 
 

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow import schemas
+from dealflow.functions.labels import NORMAL_CYCLE_DAYS
 from dealflow.sources.storage import shared_root
 from dealflow.streaming import change_feed, landing
 
@@ -52,18 +53,21 @@ def dedupe_change_feed(spark: SparkSession, source_path: str, home: str | None =
     return spark.read.schema(schemas.OPPORTUNITY_CHANGES).parquet(f"{home}/table")
 
 
+def _landed_stage_events(spark: SparkSession, source_path: str, home: str) -> DataFrame:
+    events = change_feed.stage_events(_change_stream(spark, source_path))
+    _drain(landing.start_landing(events, f"{home}/table", f"{home}/checkpoint"))
+    return spark.read.schema(change_feed.STAGE_EVENTS).parquet(f"{home}/table")
+
+
 def live_stage_counts(spark: SparkSession, source_path: str, home: str | None = None) -> DataFrame:
-    """Maintain the current change of every opportunity from the change feed; returns the
-    opportunity count per current stage."""
+    """Take in what arrived in the change feed; returns the opportunity count per current stage."""
     home = home or stream_home(spark, "live_stage_counts", source_path)
-    name = "current_changes_" + hashlib.sha1(home.encode()).hexdigest()[:12]
-    current = change_feed.CurrentChanges(spark, home, "live", name)
-    query = (
-        _change_stream(spark, source_path)
-        .writeStream.foreachBatch(current.merge)
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query)
-    return change_feed.stage_counts(current.read())
+    return change_feed.stage_counts(_landed_stage_events(spark, source_path, home))
+
+
+def live_overdue_deals(
+    spark: SparkSession, source_path: str, home: str | None = None, window_days: int = NORMAL_CYCLE_DAYS
+) -> DataFrame:
+    """Take in what arrived in the change feed; returns the deals that missed their closing window."""
+    home = home or stream_home(spark, "live_overdue_deals", source_path)
+    return change_feed.overdue_deals(_landed_stage_events(spark, source_path, home), window_days)

@@ -1 +1 @@
-"""Reading exports, the layered warehouse, bucketed tables and where jobs keep their files."""
+"""Reading exports, the layered warehouse and where jobs keep their files."""

@@ -6,24 +6,23 @@ For long-lived feeds the state store should be the RocksDB provider
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
 disk with snapshots in the checkpoint folder.
 
-``CurrentChanges`` keeps the current change of every opportunity (greatest
-``changed_at``, then ``change_id``) in a table bucketed by opportunity id. Each
-micro-batch is reduced to its latest change per id and merged into only the
-buckets it touches, keeping whichever change is later. The merge is a maximum,
-so replaying a batch after a failure, or receiving changes in any order, gives
-the same table. Live stage counts are a grouped count over that table.
+The live reports reduce each change to its opportunity, time and stage and append that to a table
+as it arrives. The reports are aggregates over this table that don't depend on its
+order and that a repeated change doesn't alter, so a late change corrects them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.parsing import normalise_stage
-from dealflow.sources.bucketed import BUCKET, BucketedTable
+from dealflow.functions.labels import NORMAL_CYCLE_DAYS
+from dealflow.operators.changes import CHANGE_TYPES, DELETED, MICROS_PER_DAY, change_stage
+from dealflow.operators.joins import salted_left_join
+from dealflow.operators.scalars import attach_one_row
 
-DELETED = "deleted"
-CHANGE_TYPES = ("I", "U", "D")
+STAGE_EVENTS = "opportunity_id string, change_id long, change_type string, changed_us long, stage string"
+ENDED = ("closed_won", "closed_lost", DELETED)
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
@@ -31,53 +30,41 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def latest_per_opportunity(changes: DataFrame) -> DataFrame:
-    """The latest change of each opportunity in ``changes``: id, time, change id and stage
-    (``deleted`` for a delete). An aggregate, combined map-side."""
-    stage = F.when(F.col("change_type") == "D", F.lit(DELETED)).otherwise(normalise_stage("deal_stage"))
-    latest = (
-        changes.where(F.col("change_type").isin(*CHANGE_TYPES))
-        .groupBy("opportunity_id")
-        .agg(F.max(F.struct(F.unix_micros("changed_at").alias("changed_us"), "change_id", stage.alias("stage")))
-             .alias("__c"))
+def stage_events(changes: DataFrame) -> DataFrame:
+    """What the live reports keep of each change; the stage of a delete is ``deleted``."""
+    return change_stage(changes).select(
+        "opportunity_id", "change_id", "change_type", F.unix_micros("changed_at").alias("changed_us"), "stage"
     )
-    return latest.select("opportunity_id", "__c.changed_us", "__c.change_id", "__c.stage")
-
 
-class CurrentChanges:
-    """Current change per opportunity, maintained from micro-batches of the change feed."""
 
-    def __init__(self, spark: SparkSession, home: str, database: str, name: str):
-        self.table = BucketedTable(spark, database, name, f"{home}/current")
-
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Fold one batch of changes into the table (a ``foreachBatch`` function)."""
-        cached = latest_per_opportunity(batch).persist()
-        try:
-            if not self.table.exists():
-                self.table.create(cached)
-                return
-            latest = self.table.with_bucket(cached)
-            buckets = self.table.buckets_of(latest)
-            if not buckets:
-                return
-            old = self.table.read().where(F.col(BUCKET).isin(buckets))
-            both = old.unionByName(latest)
-            merged = both.groupBy("opportunity_id", BUCKET).agg(
-                F.max(F.struct("changed_us", "change_id", "stage")).alias("__c")
-            ).select("opportunity_id", "__c.changed_us", "__c.change_id", "__c.stage", BUCKET)
-            self.table.replace_buckets(merged, buckets)
-        finally:
-            cached.unpersist()
+def stage_counts(events: DataFrame) -> DataFrame:
+    """Opportunities per current stage: that of the latest change. Deleted opportunities are gone."""
+    current = (
+        events.where(F.col("change_type").isin(*CHANGE_TYPES))
+        .groupBy("opportunity_id")
+        .agg(F.max_by("stage", F.struct("changed_us", "change_id")).alias("deal_stage"))
+    )
+    return current.where(F.col("deal_stage") != DELETED).groupBy("deal_stage").agg(F.count("*").alias("opportunities"))
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop(BUCKET)
 
+def overdue_deals(events: DataFrame, window_days: int = NORMAL_CYCLE_DAYS) -> DataFrame:
+    """Deals that were not won, lost or deleted within ``window_days`` of first being engaged.
 
-def stage_counts(current: DataFrame) -> DataFrame:
-    """Opportunities per current stage; deleted opportunities are gone."""
-    return (
-        current.where(F.col("stage") != DELETED)
-        .groupBy(F.col("stage").alias("deal_stage"))
-        .agg(F.count(F.lit(1)).alias("opportunities"))
+    ``due_at`` must lie before the latest change of the whole feed. ``ended_at`` is when the deal ended after
+    all, NULL if it hasn't. Opportunities that were never engaged are left out."""
+    engaged = events.where("stage = 'engaging'").groupBy("opportunity_id").agg(F.min("changed_us").alias("engaged"))
+    ends = events.where(F.col("stage").isin(*ENDED)).select("opportunity_id", "changed_us")
+    ended = (
+        salted_left_join(ends, engaged, "opportunity_id")
+        .where("changed_us >= engaged")
+        .groupBy("opportunity_id")
+        .agg(F.min("changed_us").alias("ended"))
+    )
+    due = F.col("engaged") + window_days * MICROS_PER_DAY
+    deals = attach_one_row(engaged.join(ended, "opportunity_id", "left"), events.agg(F.max("changed_us").alias("latest")))
+    return deals.where((due < F.col("latest")) & (F.col("ended").isNull() | (F.col("ended") > due))).select(
+        "opportunity_id",
+        F.timestamp_micros("engaged").alias("engaged_at"),
+        F.timestamp_micros(due).alias("due_at"),
+        F.timestamp_micros("ended").alias("ended_at"),
     )

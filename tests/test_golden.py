@@ -6,12 +6,15 @@ All names, companies and amounts are made up for this test.
 import csv
 import io
 import os
+from decimal import Decimal
 
 import pytest
 
 from compare import normalise
 from dealflow.operators import metrics, reports
-from dealflow.operators.quality import orphan_keys, row_counts
+from dealflow.operators.quality import (
+    find_header_rows, null_audit, orphan_keys, purge_header_rows, row_counts, stage_summary, value_profile,
+)
 from dealflow.plans.model import SalesModel
 from dealflow.sources.exports import Exports
 
@@ -149,3 +152,43 @@ def test_empty_fact_gives_empty_reports_and_null_cut_points(spark, model):
 
 def test_normalise_helper_is_order_free():
     assert normalise([(2, "b"), (1, "a")]) == normalise([(1, "a"), (2, "b")])
+
+
+# Checks and reports on the same delivery, each result worked out by hand. East: Ana and Bo under Mia, West: Cy and
+# Di under Noor, Central: Ed, Flo, Gus and Hal under Omar.
+
+
+def tuples(df, columns=None):
+    return {tuple(str(v) if isinstance(v, Decimal) else v for v in r) for r in (df.select(*columns) if columns else df).collect()}
+
+
+def test_raw_profiles(model):
+    raw = model.raw_crm
+    assert tuples(value_profile(raw["opportunities"], "deal_stage")) == {
+        ("Won", 8), (" WON ", 1), ("Lost", 3), ("Engaging", 1), ("Prospecting", 1), ("On Hold", 1), ("deal_stage", 1)}
+    headers = {(r["table_name"], r["column_name"]): r["header_rows"] for r in find_header_rows(raw).collect()}
+    assert headers == {(t, c): 1 for t, df in raw.items() for c in df.columns}
+    purged = purge_header_rows(raw["opportunities"], "opportunity_id")
+    assert purged.count() == 15 and purged.where("opportunity_id IS NULL").count() == 1
+
+
+def test_staged_checks(model):
+    stages = {r[0]: r[1:] for r in tuples(stage_summary(model.stg_opportunities))}
+    # won: 30000, 10000, 9999, 29999, 100, 2000, 3001 and one without a value, after 10, 30, 31, 61, 80, 100, 90 and 90 days
+    assert stages["closed_won"] == (8, 85099, "12157.00", "61.5", 8, 0)
+    assert {k: (v[0], *v[-2:]) for k, v in stages.items() if k != "closed_won"} == {
+        "closed_lost": (3, 0, 3), "engaging": (1, 0, 0), "prospecting": (1, 0, 0), "unknown": (1, 0, 0)}
+    nulls = {(r["table_name"], r["column_name"]): r["null_count"] for r in null_audit(model.staged).collect()}
+    assert nulls["stg_opportunities", "account"] == 1 and nulls["stg_opportunities", "close_date"] == 3
+    assert nulls["stg_accounts", "year_established"] == 1 and nulls["stg_accounts", "employees"] == 1
+    assert nulls["stg_products", "sales_price"] == 1 and nulls["stg_sales_teams", "manager"] == 0
+
+
+def test_reports_for_managers_and_territories(model):
+    cards = {r["manager"]: r for r in reports.manager_scorecard(model.fact).collect()}
+    assert [(k, cards[k]["total_deals"], cards[k]["won_deals"], str(cards[k]["win_rate_pct"])) for k in ("Mia", "Noor", "Omar")] == [
+        ("Mia", 4, 3, "75.0"), ("Noor", 5, 2, "40.0"), ("Omar", 5, 3, "60.0")]
+    # retail: 30000, 10000, 29999, 2000 and one deal without a value; medical: 9999, 100 and 3001
+    sectors = {r["sector"]: r for r in reports.aov_by_sector(model.fact).collect()}
+    assert {k: r["won_deals"] for k, r in sectors.items()} == {"retail": 5, "medical": 3}
+    assert {k: r["avg_order_value"] for k, r in sectors.items()} == {"retail": 18000, "medical": 4367}

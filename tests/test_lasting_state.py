@@ -1,4 +1,4 @@
-"""State that outlives a session, output that follows its size, and dirty values found in exports."""
+"""Output that follows its size, and dirty values found in exports."""
 
 from __future__ import annotations
 
@@ -9,47 +9,8 @@ from pyspark.sql import functions as F
 from dealflow.functions.labels import quarter_label
 from dealflow.functions.parsing import parse_whole_number, parse_ymd_date
 from dealflow.operators.insights import new_vs_expansion_revenue
-from dealflow.sources.bucketed import BucketedTable
 from dealflow.sources.catalog import Warehouse
 from dealflow.plans.warehouse import publish_partitioned_fact
-from dealflow.streaming.change_feed import CurrentChanges
-
-CHANGES = "change_id long, change_type string, opportunity_id string, deal_stage string, changed_at timestamp"
-
-
-def change(number, deal, stage, day):
-    return number, "U", deal, stage, datetime.datetime(2024, 1, day)
-
-
-def test_a_new_catalog_finds_the_current_changes(spark, scratch_dir):
-    first = CurrentChanges(spark, scratch_dir, "lasting", "current")
-    first.merge(spark.createDataFrame([change(1, "A", "Won", 3), change(2, "B", "Engaging", 3)], CHANGES))
-    first.merge(spark.createDataFrame([change(3, "B", "Lost", 4)], CHANGES))
-    expected = sorted(first.read().collect())
-    spark.sql("DROP TABLE lasting.current")  # what a new process with an empty catalog sees; files stay
-
-    later = CurrentChanges(spark, scratch_dir, "lasting", "current")
-    assert later.table.exists() and sorted(later.read().collect()) == expected
-    later.merge(spark.createDataFrame([change(4, "C", "Won", 5), change(5, "A", "Lost", 1)], CHANGES))
-    assert {r["opportunity_id"]: r["stage"] for r in later.read().collect()} == {
-        "A": "closed_won", "B": "closed_lost", "C": "closed_won"}
-
-
-def test_a_table_that_began_small_gets_more_buckets(spark, scratch_dir):
-    def rows(n):
-        return spark.range(n).select(F.col("id").cast("string").alias("opportunity_id"), F.col("id").alias("n"))
-
-    table = BucketedTable(spark, "lasting", "growing", scratch_dir, rows_per_bucket=50)
-    table.create(rows(3))
-    before = table.buckets
-    table.replace_buckets(table.with_bucket(rows(5000)), list(range(before)))
-    assert table.buckets > 2 * before
-    assert table.read().groupBy("id_bucket").count().agg(F.max("count")).first()[0] <= 100
-    spark.sql("DROP TABLE lasting.growing")  # a new process finds the larger table
-
-    later = BucketedTable(spark, "lasting", "growing", scratch_dir, rows_per_bucket=50)
-    assert later.exists() and later.buckets == table.buckets
-    assert sorted(r["n"] for r in later.read().collect()) == list(range(5000))
 
 
 def test_a_large_quarter_is_written_by_many_tasks(spark):

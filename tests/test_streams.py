@@ -85,3 +85,30 @@ def test_live_counts_ignore_arrival_order(spark, scratch_dir):
     late = {r.deal_stage: r.opportunities for r in streams.live_stage_counts(spark, pattern, home).collect()}
     assert late == {"closed_won": 1}
     assert change_feed.DELETED == "deleted"
+
+
+def test_overdue_deals_follow_late_changes(spark, scratch_dir):
+    # Made-up changes of six deals, the day each was made; window of ten days.
+    day = {1: "2024-01-01", 3: "2024-01-03", 11: "2024-01-11", 12: "2024-01-12", 30: "2024-01-30"}
+    first = [("A", "I", "Engaging", 1), ("B", "I", "Engaging", 1), ("B", "U", "Won", 11), ("C", "I", "Engaging", 3),
+             ("C", "D", None, 30), ("D", "I", "Prospecting", 1), ("E", "I", "Lost", 1), ("E", "U", "Engaging", 3), ("F", "I", "Engaging", 30)]
+    second = [("A", "U", "Lost", 3), ("A", "I", "Engaging", 1), ("C", "U", "Engaging", 1), ("B", "U", "Engaging", 12)]
+    inbox, home, number = os.path.join(scratch_dir, "changes"), os.path.join(scratch_dir, "overdue"), iter(range(99))
+
+    def write(rows, name):
+        cols = "opportunity_id string, change_type string, deal_stage string, day string, change_id long"
+        df = spark.createDataFrame([(i, t, s, day[d], next(number)) for i, t, s, d in rows], cols)
+        df = df.withColumns({"changed_at": F.to_timestamp("day"), "received_at": F.current_timestamp()})
+        for c in ("sales_agent", "product", "account", "engage_date", "close_date", "close_value"):
+            df = df.withColumn(c, F.lit(None).cast("string"))
+        df.select(*schemas.OPPORTUNITY_CHANGES.fieldNames()).coalesce(1).write.parquet(os.path.join(inbox, name))
+
+    def overdue():
+        found = streams.live_overdue_deals(spark, os.path.join(inbox, "day*"), home, 10).collect()
+        return {tuple(v and str(v)[:10] for v in r) for r in found}
+
+    write(first, "day1")
+    never, later = ("E", "2024-01-03", "2024-01-13", None), ("C", "2024-01-03", "2024-01-13", "2024-01-30")
+    assert overdue() == {("A", "2024-01-01", "2024-01-11", None), later, never}
+    write(second, "day2")  # A was lost in time, C was engaged earlier
+    assert overdue() == overdue() == {("C", "2024-01-01", "2024-01-11", "2024-01-30"), never}
