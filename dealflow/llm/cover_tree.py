@@ -90,13 +90,24 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, point
     return best, ids
 
 
+def _one_of_each(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id once; of several vectors the one that comes first component by component."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    order = np.lexsort((*vectors.T[::-1], ids))
+    kept = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
+    return ids[kept], vectors[kept]
+
+
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, *, candidate_block: int = CANDIDATE_BLOCK,
                 query_block: int = QUERY_BLOCK) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors by inner
     product; fewer if there aren't as many. Ties go to the smaller ``vec_id``.
 
-    Both inputs have ``vec_id`` (long) and ``vector`` (array of whole numbers, as double), all of one
-    length, without NULLs. A vector with the query's own ``vec_id`` is no candidate."""
+    Both inputs have ``vec_id`` (long) and ``vector`` (array of whole numbers, as double), without NULLs.
+    A vector with the query's own ``vec_id`` is no candidate. A query is compared with the vectors of its own
+    length, as there is no inner product with others; between empty vectors it is 0. Of rows of one length
+    that share a ``vec_id`` one counts, the first by its components."""
     blocks = max(1, -(-vectors.count() // candidate_block))
     query_blocks = max(1, -(-queries.count() // query_block))
 
@@ -115,13 +126,14 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, *, candidate_blo
         if asks.all() or not asks.any():
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         data, own = np.stack(frame["vector"].to_numpy()), frame["vec_id"].to_numpy()
-        best, ids = search(data[asks], own[asks], data[~asks], own[~asks], k)
+        (query_ids, asked), (point_ids, points) = _one_of_each(own[asks], data[asks]), _one_of_each(own[~asks], data[~asks])
+        best, ids = search(asked, query_ids, points, point_ids, k)
         found = np.isfinite(best)
         return pd.DataFrame(
-            {"query_id": np.repeat(own[asks], found.sum(axis=1)), "vec_id": ids[found], "score": best[found].astype(np.int64)}
+            {"query_id": np.repeat(query_ids, found.sum(axis=1)), "vec_id": ids[found], "score": best[found].astype(np.int64)}
         )
 
-    found = both.groupBy("b", "q").applyInPandas(run, "query_id long, vec_id long, score long")
+    found = both.groupBy("b", "q", F.size("vector")).applyInPandas(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

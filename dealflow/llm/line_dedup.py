@@ -105,26 +105,28 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     return later.select("place.*", F.col("original.doc_id").alias("original_id"))
 
 
-def without_repeated_lines(documents: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(
+    documents: DataFrame, *, min_words: int = MIN_WORDS, removed: str = "removed_lines", originals: str = "original_ids"
+) -> DataFrame:
     """All documents with later copies of repeated line runs deleted from ``text``.
 
     A run is deleted if it holds at least ``min_words`` words and also starts at an earlier place:
     in a document with a smaller ``doc_id``, or earlier in its own. Lines are compared without
-    differences in white space; a line without words goes with the line before it. Adds
-    ``removed_lines`` (those with words) and ``original_ids``, the documents that hold the first
-    copies. A document that only had copies is left with an empty text. NULL texts stay NULL. Rows
+    differences in white space; a line without words goes with the line before it. Adds the
+    number of removed lines (those with words) and the documents that hold the first copies, in
+    columns named by ``removed`` and ``originals``; these replace columns of the same name. A document that only had copies is left with an empty text. NULL texts stay NULL. Rows
     that repeat a document lose the same lines. Other columns are unchanged."""
     ranges = repeated_runs(documents, min_words).groupBy("doc_id", "text_key").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("__gone"),
-        F.collect_set("original_id").alias("original_ids"),
-    ).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "__gone", "original_ids")
-    kept_columns = [c for c in documents.columns if c not in ("removed_lines", "original_ids")]
+        F.collect_set("original_id").alias("__originals"),
+    ).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "__gone", "__originals")
+    kept_columns = [c for c in documents.columns if c not in (removed, originals)]
     match = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key"))
     left = let(F.split("text", LINE_BREAK), lambda x: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("__gone")), lambda i: F.get(x, i)))
     text = F.when(F.col("__gone").isNotNull(), F.array_join(left, "\n")).otherwise(F.col("text"))
     return documents.select(*kept_columns).join(ranges, match, "left").select(
         *[text.alias("text") if c == "text" else F.col(c) for c in kept_columns],
-        F.coalesce(F.size("__gone"), F.lit(0)).alias("removed_lines"),
-        F.coalesce("original_ids", F.array().cast("array<bigint>")).alias("original_ids"),
+        F.coalesce(F.size("__gone"), F.lit(0)).alias(removed),
+        F.coalesce("__originals", F.array().cast(ranges.schema["__originals"].dataType)).alias(originals),
     )

@@ -184,6 +184,14 @@ def test_top_k_of_few_and_none(spark):
     assert cover_tree.exact_top_k(few.limit(0), few.limit(0), 5).collect() == []
 
 
+def test_top_k_of_other_lengths_and_repeated_ids(spark):
+    data = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (0, [9.0, 0.0]), (1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 1.0]),
+            (3, []), (4, []), (5, [7.0])]
+    vectors = spark.createDataFrame(data, "vec_id long, vector array<double>")
+    got = cover_tree.exact_top_k(vectors, vectors.where("vec_id in (0, 3, 5)"), 5).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 3), (0, 2, 2, 2), (3, 1, 4, 0)]
+
+
 def page(k, url, *links):
     return k, url, "".join(f"<a href={x}>" for x in links), "x"
 

@@ -14,7 +14,7 @@ from corpus import SCHEMA, frame, made_up_text, rows
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dealflow.llm import mixing, packing, simhash
+from dealflow.llm import components, mixing, packing, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,6 +69,21 @@ def test_every_close_pair_is_found(spark, most, segments):
     assert got == {frozenset((a, b)) for a in values for b in values if a < b and (a ^ b).bit_count() <= most}
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    """An ordered chain of 1,000 nodes, a star, a ring, a loop on one node and repeated links."""
+    links = [(k, k + 1) for k in range(999)] + [(2000, 2001 + k) for k in range(300)]
+    links += [(3000 + k, 3000 + (k + 1) % 50) for k in range(50)] + [(4000, 4000), (5, 6), (6, 5)]
+    rounds, contraction = [], components.contraction
+    monkeypatch.setattr(components, "contraction", lambda pairs, number: rounds.append(number) or contraction(pairs, number))
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(rounds) <= 12
+    members = defaultdict(set)
+    for r in got:
+        members[r["component"]].add(r["node"])
+    assert len(got) == 1000 + 301 + 50 and all(c in m for c, m in members.items())
+    assert sorted(map(sorted, members.values())) == [[*range(1000)], [*range(2000, 2301)], [*range(3000, 3050)]]
+
+
 def test_one_document_of_each_group_stays(spark):
     documents = frame(spark)
     left = simhash.without_near_duplicates(documents)

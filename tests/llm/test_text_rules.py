@@ -178,6 +178,13 @@ def test_line_dedup_keeps_odd_rows(spark):
     assert [r["text"] for r in got if r["doc_id"] == 2] == [rows()[2][1]] * 3
 
 
+def test_line_dedup_of_text_ids_and_own_columns(spark):
+    passage = "\n".join(f"line {k} of a passage made up here" for k in range(10))
+    documents = spark.createDataFrame([("a", passage, 7), ("b", "x\n" + passage, 8)], "doc_id string, text string, removed_lines int")
+    got = line_dedup.without_repeated_lines(documents, removed="gone", originals="first_in").orderBy("doc_id").collect()
+    assert list(map(tuple, got)) == [("a", passage, 7, 0, []), ("b", "x", 8, 10, ["a"])]
+
+
 @pytest.mark.parametrize("job", [quality.judge_documents, license_scan.scan_licenses, line_dedup.without_repeated_lines])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
