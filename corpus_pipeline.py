@@ -20,8 +20,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that only held copies are empty afterwards and go."""
-    left = line_dedup.without_repeated_lines(docs)
-    changed = F.col("removed_lines") > 0
+    left = line_dedup.without_repeated_lines(docs, removed="__removed", originals="__originals")
+    changed = F.col("__removed") > 0
     left = left.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
