@@ -2,7 +2,9 @@
 
 Quantiles use Spark's Greenwald-Khanna summaries and distinct counts its
 HyperLogLog++ sketches; both are merged map-side, so memory per group is fixed
-whatever the group's size.
+whatever the group's size. Percentiles over changing periods come from one stored
+KLL sketch for each office and quarter: a period's sketches are merged, and the
+deals themselves are read only once.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ QUANTILE_ACCURACY = 10_000
 # Target relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 HEAVY_HITTER_SHARE = 0.01
+# Size of the stored quantile sketches: ranks are off by at most 1% of the deals (99% confidence).
+SKETCH_SIZE = 400
+PERIOD_QUARTERS = 4
+PERIOD_PERCENTILES = (25, 50, 75, 90)
 
 
 def approx_deal_value_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -64,3 +70,38 @@ def frequent_accounts(fact: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Dat
         .where(F.col("account_key").isNotNull() & (F.col("est_rows") >= F.col("__total") * F.lit(share)))
         .select("account_key", "est_rows")
     )
+
+
+def sketch_quarters(fact: DataFrame, measure: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """Per close quarter and office: ``won_deals`` with a value in ``measure`` (whole numbers) and a
+    ``sketch`` of those values, a few kilobytes whatever their number."""
+    value = F.col(measure).cast("bigint")
+    return (
+        fact.where(F.col("is_won") & value.isNotNull() & F.col("deal_close_quarter").isNotNull())
+        .groupBy("deal_close_quarter", "regional_office")
+        .agg(F.count("*").alias("won_deals"), F.kll_sketch_agg_bigint(value, size).alias("sketch"))
+    )
+
+
+def percentiles_over_periods(
+    sketches: DataFrame, quarters: int = PERIOD_QUARTERS, percentiles: tuple[int, ...] = PERIOD_PERCENTILES,
+    size: int = SKETCH_SIZE,
+) -> DataFrame:
+    """Approximate percentiles per office over the ``quarters`` quarters up to each ``last_quarter``.
+
+    Every quarter up to the latest in ``sketches`` ends a period; an office has a row for those in which it
+    won a deal. Columns ``p25``, ``p50``, ... are values that occurred."""
+    number = F.left("deal_close_quarter", F.lit(4)).cast("int") * 4 + F.right("deal_close_quarter", F.lit(1)).cast("int") - 1
+    numbered = sketches.withColumn("__number", number)
+    latest = attach_one_row(numbered, numbered.agg(F.max("__number").alias("__latest")))
+    periods = F.sequence("__number", F.least(F.col("__number") + (quarters - 1), "__latest"))
+    merged = (
+        latest.withColumn("__last", F.explode(periods))
+        .groupBy("__last", "regional_office")
+        .agg(F.sum("won_deals").alias("won_deals"), F.kll_merge_agg_bigint("sketch", size).alias("__sketch"))
+    )
+    last_quarter = F.format_string("%04d-Q%d", F.floor(F.col("__last") / 4), F.col("__last") % 4 + 1)
+    return merged.select(
+        last_quarter.alias("last_quarter"), "regional_office", "won_deals",
+        *[F.kll_sketch_get_quantile_bigint("__sketch", F.lit(p / 100)).alias(f"p{p}") for p in percentiles],
+    )

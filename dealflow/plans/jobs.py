@@ -23,11 +23,14 @@ from dealflow.plans.leadership import ReportSettings, nightly_sales_run, publish
 from dealflow.plans.model import SalesModel
 from dealflow.plans.quarter_close import restate_quarter_close
 from dealflow.sources.catalog import Warehouse
-from dealflow.sources.exports import Exports, export_path
+from dealflow.sources.exports import Exports, delivery_version, export_path
 
 
 def _model(spark: SparkSession, source_dir: str) -> SalesModel:
-    return SalesModel.from_exports(spark, source_dir)
+    """Reports read the fact that the warehouse holds for this delivery, and build one only without it."""
+    model = SalesModel.from_exports(spark, source_dir)
+    model.find_fact = lambda: wh.stored_fact(spark, source_dir)
+    return model
 
 
 # Landing and profiling
@@ -147,8 +150,8 @@ def run_warehouse_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = _model(spark, source_dir).fact
-    notes = {"delivery": source_dir}
+    fact = _model(spark, source_dir).built_fact()
+    notes = {"delivery": delivery_version(spark, source_dir)}
     return Warehouse(spark).publish(fact, "analytics", "sales_fact", stamp_loaded_at=True, notes=notes)
 
 
@@ -329,6 +332,12 @@ def run_frequent_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.frequent_accounts(_model(spark, source_dir).fact)
 
 
+def run_closing_days_over_last_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    quarters = sketches.sketch_quarters(_model(spark, source_dir).fact, "days_to_close")
+    stored = Warehouse(spark).publish(quarters, "analytics", "days_to_close_sketches")
+    return sketches.percentiles_over_periods(stored)
+
+
 # Win probability
 
 

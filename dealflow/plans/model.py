@@ -8,6 +8,7 @@ an action asks for it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from dealflow.sources.exports import Exports
 
 
 class SalesModel:
-    def __init__(self, raw: dict[str, DataFrame], loaded_at=None):
+    def __init__(self, raw: dict[str, DataFrame], loaded_at=None, find_fact: Callable[[], DataFrame | None] | None = None):
+        """``find_fact`` is asked once for a stored fact over the same exports before one is built."""
         self.raw = raw
         self.loaded_at = loaded_at
+        self.find_fact = find_fact
 
     @classmethod
     def from_exports(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet", loaded_at=None) -> "SalesModel":
@@ -93,6 +96,10 @@ class SalesModel:
     # Analytics
     @cached_property
     def fact(self) -> DataFrame:
+        stored = self.find_fact() if self.find_fact else None
+        return self.built_fact() if stored is None else stored
+
+    def built_fact(self) -> DataFrame:
         return fact_ops.build_sales_fact(
             self.stg_opportunities, self.stg_products, self.stg_accounts, self.stg_sales_teams
         )

@@ -21,6 +21,7 @@ from dealflow.operators.quality import row_counts
 from dealflow.sources.catalog import Warehouse
 from dealflow import schemas
 from dealflow.sources.exports import VOLUME_EXPORTS, Exports, delivery_version, read_csv_export, spread_input
+from dealflow.sources.storage import CHECKPOINT_CONF
 
 RAW_TABLES = ("opportunities", "accounts", "products", "sales_teams")
 STAGED_TABLES = ("stg_opportunities", "stg_accounts", "stg_products", "stg_sales_teams")
@@ -126,6 +127,20 @@ def refresh_warehouse(exports: Exports, warehouse: Warehouse, loaded_at=None) ->
     )
 
 
+def stored_fact(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The published fact, if it was built from just the exports now in ``source_dir``; None if it
+    is absent, rests on other files or holds merged changes."""
+    if not spark.conf.get(CHECKPOINT_CONF, None):
+        return None
+    warehouse = Warehouse(spark)
+    if not warehouse.exists("analytics", "sales_fact"):
+        return None
+    fact, notes = warehouse.table("analytics", "sales_fact"), warehouse.notes("analytics", "sales_fact")
+    if notes.keys() != {"delivery"} or notes["delivery"] != delivery_version(spark, source_dir):
+        return None
+    return fact.drop("loaded_at")
+
+
 def row_counts_by_layer(warehouse: Warehouse, layers: dict[str, tuple[str, ...]]) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of the named tables."""
     frames = [

@@ -1,9 +1,14 @@
 """Approximate summaries stay within their stated error against exact answers."""
 
+import bisect
 import math
+import random
 
 from conftest import data_dir
-from dealflow.operators.sketches import approx_deal_value_quantiles, approx_distinct_accounts_per_rep, frequent_accounts
+from dealflow.operators.sketches import (
+    approx_deal_value_quantiles, approx_distinct_accounts_per_rep, frequent_accounts, percentiles_over_periods,
+    sketch_quarters,
+)
 from dealflow.plans.model import SalesModel
 
 
@@ -49,3 +54,34 @@ def test_sketches_within_error(spark):
     for k, est in reported.items():
         assert abs(est - counts[k]) <= 0.001 * total
     fact.unpersist()
+
+
+FACT_COLUMNS = "deal_close_quarter string, regional_office string, is_won boolean, days_to_close int"
+
+
+def test_merged_quarters_stay_within_the_rank_error(spark):
+    """Made-up deals of six quarters over a year's end, with very unlike values and sizes."""
+    rng = random.Random(5)
+    labels = ["2023-Q3", "2023-Q4", "2024-Q1", "2024-Q2", "2024-Q3", "2024-Q4"]
+    deals = [(q, "West", True, int(rng.expovariate(1 / (20 + 30 * n)))) for n, q in enumerate(labels) for _ in range(1500 * (n + 1))]
+    got = {r["last_quarter"]: r for r in percentiles_over_periods(
+        sketch_quarters(spark.createDataFrame(deals, FACT_COLUMNS).repartition(7), "days_to_close")).collect()}
+    assert sorted(got) == labels
+    for n, last in enumerate(labels):
+        days = sorted(d for q, _, _, d in deals if q in labels[max(0, n - 3) : n + 1])
+        assert got[last]["won_deals"] == len(days)
+        for p in (25, 50, 75, 90):
+            value = got[last][f"p{p}"]
+            below, upto = bisect.bisect_left(days, value) / len(days), bisect.bisect_right(days, value) / len(days)
+            assert below < upto and below - 0.01 <= p / 100 <= upto + 0.01
+
+
+def test_periods_of_few_deals(spark):
+    deals = [("2023-Q4", "West", True, 10), ("2024-Q1", "West", True, 30), ("2024-Q1", "West", False, 99),
+             ("2024-Q1", "West", True, None), (None, "West", True, 99), ("2024-Q3", None, True, 7)]
+    fact = spark.createDataFrame(deals, FACT_COLUMNS)
+    got = percentiles_over_periods(sketch_quarters(fact, "days_to_close"), quarters=2, percentiles=(50, 90)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("2023-Q4", "West", 1, 10, 10), ("2024-Q1", "West", 2, 10, 30), ("2024-Q2", "West", 1, 30, 30),
+        ("2024-Q3", None, 1, 7, 7)], key=str)
+    assert percentiles_over_periods(sketch_quarters(fact.limit(0), "days_to_close")).collect() == []

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from compare import normalise
 from conftest import data_dir
 from dealflow.operators import reports
+from dealflow.plans import jobs
 from dealflow.plans import warehouse as wh
 from dealflow.plans.model import SalesModel
 from dealflow.sources.catalog import Warehouse
@@ -82,3 +83,20 @@ def test_csv_landing_round_trip(spark, scratch_dir):
     as_csv = source.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in source.columns])
     problem = diff(landed.collect(), as_csv.collect())
     assert not problem, problem
+
+
+def test_jobs_read_the_stored_fact_of_their_delivery(spark, scratch_dir):
+    def reads_stored_fact(delivery):
+        return any("/analytics/sales_fact/" in f for f in jobs._model(spark, delivery).fact.inputFiles())
+
+    source, copy = data_dir("sf0.001"), f"{scratch_dir}/copy"
+    jobs.run_build_sales_fact(spark, source)
+    assert reads_stored_fact(source)
+    stored = normalise(jobs.run_manager_scorecard(spark, source).collect())
+    for name in ("opportunities", "accounts", "products", "sales_teams", "opportunity_changes"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{copy}/{name}.parquet")
+    assert not reads_stored_fact(copy)
+    assert normalise(jobs.run_manager_scorecard(spark, copy).collect()) == stored
+    jobs.run_incremental_fact_refresh(spark, source)  # the stored fact now holds merged changes
+    assert not reads_stored_fact(source)
+    assert normalise(jobs.run_manager_scorecard(spark, source).collect()) == stored
