@@ -20,15 +20,15 @@ def parsed_terms(contract_terms: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def running_contracts(stg_opportunities: DataFrame, contract_terms: DataFrame) -> DataFrame:
-    """``account``, ``first`` month, number of ``months`` and monthly ``worth`` of every contract: a won deal
-    with a value, a close date and a positive term, of several terms the longest."""
+def running_contracts(stg_opportunities: DataFrame, contract_terms: DataFrame, *kept: str) -> DataFrame:
+    """``first`` month, number of ``months`` and monthly ``worth`` of every contract: a won deal with a
+    value, a close date and a positive term, of several terms the longest. Columns ``kept`` come first."""
     terms = parsed_terms(contract_terms).where("months > 0").groupBy("opportunity_id").agg(F.max("months").alias("months"))
     return (
         stg_opportunities.where(M.won() & F.col("close_date").isNotNull() & F.col("close_value").isNotNull())
         .join(terms, "opportunity_id")
         .select(
-            "account",
+            *kept,
             (F.year("close_date") * 12 + F.month("close_date") - 1).cast("bigint").alias("first"),
             "months",
             (F.col("close_value").cast("decimal(18,0)") / F.col("months").cast("decimal(18,0)")).alias("worth"),
@@ -97,7 +97,7 @@ def recurring_revenue_retention(stg_opportunities: DataFrame, contract_terms: Da
     A customer's revenue only changes where one of its contracts starts or ends, now or twelve months
     earlier. Each customer is followed over those months alone; the changes of all customers are then added
     up over one row for each calendar month. Deals without an account count as one customer."""
-    contracts = running_contracts(stg_opportunities, contract_terms).withColumn("customer", key_of("account"))
+    contracts = running_contracts(stg_opportunities, contract_terms, "account").withColumn("customer", key_of("account"))
     money = "decimal(38,14)"
     step = [
         F.struct(

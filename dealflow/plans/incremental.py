@@ -9,7 +9,8 @@ from the exports.
 
 Only touched opportunities are staged and joined again. The other rows are copied
 as they are, load time included, into the new version, and readers are switched to
-it in one step.
+it in one step. ``analytics.deal_totals`` takes back the old state of the touched deals
+and adds the new one, and the quarterly and rep tables are made from these totals.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.operators import changes as change_ops
-from dealflow.operators import metrics, quality
+from dealflow.operators import metrics, quality, totals
 from dealflow.operators.fact import build_sales_fact
 from dealflow.operators.staging import keeps_key, with_loaded_at
 from dealflow.plans.model import SalesModel
@@ -27,11 +28,12 @@ from dealflow.plans.warehouse import (
 )
 from dealflow.sources.catalog import Warehouse
 from dealflow.sources.exports import Exports, delivery_version
-from dealflow.sources.storage import run_id
+from dealflow.sources.storage import ensure_checkpoint_dir, run_id
 
 RECORD = ("staging", "current_changes")
 STAGED = ("staging", "stg_opportunities")
 FACT = ("analytics", "sales_fact")
+TOTALS = ("analytics", "deal_totals")
 DIMENSIONS = ("stg_products", "stg_accounts", "stg_sales_teams")
 CHECKS = "checks"
 
@@ -97,12 +99,33 @@ class WarehouseUpdate:
             return self.warehouse.table(*FACT)
         if last is None:
             fact = with_loaded_at(build_sales_fact(staged, *self.dimensions), self.loaded_at)
-        else:
-            touched = self._changes_after(last).select("opportunity_id")
-            kept = self.warehouse.table(*FACT).join(touched, "opportunity_id", "left_anti")
-            rebuilt = build_sales_fact(staged.join(touched, "opportunity_id", "left_semi"), *self.dimensions)
-            fact = kept.unionByName(with_loaded_at(rebuilt, self.loaded_at))
-        return self.warehouse.publish(fact, *FACT, notes=notes)
+            return self.warehouse.publish(fact, *FACT, notes=notes)
+        touched, before = self._changes_after(last).select("opportunity_id"), self.warehouse.table(*FACT)
+        rebuilt = build_sales_fact(staged.join(touched, "opportunity_id", "left_semi"), *self.dimensions)
+        revised = None
+        if self._totals_are_current():
+            ensure_checkpoint_dir(self.warehouse.spark)
+            replaced = before.join(touched, "opportunity_id", "left_semi")
+            revised = totals.revised_totals(self.warehouse.table(*TOTALS), replaced, rebuilt).checkpoint()
+        kept = before.join(touched, "opportunity_id", "left_anti")
+        merged = self.warehouse.publish(kept.unionByName(with_loaded_at(rebuilt, self.loaded_at)), *FACT, notes=notes)
+        if revised is not None:
+            self._publish_totals(revised)
+        return merged
+
+    def _totals_are_current(self) -> bool:
+        return self.warehouse.notes(*TOTALS).get("fact") == self.warehouse.version(*FACT)
+
+    def _publish_totals(self, counted: DataFrame) -> None:
+        self.warehouse.publish(counted, *TOTALS, notes={"fact": self.warehouse.version(*FACT)})
+
+    def merge_totals(self) -> DataFrame:
+        """Totals of the merged fact. All deals are counted only if no totals of the fact before the
+        merge are stored, as in a first run or after one that stopped part way."""
+        fact = self.merge_fact()
+        if not self._totals_are_current():
+            self._publish_totals(totals.deal_totals(fact))
+        return self.warehouse.table(*TOTALS)
 
     def _publish_stale(self, layer: str, frames: dict[str, DataFrame], basis: dict, stamp: bool) -> None:
         """Publish those of ``frames`` whose table doesn't rest on the table versions in ``basis``."""
@@ -126,10 +149,10 @@ class WarehouseUpdate:
             refresh_warehouse(exports, warehouse, self.loaded_at)
         self.dimensions = [warehouse.table("staging", name).drop("loaded_at") for name in DIMENSIONS]
         self.record(changes)
-        fact = self.merge_fact().drop("loaded_at")
+        counted = self.merge_totals()
         aggregates = {
-            "quarterly_metrics_agg": metrics.quarterly_metrics(fact),
-            "rep_performance_agg": metrics.rep_performance(metrics.rep_base_metrics(fact)),
+            "quarterly_metrics_agg": totals.quarterly_metrics_of(counted),
+            "rep_performance_agg": metrics.rep_performance(totals.rep_base_metrics_of(counted)),
         }
         self._publish_stale("analytics", aggregates, {"sales_fact": warehouse.version(*FACT)}, True)
 

@@ -404,6 +404,13 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
     return update.merge_fact()
 
 
+def run_current_deal_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    model = _model(spark, source_dir)
+    update = WarehouseUpdate(Warehouse(spark), model, source_dir)
+    update.record(model.raw_table("opportunity_changes"))
+    return update.merge_totals()
+
+
 def run_daily_warehouse_update(spark: SparkSession, source_dir: str) -> DataFrame:
     exports = Exports(spark, source_dir)
     update = WarehouseUpdate(Warehouse(spark), _model(spark, source_dir), source_dir)

@@ -10,8 +10,9 @@ from compare import diff, normalise
 from conftest import data_dir
 from dealflow import schemas
 from dealflow.operators import changes as change_ops
+from dealflow.operators import totals
 from dealflow.operators.fact import build_sales_fact
-from dealflow.plans.incremental import FACT, STAGED, WarehouseUpdate
+from dealflow.plans.incremental import FACT, STAGED, TOTALS, WarehouseUpdate
 from dealflow.plans.model import SalesModel
 from dealflow.sources.catalog import Warehouse
 from dealflow.sources.exports import Exports
@@ -106,6 +107,17 @@ def test_an_interrupted_run_is_completed(spark, delivery):
     assert held(store.table(*STAGED)) == held(store.table(*FACT)) == MERGED
 
 
+def test_totals_are_corrected_not_recounted(spark, delivery, monkeypatch):
+    store = Warehouse(spark, f"{delivery}/warehouse")
+    run(spark, store, delivery, FEED[:1], BEFORE)
+    counted, count = [], totals.deal_totals
+    monkeypatch.setattr(totals, "deal_totals", lambda deals: counted.append(deals.count()) or count(deals))
+    run(spark, store, delivery, FEED, LATER)
+    assert sorted(counted) == [2, 3]  # of all deals: A and E after, A and both of B before
+    assert normalise(store.table(*TOTALS).collect()) == normalise(count(store.table(*FACT)).collect())
+    assert spark.table("analytics.quarterly_metrics_agg").first()["total_revenue"] == 200
+
+
 def test_merged_tables_equal_a_full_rebuild(spark, scratch_dir):
     source = data_dir("sf0.001")
     model = SalesModel.from_exports(spark, source)
