@@ -11,6 +11,8 @@ keys is bounded by ``1 / hot_share`` rows, so broadcasting it is safe.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,37 @@ from dealflow.operators.scalars import attach_one_row
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_HOT_SHARE = 0.001
 DEFAULT_SALT_BUCKETS = 64
+#: Spark's sketch of frequent values tracks a million at most, too few to find keys with smaller shares.
+LEAST_SKETCHED_SHARE = 2e-5
 
 _SALT = "__salt"
 
 
+def _frequent(df: DataFrame, key: str, share: float) -> DataFrame:
+    """All keys with at least ``share`` of the rows and maybe some others, with the number of all rows as ``__total``.
+
+    A sketch of bounded size stands for the keys of each task, so little is shuffled however many keys there are."""
+    most = math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k(`{key}`, {most}, {max(10_000, 10 * most)})")
+    found = df.agg(F.transform(sketch, lambda k: k["item"]).alias("__keys"), F.count(F.lit(1)).alias("__total"))
+    return found.select(F.explode("__keys").alias(key), "__total").where(F.col(key).isNotNull())
+
+
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Keys holding at least ``hot_share`` of the rows (at most 1 / hot_share of them), with
     their share of all rows as ``__share``.
 
-    Counts are combined map-side, so a hot key never lands whole in one task;
-    the total is the sum of the per-key counts, so no extra pass is needed.
+    Only keys that a sketch finds frequent are counted, so no table of all keys is shuffled. Counts are
+    exact: both sides of a join can ask for the hot keys and get the same.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n").alias("__total"))
-    return (
-        attach_one_row(counts, total)
-        .where(F.col(key).isNotNull() & (F.col("__n") >= F.col("__total") * F.lit(hot_share)))
-        .select(key, (F.col("__n") / F.col("__total")).alias("__share"))
+    if hot_share >= LEAST_SKETCHED_SHARE:
+        candidates = df.select(key).join(F.broadcast(_frequent(df, key, hot_share)), key)
+        counts = candidates.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), F.max("__total").alias("__total"))
+    else:
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        counts = attach_one_row(counts, counts.agg(F.sum("__n").alias("__total")))
+    return counts.where(F.col(key).isNotNull() & (F.col("__n") >= F.col("__total") * F.lit(hot_share))).select(
+        key, (F.col("__n") / F.col("__total")).alias("__share")
     )
 
 
@@ -47,6 +63,7 @@ def salted_left_join(
     hot_share: float = DEFAULT_HOT_SHARE,
     salt_buckets: int | None = None,
     counted: DataFrame | None = None,
+    small_rows: bool = False,
 ) -> DataFrame:
     """Left join ``facts`` to ``dim`` (one row per ``key``) with hot keys spread over tasks.
 
@@ -59,21 +76,26 @@ def salted_left_join(
     ordinary partition; the dimension rows added by the spreading therefore
     total at most ``salt_buckets``. ``salt_buckets`` defaults to the session's
     shuffle partition count.
+
+    ``small_rows`` says that ``dim`` is much smaller than ``facts``: each task then keeps its part of
+    ``dim`` in a hash table instead of sorting its facts, and Spark leaves the whole join out of
+    queries that use no column of ``dim``.
     """
     if salt_buckets is None:
         salt_buckets = max(
             DEFAULT_SALT_BUCKETS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         )
-    spread = F.greatest(F.lit(2), F.ceil(F.col("__share") * F.lit(salt_buckets))).cast("int")
+    spread = F.greatest(F.lit(2), F.ceil(F.col("__share") * F.lit(salt_buckets))).cast("long")
     hot = F.broadcast(hot_keys(facts if counted is None else counted, key, hot_share).select(key, spread.alias("__spread")))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    none = F.lit(0).cast("long")
     salted_facts = (
         facts.join(hot, key, "left")
         .withColumn(
             _SALT,
             F.when(F.col("__spread").isNotNull(), F.pmod(row_hash, F.col("__spread")))
             .when(F.col(key).isNull(), F.pmod(row_hash, F.lit(salt_buckets)))
-            .otherwise(0),
+            .otherwise(none),
         )
         .drop("__spread")
     )
@@ -82,13 +104,13 @@ def salted_left_join(
         .withColumn(
             _SALT,
             F.explode(
-                F.when(F.col("__spread").isNotNull(), F.sequence(F.lit(0), F.col("__spread") - 1)).otherwise(
-                    F.array(F.lit(0))
-                )
+                F.when(F.col("__spread").isNotNull(), F.sequence(none, F.col("__spread") - 1)).otherwise(F.array(none))
             ),
         )
         .drop("__spread")
     )
+    if small_rows:
+        salted_dim = salted_dim.dropDuplicates([key, _SALT]).hint("shuffle_hash")
     return salted_facts.join(salted_dim, [key, _SALT], "left").drop(_SALT)
 
 
@@ -121,4 +143,6 @@ def left_join_dimension(
         dim_rows = dim.count()
     if dim_rows <= broadcast_row_limit:
         return facts.join(F.broadcast(dim), key, "left")
-    return salted_left_join(facts, dim, key, hot_share=hot_share, salt_buckets=salt_buckets, counted=counted)
+    return salted_left_join(
+        facts, dim, key, hot_share=hot_share, salt_buckets=salt_buckets, counted=counted, small_rows=True
+    )

@@ -43,3 +43,34 @@ def test_fact_is_the_same_with_salted_shuffle_joins(spark):
         assert normalise(salted.collect()) == expected
     finally:
         spark.conf.unset(size)
+
+
+def test_reports_without_account_columns_skip_the_large_account_join(spark):
+    from dealflow.operators.fact import build_sales_fact
+    from dealflow.operators.metrics import rep_base_metrics
+    from dealflow.operators.staging import stage_accounts, stage_opportunities, stage_products, stage_sales_teams
+    from dealflow.schemas import EXPORT_SCHEMAS
+
+    def table(name, *rows):
+        width = len(EXPORT_SCHEMAS[name])
+        return spark.createDataFrame([(r * width)[:width] for r in rows], EXPORT_SCHEMAS[name])
+
+    # Three accounts are more than may be broadcast here.
+    fact = build_sales_fact(
+        stage_opportunities(table("opportunities", ("1", "Ana", "Gizmo", "Kite"), ("2", "Bo", "Gizmo", "Lark"))),
+        stage_products(table("products", ("Gizmo",))), stage_accounts(table("accounts", ("Kite",), ("Lark",), ("Bark",))),
+        stage_sales_teams(table("sales_teams", ("Ana",), ("Bo",))), broadcast_row_limit=2,
+    )
+    assert "account_key" in fact._jdf.queryExecution().executedPlan().toString()
+    reps = rep_base_metrics(fact)
+    plan = reps._jdf.queryExecution().executedPlan().toString()
+    assert "product_key" in plan and "account_key" not in plan
+    assert sorted((r.sales_agent, r.total_deals) for r in reps.collect()) == [("Ana", 1), ("Bo", 1)]
+
+
+def test_hot_keys_are_exact_without_shuffling_all_keys(spark):
+    df = spark.range(20_000).selectExpr("CASE WHEN id % 10 = 0 THEN 'a' WHEN id % 100 = 1 THEN 'b' WHEN id % 7 > 0 THEN concat('k', id) END AS key")
+    before = {r.key: r["__share"] for r in hot_keys(df, "key", 0.01).collect()}
+    assert before == {"a": 0.1, "b": 0.01}
+    plan = hot_keys(df, "key", 0.01)._jdf.queryExecution().optimizedPlan().toString()
+    assert "approx_top_k" in plan
