@@ -75,7 +75,12 @@ def near_names(unknown: DataFrame, known: DataFrame, long: int = LONG) -> DataFr
     other: ``dimension``, ``name``, ``match`` and ``edits``, each pair once.
 
     Both tables have ``dimension`` and ``name``; NULL names and repeated rows change nothing."""
-    unknown, known = (t.select("dimension", "name").where("name IS NOT NULL").distinct() for t in (unknown, known))
+    # A small table of names gives very many marks, so it is dealt over as many tasks as they need.
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    unknown, known = (
+        t.select("dimension", "name").where("name IS NOT NULL").distinct().repartition(tasks, "name")
+        for t in (unknown, known)
+    )
     size = F.length("name")
     ways = (
         (_marks_by_deletion(unknown.where(size <= long + MOST_EDITS)), _marks_by_deletion(known.where(size <= long))),
@@ -83,7 +88,8 @@ def near_names(unknown: DataFrame, known: DataFrame, long: int = LONG) -> DataFr
     )
     edits = F.levenshtein("name", "match", MOST_EDITS)
     first, second = (
-        a.join(b.withColumnRenamed("name", "match"), ["dimension", "mark"]).select("dimension", "name", "match", edits.alias("edits"))
+        # Spark judges tables by their files and doesn't see that a name has hundreds of marks, so it would broadcast them.
+        a.join(b.withColumnRenamed("name", "match").hint("merge"), ["dimension", "mark"]).select("dimension", "name", "match", edits.alias("edits"))
         for a, b in ways
     )
     return first.unionByName(second).where("edits > 0").distinct()

@@ -63,3 +63,10 @@ def test_ties_are_not_guessed(spark):
         ("sales_agent", "anna", 1, "ana", 1, 1),
         ("sales_agent", "bo", 1, None, None, 0),
     }
+
+
+def test_marks_are_never_broadcast(spark):
+    # Names by the hundred make marks by the ten thousand, which Spark takes for a small table.
+    names = spark.range(300).selectExpr("'account' AS dimension", "concat('made up name ', id) AS name")
+    plan = near_names(names, names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
