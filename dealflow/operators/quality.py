@@ -206,8 +206,8 @@ QUARANTINE_REASONS = (
 def flag_bad_opportunities(raw_opportunities: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Rows staging keeps, typed, with ``reasons``: the checks each row fails.
 
-    Dimension and duplicate lookups are joins against one row per key (keys
-    de-duplicated or counted first), so every kept row meets at most one row.
+    Rows are looked up among the keys that fail a check, one row each: names that no
+    dimension has and repeated ids. These are few even if a dimension is large.
     """
     raw_copies = {f"raw_{c}": c for c in ("engage_date", "close_date", "close_value")}
     kept = raw_opportunities.where(keeps_key("opportunity_id")).select(
@@ -221,11 +221,9 @@ def flag_bad_opportunities(raw_opportunities: DataFrame, dims: dict[str, DataFra
     )
     lookups = []
     for column, key in (("product", "product_key"), ("account", "account_key"), ("sales_agent", "agent_key")):
-        known = (
-            dims[column].where(F.col(column).isNotNull()).select(key_of(column).alias(key)).distinct()
-            .withColumn(f"__known_{column}", F.lit(True))
-        )
-        lookups.append((known, key))
+        known = dims[column].select(key_of(column).alias(key))
+        orphans = typed.where(F.col(key).isNotNull()).select(key).distinct().join(known, key, "left_anti")
+        lookups.append((orphans.withColumn(f"__orphan_{column}", F.lit(True)), key))
     dup_ids = (
         typed.groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
         .select("opportunity_id", F.lit(True).alias("__dup"))
@@ -245,9 +243,9 @@ def flag_bad_opportunities(raw_opportunities: DataFrame, dims: dict[str, DataFra
         (unparsed("raw_close_date", "close_date"), "bad_close_date"),
         (unparsed("raw_close_value", "close_value"), "bad_close_value"),
         (F.coalesce(F.col("days_to_close") < 0, F.lit(False)), "negative_cycle"),
-        (F.col("product").isNotNull() & F.col("__known_product").isNull(), "orphan_product"),
-        (F.col("account").isNotNull() & F.col("__known_account").isNull(), "orphan_account"),
-        (F.col("sales_agent").isNotNull() & F.col("__known_sales_agent").isNull(), "orphan_agent"),
+        (F.col("__orphan_product"), "orphan_product"),
+        (F.col("__orphan_account"), "orphan_account"),
+        (F.col("__orphan_sales_agent"), "orphan_agent"),
         (F.coalesce(F.col("__dup"), F.lit(False)), "duplicate_id"),
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]), lambda r: r.isNotNull())

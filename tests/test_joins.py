@@ -74,3 +74,24 @@ def test_hot_keys_are_exact_without_shuffling_all_keys(spark):
     assert before == {"a": 0.1, "b": 0.01}
     plan = hot_keys(df, "key", 0.01)._jdf.queryExecution().optimizedPlan().toString()
     assert "approx_top_k" in plan
+
+
+def test_only_unknown_names_and_repeated_ids_are_looked_up(spark, monkeypatch):
+    from dealflow.operators import quality
+
+    # Made-up deals: one names an unknown account, one id is repeated.
+    columns = ["opportunity_id", "sales_agent", "product", "account", "deal_stage", "engage_date", "close_date", "close_value"]
+    deals = [("1", "Ana", "Gizmo", " KITE "), ("2", None, "gizmo", "Lark"), ("3", "Ana", None, None), ("3", "Ana", "Gizmo", "Kite")]
+    raw = spark.createDataFrame([(*d, "Won", "2024-01-01", "2024-01-02", "5") for d in deals], ", ".join(f"{c} string" for c in columns))
+    known = {"product": ["Gizmo", "Gadget"], "account": ["Kite", "Bark", None], "sales_agent": ["Ana", "Bo"]}
+    dims = {c: spark.createDataFrame([(n,) for n in names], f"{c} string") for c, names in known.items()}
+    looked_up, join = {}, quality.left_join_dimension
+    monkeypatch.setattr(
+        quality, "left_join_dimension",
+        lambda facts, dim, key, **more: looked_up.update({key: [r[key] for r in dim.collect()]}) or join(facts, dim, key, **more),
+    )
+    flagged = quality.flag_bad_opportunities(raw, dims).collect()
+    assert looked_up == {"product_key": [], "account_key": ["lark"], "agent_key": [], "opportunity_id": ["3"]}
+    assert sorted((r.opportunity_id, r.reasons) for r in flagged) == [
+        ("1", []), ("2", ["orphan_account"]), ("3", ["duplicate_id"]), ("3", ["duplicate_id"])
+    ]
