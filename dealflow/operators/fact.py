@@ -77,12 +77,7 @@ def build_sales_fact(
     Fact rows equal staged rows: every join is a left join to a dimension with
     one row per key.
     """
-    opp = stg_opportunities.select(
-        *STAGED_OPPORTUNITY_COLUMNS,
-        key_of("product").alias("product_key"),
-        key_of("account").alias("account_key"),
-        key_of("sales_agent").alias("agent_key"),
-    )
+    opp = stg_opportunities.select(*STAGED_OPPORTUNITY_COLUMNS)
     products = product_dimension(stg_products).select(
         "product_key", F.col("product").alias("dim_product"), "series", F.col("sales_price").alias("list_price")
     )
@@ -92,11 +87,14 @@ def build_sales_fact(
     # One job sizes all three dimensions (staged rows bound the de-duplicated ones, and
     # counting them needs no shuffle); each is then broadcast or salted on its own size.
     sizes = row_counts_of([stg_products, stg_teams, stg_accounts])
+    dims = zip(sizes, (products, teams, accounts), ("product", "sales_agent", "account"), ("product_key", "agent_key", "account_key"))
     joined = opp
-    for dim, key, rows in zip((products, teams, accounts), ("product_key", "agent_key", "account_key"), sizes):
+    # The largest comes first: its join may shuffle the rows, which are still narrow then.
+    for rows, dim, column, key in sorted(dims, key=lambda d: -d[0]):
         joined = left_join_dimension(
-            joined, dim, key, broadcast_row_limit=broadcast_row_limit, dim_rows=rows, counted=opp
-        )
+            joined.withColumn(key, key_of(column)), dim, key, broadcast_row_limit=broadcast_row_limit, dim_rows=rows,
+            counted=opp.select(key_of(column).alias(key)),
+        ).drop(key)
 
     spelled = {
         "product": F.coalesce(F.col("dim_product"), F.col("product")),

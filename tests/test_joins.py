@@ -61,7 +61,9 @@ def test_reports_without_account_columns_skip_the_large_account_join(spark):
         stage_products(table("products", ("Gizmo",))), stage_accounts(table("accounts", ("Kite",), ("Lark",), ("Bark",))),
         stage_sales_teams(table("sales_teams", ("Ana",), ("Bo",))), broadcast_row_limit=2,
     )
-    assert "account_key" in fact._jdf.queryExecution().executedPlan().toString()
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    # The shuffled join lies below the others, so rows are shuffled before product and rep columns widen them.
+    assert plan.rindex("BroadcastHashJoin [product_key") < plan.index("ShuffledHashJoin [account_key")
     reps = rep_base_metrics(fact)
     plan = reps._jdf.queryExecution().executedPlan().toString()
     assert "product_key" in plan and "account_key" not in plan
