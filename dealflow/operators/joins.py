@@ -15,6 +15,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from dealflow.operators.scalars import attach_one_row
 
@@ -41,10 +42,11 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> D
     """Keys holding at least ``hot_share`` of the rows (at most 1 / hot_share of them), with
     their share of all rows as ``__share``.
 
-    Only keys that a sketch finds frequent are counted, so no table of all keys is shuffled. Counts are
+    Only keys that a sketch finds frequent are counted, so no table of all keys is shuffled (binary
+    keys, which the sketch doesn't take, and very small shares count all keys). Counts are
     exact: both sides of a join can ask for the hot keys and get the same.
     """
-    if hot_share >= LEAST_SKETCHED_SHARE:
+    if hot_share >= LEAST_SKETCHED_SHARE and df.schema[key].dataType != BinaryType():
         candidates = df.select(key).join(F.broadcast(_frequent(df, key, hot_share)), key)
         counts = candidates.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), F.max("__total").alias("__total"))
     else:
