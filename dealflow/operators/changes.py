@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.parsing import normalise_stage, parse_ymd_date
 from dealflow.functions.rounding import round_ratio
 from dealflow.operators.distinct import distinct_count_by
+from dealflow.operators.joins import split_by_keys
 from dealflow.operators.sequences import with_neighbours
 from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS, typed_opportunities, with_loaded_at
 from dealflow.schemas import OPPORTUNITY_COLUMNS
@@ -84,16 +85,18 @@ def opportunity_history(staged: DataFrame, changes: DataFrame) -> DataFrame:
     the time of the next change; a delete ends the version before it. Of changes at the same time the
     one with the greatest id counts. The current versions are the rows that ``merge_changes`` gives."""
     values = ["change_id", "change_type", *[c for c in OPPORTUNITY_COLUMNS if c != "opportunity_id"]]
+    known = changes.where(F.col("change_type").isin(*CHANGE_TYPES))
     dated = (
-        changes.where(F.col("change_type").isin(*CHANGE_TYPES))
-        .groupBy("opportunity_id", "changed_at")
+        known.groupBy("opportunity_id", "changed_at")
         .agg(F.max_by(F.struct(*values), "change_id").alias("c"))
         .select("opportunity_id", "changed_at", "c.*")
     )
-    first = dated.groupBy("opportunity_id").agg(F.min("changed_at").alias("valid_to"))
-    before = staged.join(first, "opportunity_id", "left").select(
-        *STAGED_OPPORTUNITY_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"
+    first = known.groupBy("opportunity_id").agg(F.min("changed_at").alias("valid_to"))
+    maybe, untouched = split_by_keys(staged, changes, "opportunity_id")
+    ended = maybe.join(first, "opportunity_id", "left").unionByName(
+        untouched.withColumn("valid_to", F.lit(None).cast("timestamp"))
     )
+    before = ended.select(*STAGED_OPPORTUNITY_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to")
     linked = with_neighbours(dated, "opportunity_id", ["changed_at"], ["changed_at"]).where(F.col("change_type") != "D")
     linked = linked.withColumnsRenamed({"changed_at": "valid_from", "next_changed_at": "valid_to"})
     after = typed_opportunities(linked, keep=("valid_from", "valid_to"))

@@ -25,6 +25,10 @@ DEFAULT_SALT_BUCKETS = 64
 #: Spark's sketch of frequent values tracks a million at most, too few to find keys with smaller shares.
 LEAST_SKETCHED_SHARE = 2e-5
 
+#: Bits in one of the bitmaps that ``bitmap_construct_agg`` makes, and how many of these are broadcast at most (64 MB).
+BITMAP_BITS = 32_768
+MOST_BITMAPS = 16_384
+
 _SALT = "__salt"
 
 
@@ -148,3 +152,23 @@ def left_join_dimension(
     return salted_left_join(
         facts, dim, key, hot_share=hot_share, salt_buckets=salt_buckets, counted=counted, small_rows=True
     )
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``key`` may be among ``keys``, and rows whose ``key`` surely isn't.
+
+    Only the first part needs a join to ``keys``, so the other, most of the table if few of its rows are
+    meant, isn't shuffled. The keys are broadcast as bits, eight for each key, up to 64 MB in all; with more
+    keys than these serve well the first part grows, and stays right. ``keys`` may hold repeats and NULL, and is counted.
+    """
+    bitmaps = min(MOST_BITMAPS, math.ceil((keys.count() + 1) * 8 / BITMAP_BITS))
+    bit = F.pmod(F.xxhash64(key), F.lit(bitmaps * BITMAP_BITS))
+    place = (bit % BITMAP_BITS).cast("int")
+    number = F.floor(bit / BITMAP_BITS).alias("__bitmap")
+    taken = keys.select(number, place.cast("long").alias("__place")).groupBy("__bitmap").agg(
+        F.bitmap_construct_agg("__place").alias("__bits")
+    )
+    byte = F.ascii(F.decode(F.substring("__bits", F.floor(place / 8).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+    found = F.coalesce(F.getbit(byte, place % 8) == 1, F.lit(False))
+    marked = df.select("*", number).join(F.broadcast(taken), "__bitmap", "left").select(*df.columns, found.alias("__found"))
+    return marked.where("__found").drop("__found"), marked.where("NOT __found").drop("__found")

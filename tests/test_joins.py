@@ -1,7 +1,7 @@
 """The salted shuffle join gives exactly the rows of a plain left join, hot keys included."""
 
 from compare import normalise
-from dealflow.operators.joins import hot_keys, left_join_dimension, salted_left_join
+from dealflow.operators.joins import hot_keys, left_join_dimension, salted_left_join, split_by_keys
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -97,3 +97,13 @@ def test_only_unknown_names_and_repeated_ids_are_looked_up(spark, monkeypatch):
     assert sorted((r.opportunity_id, r.reasons) for r in flagged) == [
         ("1", []), ("2", ["orphan_account"]), ("3", ["duplicate_id"]), ("3", ["duplicate_id"])
     ]
+
+
+def test_most_rows_without_a_key_are_told_apart_before_a_join(spark):
+    rows = spark.range(20_000).selectExpr("concat('K', id) AS key", "id").unionByName(spark.createDataFrame([(None, -1)], "key string, id long"))
+    keys = spark.range(0, 30_000, 5).selectExpr("concat('K', id) AS key")
+    maybe, others = split_by_keys(rows, keys.unionByName(keys), "key")
+    assert maybe.unionByName(others).exceptAll(rows).isEmpty() and maybe.count() + others.count() == 20_001
+    assert maybe.join(keys, "key", "left_semi").count() == 4_000
+    assert others.join(keys, "key", "left_semi").isEmpty()
+    assert others.count() > 13_000
