@@ -64,13 +64,16 @@ def merge_changes(staged: DataFrame, changes: DataFrame, loaded_at=None) -> Data
     keep their rows, repeats included. Reapplying the same changes gives the
     same table, whatever order they arrived in.
     """
-    return apply_changes(staged, latest_changes(changes), loaded_at)
+    return apply_changes(staged, latest_changes(changes), loaded_at, changes)
 
 
-def apply_changes(staged: DataFrame, latest: DataFrame, loaded_at=None) -> DataFrame:
-    """``merge_changes`` for ``latest`` with one change, the deciding one, of each opportunity."""
+def apply_changes(staged: DataFrame, latest: DataFrame, loaded_at=None, changes: DataFrame | None = None) -> DataFrame:
+    """``merge_changes`` for ``latest`` with one change, the deciding one, of each opportunity.
+
+    ``changes`` passes the table that ``latest`` was taken from, unless that is itself a stored table."""
     touched = latest.select("opportunity_id")
-    kept = staged.join(touched, "opportunity_id", "left_anti")
+    maybe, untouched = split_by_keys(staged, latest if changes is None else changes, "opportunity_id")
+    kept = untouched.unionByName(maybe.join(touched, "opportunity_id", "left_anti"))
     upserts = with_loaded_at(
         typed_opportunities(latest.where(F.col("change_type").isin("I", "U")).select(*OPPORTUNITY_COLUMNS)),
         loaded_at,

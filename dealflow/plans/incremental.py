@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dealflow.operators import changes as change_ops
 from dealflow.operators import metrics, quality, totals
 from dealflow.operators.fact import build_sales_fact
+from dealflow.operators.joins import split_by_keys
 from dealflow.operators.staging import keeps_key, with_loaded_at
 from dealflow.plans.model import SalesModel
 from dealflow.plans.warehouse import (
@@ -100,14 +101,16 @@ class WarehouseUpdate:
         if last is None:
             fact = with_loaded_at(build_sales_fact(staged, *self.dimensions), self.loaded_at)
             return self.warehouse.publish(fact, *FACT, notes=notes)
-        touched, before = self._changes_after(last).select("opportunity_id"), self.warehouse.table(*FACT)
-        rebuilt = build_sales_fact(staged.join(touched, "opportunity_id", "left_semi"), *self.dimensions)
+        touched = self._changes_after(last).select("opportunity_id")
+        maybe, untouched = split_by_keys(self.warehouse.table(*FACT), touched, "opportunity_id")
+        changed = split_by_keys(staged, touched, "opportunity_id")[0].join(touched, "opportunity_id", "left_semi")
+        rebuilt = build_sales_fact(changed, *self.dimensions)
         revised = None
         if self._totals_are_current():
             ensure_checkpoint_dir(self.warehouse.spark)
-            replaced = before.join(touched, "opportunity_id", "left_semi")
+            replaced = maybe.join(touched, "opportunity_id", "left_semi")
             revised = totals.revised_totals(self.warehouse.table(*TOTALS), replaced, rebuilt).checkpoint()
-        kept = before.join(touched, "opportunity_id", "left_anti")
+        kept = untouched.unionByName(maybe.join(touched, "opportunity_id", "left_anti"))
         merged = self.warehouse.publish(kept.unionByName(with_loaded_at(rebuilt, self.loaded_at)), *FACT, notes=notes)
         if revised is not None:
             self._publish_totals(revised)
