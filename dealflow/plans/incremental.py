@@ -25,7 +25,7 @@ from dealflow.operators.joins import split_by_keys
 from dealflow.operators.staging import keeps_key, with_loaded_at
 from dealflow.plans.model import SalesModel
 from dealflow.plans.warehouse import (
-    ANALYTICS_TABLES, STAGED_TABLES, concurrently, refresh_warehouse, row_counts_by_layer, run_time,
+    ANALYTICS_TABLES, STAGED_TABLES, concurrently, row_counts_by_layer, run_time, stage_exports,
 )
 from dealflow.sources.catalog import Warehouse
 from dealflow.sources.exports import Exports, delivery_version
@@ -149,7 +149,8 @@ class WarehouseUpdate:
         the row count of each staging and analytics table. Without new changes no table is written."""
         warehouse = self.warehouse
         if any(warehouse.notes("staging", name).get("delivery") != self.delivery for name in DIMENSIONS):
-            refresh_warehouse(exports, warehouse, self.loaded_at)
+            # The analytics tables are built below, once, from the merged opportunities.
+            stage_exports(exports, warehouse, self.loaded_at)
         self.dimensions = [warehouse.table("staging", name).drop("loaded_at") for name in DIMENSIONS]
         self.record(changes)
         counted = self.merge_totals()

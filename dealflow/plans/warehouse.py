@@ -116,12 +116,18 @@ def analytics_layer(
     return {"sales_fact": fact, **aggregates}
 
 
+def stage_exports(exports: Exports, warehouse: Warehouse, loaded_at) -> tuple[dict[str, DataFrame], dict]:
+    """Rebuild the raw and staging layers; returns the staged tables and the notes on them, which name the delivery."""
+    land_raw_exports(exports, warehouse)
+    notes = {"delivery": delivery_version(warehouse.spark, exports.source_dir, exports.fmt)}
+    return stage_layer(warehouse, loaded_at, notes), notes
+
+
 def refresh_warehouse(exports: Exports, warehouse: Warehouse, loaded_at=None) -> DataFrame:
     """Rebuild raw, staging and analytics in order; one row count per table (11 rows)."""
     loaded_at = loaded_at or run_time()
-    land_raw_exports(exports, warehouse)
-    notes = {"delivery": delivery_version(warehouse.spark, exports.source_dir, exports.fmt)}
-    analytics_layer(warehouse, stage_layer(warehouse, loaded_at, notes), loaded_at, notes)
+    staged, notes = stage_exports(exports, warehouse, loaded_at)
+    analytics_layer(warehouse, staged, loaded_at, notes)
     return row_counts_by_layer(
         warehouse, {"raw": RAW_TABLES, "staging": STAGED_TABLES, "analytics": ANALYTICS_TABLES}
     )

@@ -143,3 +143,18 @@ def test_dated_drops_and_changed_exports_are_read(spark, delivery):
     run(spark, store, delivery, FEED, LATER)
     assert held(store.table(*STAGED)) == held(store.table(*FACT)) == [*MERGED, ("F", "closed_won", 100)]
     assert {r["regional_office"] for r in store.table(*FACT).collect()} == {"East"}
+
+
+def test_a_first_run_joins_the_deals_once(spark, delivery, monkeypatch):
+    joined = []
+
+    def counting(staged, *dimensions):
+        joined.append(staged.count())
+        return build_sales_fact(staged, *dimensions)
+
+    monkeypatch.setattr("dealflow.operators.fact.build_sales_fact", counting)
+    monkeypatch.setattr("dealflow.plans.incremental.build_sales_fact", counting)
+    store = Warehouse(spark, f"{delivery}/warehouse")
+    run(spark, store, delivery, FEED, BEFORE)
+    assert joined == [4]
+    assert held(store.table(*FACT)) == MERGED
