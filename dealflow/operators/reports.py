@@ -240,22 +240,34 @@ def rep_rank_in_office(reps: DataFrame) -> DataFrame:
     )
 
 
+def _account_totals(fact: DataFrame, *texts: str) -> DataFrame:
+    """Per account (case-insensitive): its least spelling, the least of each of ``texts``, deals, wins, won revenue,
+    first engagement and last close.
+
+    Deals are counted for each exact spelling first. With all text among the keys, a task holds one row
+    per spelling in memory and doesn't have to sort its deals."""
+    spelled = fact.where(F.col("account").isNotNull()).groupBy("account", *texts).agg(
+        M.total_deals(),
+        M.won_deals(),
+        M.won_revenue_or_zero(),
+        F.min("engage_date").alias("first_engage_date"),
+        F.max("close_date").alias("last_close_date"),
+    )
+    return spelled.groupBy(key_of("account").alias("account_key")).agg(
+        *[F.min(c).alias(c) for c in ("account", *texts)],
+        *[F.sum(c).alias(c) for c in ("total_deals", "won_deals", "total_revenue")],
+        F.min("first_engage_date").alias("first_engage_date"),
+        F.max("last_close_date").alias("last_close_date"),
+    )
+
+
 def top_accounts_by_revenue(fact: DataFrame, k: int = TOP_ACCOUNTS) -> DataFrame:
     """The ``k`` accounts with the most won revenue, with their deal counts.
 
     Accounts are grouped case-insensitively and shown by their least spelling.
     Per-partition top-k, then one merge of at most k rows per partition.
     """
-    per_account = (
-        fact.where(F.col("account").isNotNull())
-        .groupBy(key_of("account").alias("account_key"))
-        .agg(
-            F.min("account").alias("account"),
-            M.total_deals(),
-            M.won_deals(),
-            M.won_revenue_or_zero(),
-        )
-    )
+    per_account = _account_totals(fact)
     order = [F.col("total_revenue").desc(), F.col("account_key").asc()]
     top = per_account.orderBy(*order).limit(k)
     return top.select(
