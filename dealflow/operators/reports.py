@@ -443,19 +443,7 @@ def days_to_close_percentiles_by_office(fact: DataFrame) -> DataFrame:
 
 def account_value_summary(fact: DataFrame) -> DataFrame:
     """Per account (case-insensitive): deals, wins, won revenue, first engagement, last close."""
-    return (
-        fact.where(F.col("account").isNotNull())
-        .groupBy(key_of("account").alias("account_key"))
-        .agg(
-            F.min("account").alias("account"),
-            F.min("sector").alias("sector"),
-            M.total_deals(),
-            M.won_deals(),
-            M.won_revenue_or_zero(),
-            F.min("engage_date").alias("first_engage_date"),
-            F.max("close_date").alias("last_close_date"),
-        )
-    )
+    return _account_totals(fact, "sector")
 
 
 def office_revenue_pivot(quarterly: DataFrame) -> DataFrame:

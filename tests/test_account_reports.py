@@ -31,7 +31,7 @@ def test_spellings_add_up_to_one_account(fact):
     assert [tuple(r) for r in reports.top_accounts_by_revenue(fact).collect()] == [("ACME", 3, 2, 5, 1), ("Bolt", 1, 0, 0, 2)]
 
 
-@pytest.mark.parametrize("report", [reports.top_accounts_by_revenue])
+@pytest.mark.parametrize("report", [reports.account_value_summary, reports.top_accounts_by_revenue])
 def test_deals_are_counted_without_sorting_them(fact, report):
     plan = report(fact)._jdf.queryExecution().executedPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
