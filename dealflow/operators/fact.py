@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.labels import deal_size_category, quarter_label, sales_cycle_category
 from dealflow.functions.parsing import key_of
-from dealflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension, row_counts_of
+from dealflow.operators.joins import left_join_dimension, row_counts_of
 from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS
 
 FACT_COLUMNS = STAGED_OPPORTUNITY_COLUMNS + (
@@ -70,7 +70,7 @@ def build_sales_fact(
     stg_accounts: DataFrame,
     stg_teams: DataFrame,
     *,
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_row_limit: int | None = None,
 ) -> DataFrame:
     """Join staged opportunities to their dimensions and add size, cycle and quarter labels.
 

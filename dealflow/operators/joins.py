@@ -1,7 +1,7 @@
 """Joining a large table to a table with one row per key, safely at any size.
 
-A dimension is broadcast only after counting it: at most ``broadcast_row_limit``
-rows. A larger one is shuffle-joined, and because one key may hold a large
+A dimension is broadcast only after counting it: at most as many rows as fit an eighth
+of the memory of Spark's driver and of an executor. A larger one is shuffle-joined, and because one key may hold a large
 share of the fact rows (one account holds a tenth of all opportunities), the
 rows of such hot keys are spread over several tasks, in proportion to the key's
 share: fact rows of a hot key get a salt from a hash of their own columns, and
@@ -12,14 +12,17 @@ keys is bounded by ``1 / hot_share`` rows, so broadcasting it is safe.
 from __future__ import annotations
 
 import math
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from dealflow.operators.scalars import attach_one_row
 
-DEFAULT_BROADCAST_ROWS = 200_000
+#: Share of the memory that one broadcast dimension may take, and about how many bytes one of its values takes there.
+BROADCAST_MEMORY_SHARE = 1 / 8
+BROADCAST_VALUE_BYTES = 40
 DEFAULT_HOT_SHARE = 0.001
 DEFAULT_SALT_BUCKETS = 64
 #: Spark's sketch of frequent values tracks a million at most, too few to find keys with smaller shares.
@@ -130,12 +133,23 @@ def row_counts_of(frames: list[DataFrame]) -> list[int]:
     return [int(counts.get(i, 0)) for i in range(len(frames))]
 
 
+def broadcast_rows(spark: SparkSession, columns: int) -> int:
+    """How many rows of ``columns`` values may be broadcast, by ``spark.driver.memory`` and ``spark.executor.memory``.
+
+    Shuffling all facts for the sake of a dimension that would fit costs far more than sending it to each executor."""
+    sizes = []
+    for setting in ("spark.driver.memory", "spark.executor.memory"):
+        number, unit = re.match(r"(\d+)\s*([kmgt]?)", spark.conf.get(setting, "1g").strip().lower()).groups()
+        sizes.append(int(number) * 1024 ** "_kmgt".index(unit or "m"))
+    return int(min(sizes) * BROADCAST_MEMORY_SHARE / (BROADCAST_VALUE_BYTES * columns))
+
+
 def left_join_dimension(
     facts: DataFrame,
     dim: DataFrame,
     key: str,
     *,
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_row_limit: int | None = None,
     hot_share: float = DEFAULT_HOT_SHARE,
     salt_buckets: int | None = None,
     dim_rows: int | None = None,
@@ -143,10 +157,13 @@ def left_join_dimension(
 ) -> DataFrame:
     """Left join to a one-row-per-key dimension: broadcast when it is counted small, salted otherwise.
 
+    Without ``broadcast_row_limit``, what counts as small follows the session's memory (``broadcast_rows``).
     ``dim_rows`` passes a count already taken, to save a job; ``counted`` see ``salted_left_join``.
     """
     if dim_rows is None:
         dim_rows = dim.count()
+    if broadcast_row_limit is None:
+        broadcast_row_limit = broadcast_rows(dim.sparkSession, len(dim.columns))
     if dim_rows <= broadcast_row_limit:
         return facts.join(F.broadcast(dim), key, "left")
     return salted_left_join(

@@ -107,3 +107,21 @@ def test_most_rows_without_a_key_are_told_apart_before_a_join(spark):
     assert maybe.join(keys, "key", "left_semi").count() == 4_000
     assert others.join(keys, "key", "left_semi").isEmpty()
     assert others.count() > 13_000
+
+
+def test_a_dimension_is_broadcast_as_long_as_it_fits_in_memory(spark):
+    facts = spark.createDataFrame([(1, "a"), (2, "b")], "id int, key string")
+    dim = spark.createDataFrame([("a", 1)], "key string, v int")
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(size, "-1")  # Spark would broadcast such a small table by itself
+
+    def plan(rows):
+        joined = left_join_dimension(facts, dim, "key", dim_rows=rows)
+        assert normalise(joined.select("id", "v").collect()) == normalise([(1, 1), (2, None)])
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    try:
+        assert "ShuffledHashJoin" not in plan(250_000)
+        assert "ShuffledHashJoin" in plan(1_000_000_000)
+    finally:
+        spark.conf.unset(size)
