@@ -3,8 +3,8 @@
 A change is identified by ``change_id``; redeliveries repeat the whole row.
 Histories are ordered per opportunity by ``changed_at`` then ``change_id``,
 never by arrival. The latest change of each opportunity is found with an
-aggregate (``max_by``), which Spark combines map-side, so an opportunity with
-a long history never gathers in one task. History reports that need the
+aggregate (``max_by``), combined map-side for opportunities with very many changes,
+so a long history never gathers in one task. History reports that need the
 preceding or following change use ``with_neighbours``: a window per
 opportunity for ordinary histories, range partitions for very long ones.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.parsing import normalise_stage, parse_ymd_date
 from dealflow.functions.rounding import round_ratio
-from dealflow.operators.distinct import distinct_count_by
+from dealflow.operators.distinct import aggregate_by_key, distinct_count_by
 from dealflow.operators.joins import split_by_keys
 from dealflow.operators.sequences import with_neighbours
 from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS, typed_opportunities, with_loaded_at
@@ -48,11 +48,8 @@ def latest_changes(changes: DataFrame, types=CHANGE_TYPES) -> DataFrame:
     """The deciding change of each opportunity: greatest ``changed_at``, then ``change_id``."""
     cols = ["change_id", "change_type", *OPPORTUNITY_COLUMNS, "changed_at", "received_at"]
     order = F.struct("changed_at", "change_id")
-    latest = (
-        changes.where(F.col("change_type").isin(list(types)))
-        .groupBy(F.col("opportunity_id").alias("__id"))
-        .agg(F.max_by(F.struct(*cols), order).alias("__c"))
-    )
+    known = changes.where(F.col("change_type").isin(list(types)))
+    latest = aggregate_by_key(known, "opportunity_id", F.max_by(F.struct(*cols), order).alias("__c"))
     return latest.select(*[F.col(f"__c.{c}").alias(c) for c in cols])
 
 
