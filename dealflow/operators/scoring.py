@@ -71,6 +71,14 @@ def open_deals(fact: DataFrame) -> DataFrame:
     return fact.where(~F.col("is_won") & ~F.col("is_lost"))
 
 
+def training_rows(fact: DataFrame) -> DataFrame:
+    """Model inputs of the closed deals, in at most one partition for each core: in every iteration each
+    partition sends a gradient with a value for every rep."""
+    inputs = [f"__{c}" for c in (*CATEGORICAL, *NUMERIC, "label")]
+    rows = prepare_features(closed_deals(fact)).select(*inputs)
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_win_model(training_fact: DataFrame, reg_param: float = 0.01, max_iter: int = MAX_ITER) -> PipelineModel:
     """Fit on closed deals (won = 1, lost = 0).
 
@@ -78,8 +86,7 @@ def fit_win_model(training_fact: DataFrame, reg_param: float = 0.01, max_iter: i
     pass and every optimiser iteration read them once from memory instead of
     recomputing the fact.
     """
-    inputs = [f"__{c}" for c in (*CATEGORICAL, *NUMERIC, "label")]
-    training = prepare_features(closed_deals(training_fact)).select(*inputs).persist()
+    training = training_rows(training_fact).persist()
     try:
         return win_model_pipeline(reg_param, max_iter).fit(training)
     finally:

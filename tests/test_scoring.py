@@ -57,3 +57,19 @@ def test_open_value_forecast_is_calibrated_per_office(spark):
     open_rows = scoring.open_deals(fact).groupBy("regional_office").count().collect()
     assert {r.regional_office: r.open_deals for r in forecast} == {r.regional_office: r["count"] for r in open_rows}
     fact.unpersist()
+
+
+def test_training_rows_lie_in_at_most_one_partition_for_each_core(spark):
+    from dealflow.operators.fact import build_sales_fact
+    from dealflow.operators.staging import stage_accounts, stage_opportunities, stage_products, stage_sales_teams
+    from dealflow.schemas import EXPORT_SCHEMAS
+
+    # Made-up deals, all won.
+    deals = [(str(i), "Ana", "Gizmo", "Kite", "Won", "2024-01-02", "2024-02-03", "5") for i in range(200)]
+    names = ("accounts", "products", "sales_teams")
+    accounts, products, teams = (spark.createDataFrame([], EXPORT_SCHEMAS[n]) for n in names)
+    staged = stage_opportunities(spark.createDataFrame(deals, EXPORT_SCHEMAS["opportunities"]))
+    fact = build_sales_fact(staged, stage_products(products), stage_accounts(accounts), stage_sales_teams(teams))
+    rows = scoring.training_rows(fact.repartition(40))
+    assert rows.count() == 200
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
