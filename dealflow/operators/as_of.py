@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.labels import quarter_label
 from dealflow.operators.changes import CHANGE_TYPES, DELETED, MICROS_PER_DAY, latest_changes
+from dealflow.operators.distinct import aggregate_by_key
 from dealflow.operators.joins import salted_left_join
 from dealflow.operators.staging import STAGED_OPPORTUNITY_COLUMNS, typed_opportunities
 from dealflow.schemas import OPPORTUNITY_COLUMNS
@@ -88,7 +89,8 @@ def bookings_at_quarter_end(staged: DataFrame, changes: DataFrame) -> DataFrame:
     exported = _won_in_quarter(staged)
     changed = _won_in_quarter(typed_opportunities(changes.where("change_type IN ('I', 'U')")))
     ever = exported.select("opportunity_id", "quarter").unionByName(changed.select("opportunity_id", "quarter"))
-    times = ever.groupBy("opportunity_id").agg(F.collect_set(_quarter_end(F.col("quarter"))).alias("cuts"))
+    cuts = F.collect_set(_quarter_end(F.col("quarter"))).alias("cuts")
+    times = aggregate_by_key(ever, "opportunity_id", cuts, counted=changes.select("opportunity_id"))
     known = latest_known(changes, times)
     untouched = exported.withColumn("cut", _quarter_end(F.col("quarter"))).join(
         known.where("known IS NOT NULL").select("opportunity_id", "cut"), ["opportunity_id", "cut"], "left_anti"

@@ -21,3 +21,12 @@ def test_changes_are_shuffled_before_they_are_sorted(spark):
     changes = spark.createDataFrame([], EXPORT_SCHEMAS["opportunity_changes"])
     plan = latest_changes(changes)._jdf.queryExecution().sparkPlan().toString()
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_quarters_of_a_deal_are_shuffled_before_they_are_gathered(spark):
+    from dealflow.operators.as_of import bookings_at_quarter_end
+    from dealflow.operators.staging import stage_opportunities
+
+    staged = stage_opportunities(spark.createDataFrame([], EXPORT_SCHEMAS["opportunities"]))
+    known = bookings_at_quarter_end(staged, spark.createDataFrame([], EXPORT_SCHEMAS["opportunity_changes"]))
+    assert "REPARTITION_BY_COL" in known._jdf.queryExecution().sparkPlan().toString()
