@@ -13,6 +13,7 @@ same documents are stored in other files.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.llm.batches import bound_batches, small_batches
-from dealflow.llm.text import words
 from dealflow.sources.storage import ensure_checkpoint_dir
 
 #: Words are predicted in two steps, first the group and then the word in it.
@@ -43,22 +43,24 @@ FIRST_BATCH = 128
 RATE = 0.05
 #: Copies of the network that one task averages.
 AVERAGED = 16
-CHUNK = 1 << 14
+CHUNK = 1 << 12
 
 
 def _log_share(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Log-probability of the word numbered ``right`` in each row; changes ``logits``."""
-    logits -= logits.max(axis=1, keepdims=True)
-    found = logits[np.arange(len(right)), right]
-    return found - np.log(np.exp(logits, out=logits).sum(axis=1))
+    """Log-probability of the word numbered ``right`` in each column; changes ``logits``.
+
+    Each place is a column, as numpy goes through whole rows much faster than across many short ones."""
+    logits -= logits.max(axis=0)
+    found = logits[right, np.arange(len(right))]
+    return found - np.log(np.exp(logits, out=logits).sum(axis=0))
 
 
 def _errors(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Slopes of the mean loss by the logits, where ``right`` are the words that were to be found; changes ``logits``."""
-    logits -= logits.max(axis=1, keepdims=True)
+    logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
-    logits *= 1 / (len(right) * logits.sum(axis=1, keepdims=True))
-    logits[np.arange(len(right)), right] -= 1 / len(right)
+    logits *= 1 / (len(right) * logits.sum(axis=0))
+    logits[right, np.arange(len(right))] -= 1 / len(right)
     return logits
 
 
@@ -94,29 +96,39 @@ class Network:
         return [*range(-reach, 0), *range(1, reach + 1)]
 
     def hidden(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(side[padded[at + place]] for side, place in zip(self.sides, self.places, strict=True)))
+        """A row of hidden values for each place, and a last 1 that the biases are multiplied with."""
+        found = np.ones((len(at), self.sides.shape[2] + 1), self.sides.dtype)
+        near = [side.take(padded.take(at + place), axis=0) for side, place in zip(self.sides, self.places, strict=True)]
+        np.tanh(sum(near[1:], near[0]), out=found[:, :-1])
+        return found
+
+    def _weights(self) -> tuple[np.ndarray, np.ndarray]:
+        """``top`` and ``out`` with their biases as the last row."""
+        return np.vstack([self.top, self.top_bias]), np.concatenate([self.out, self.bias[:, None]], axis=1)
 
     def _groups(self, words: np.ndarray) -> list[tuple[int, slice]]:
         """Where each group lies in sorted ``words``."""
         edges = np.searchsorted(words, np.arange(len(self.out) + 1) * self.out.shape[2]).tolist()
         return [(g, slice(a, b)) for g, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
 
-    def _logits(self, hidden: np.ndarray, groups: list[tuple[int, slice]], group: np.ndarray) -> np.ndarray:
-        """Of all words of each row's own group."""
-        logits = self.bias[group]
+    @staticmethod
+    def _logits(hidden: np.ndarray, groups: list[tuple[int, slice]], out: np.ndarray) -> np.ndarray:
+        """Of all words of each place's own group."""
+        logits = np.empty((out.shape[2], len(hidden)), hidden.dtype)
         for g, part in groups:
-            logits[part] += hidden[part] @ self.out[g]
+            np.matmul(out[g].T, hidden[part].T, out=logits[:, part])
         return logits
 
     def log_probabilities(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of the words at places ``at`` of ``padded``, given the words around them."""
         found, size = np.empty(len(at), np.float32), self.out.shape[2]
+        top, out = self._weights()
         for k in range(0, len(at), CHUNK):
             order = k + np.argsort(padded[at[k : k + CHUNK]], kind="stable")
             words, hidden = padded[at[order]], self.hidden(padded, at[order])
             group, place = np.divmod(words, size)
-            top = _log_share(hidden @ self.top + self.top_bias, group)
-            found[order] = top + _log_share(self._logits(hidden, self._groups(words), group), place)
+            inner = _log_share(self._logits(hidden, self._groups(words), out), place)
+            found[order] = _log_share(top.T @ hidden.T, group) + inner
         return found
 
     def slopes(self, padded: np.ndarray, at: np.ndarray) -> list[tuple[np.ndarray | tuple, str, np.ndarray]]:
@@ -124,23 +136,24 @@ class Network:
         own = at[np.argsort(padded[at], kind="stable")]
         words, hidden = padded[own], self.hidden(padded, own)
         group, place = np.divmod(words, self.out.shape[2])
-        errors = _errors(hidden @ self.top + self.top_bias, group)
-        inner = errors @ self.top.T
-        found = [(..., "top", hidden.T @ errors), (..., "top_bias", errors.sum(axis=0))]
+        top, out = self._weights()
+        errors = _errors(top.T @ hidden.T, group)
+        inner, slope = errors.T @ self.top.T, (errors @ hidden).T
+        found = [(..., "top", slope[:-1]), (..., "top_bias", slope[-1])]
         groups = self._groups(words)
-        errors = _errors(self._logits(hidden, groups, group), place)
-        out, present = np.zeros_like(self.out), [g for g, _ in groups]
+        errors = _errors(self._logits(hidden, groups, out), place)
+        slope = np.zeros_like(out)
         for g, part in groups:
-            inner[part] += errors[part] @ self.out[g].T
-            np.matmul(hidden[part].T, errors[part], out=out[g])
-        found += [(..., "out", out), (present, "bias", np.add.reduceat(errors, [part.start for _, part in groups], axis=0))]
-        inner *= 1 - hidden**2
+            inner[part] += errors[:, part].T @ self.out[g].T
+            np.matmul(hidden[part].T, errors[:, part].T, out=slope[g])
+        found += [(..., "out", slope[:, :-1]), (..., "bias", slope[:, -1])]
+        inner *= 1 - hidden[:, :-1] ** 2
         for n, place in enumerate(self.places):
             near = padded[own + place]
             order = np.argsort(near, kind="stable")
             near = near[order]
             starts = np.flatnonzero(np.diff(near, prepend=-1))
-            found.append(((n, near[starts]), "sides", np.add.reduceat(inner[order], starts, axis=0)))
+            found.append(((n, near[starts]), "sides", np.add.reduceat(inner.take(order, axis=0), starts, axis=0)))
         return found
 
     def train(self, padded: np.ndarray, at: np.ndarray, past: Network) -> None:
@@ -150,9 +163,9 @@ class Network:
             own = at[done : done + min(BATCH, FIRST_BATCH + done // 4)]
             part = len(own) / BATCH  # slopes of few places vary more
             for where, name, slope in self.slopes(padded, own):
-                seen = getattr(past, name)
-                seen[where] += part * slope**2
-                getattr(self, name)[where] -= RATE * part**0.5 * slope / (np.sqrt(seen[where]) + 1e-6)
+                seen = getattr(past, name)[where] + part * slope**2
+                getattr(past, name)[where] = seen
+                getattr(self, name)[where] -= RATE * part**0.5 * slope / (np.sqrt(seen) + 1e-6)
             done += len(own)
 
     def to_bytes(self) -> bytes:
@@ -200,10 +213,12 @@ class WordShares:
 
     def of(self, words: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each word, and whether log(n + 1) is still to be added to it."""
-        at = pc.index_in(words, self.words)
-        known, ending = pc.is_valid(at).to_numpy(False), numbers >= FREQUENT_WORDS
-        own = np.where(known, np.append(self.logs, 0.0)[pc.fill_null(at, len(self.logs)).to_numpy()], 0.0)
-        return np.where(ending, own - np.log(self.parts[numbers]), 0.0), ending & ~known
+        ending = numbers >= FREQUENT_WORDS
+        own, unknown = np.zeros(len(words)), np.zeros(len(words), bool)
+        at = pc.fill_null(pc.index_in(words.filter(pa.array(ending)), self.words), len(self.logs)).to_numpy()
+        own[ending] = np.append(self.logs, 0.0)[at] - np.log(self.parts)[numbers[ending]]
+        unknown[ending] = at == len(self.logs)
+        return own, unknown
 
 
 @dataclass
@@ -228,6 +243,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat, counts
 
 
+def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in each batch of texts, split as for training and scoring."""
+    for batch in small_batches(batches, 0):
+        found = pc.value_counts(split_words(batch.column(0))[0])
+        yield pa.RecordBatch.from_arrays(found.flatten(), ["w", "n"])
+
+
 def word_numbers(flat: pa.Array, counts: np.ndarray, vocabulary: Vocabulary, reach: int = REACH) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of all texts with ``reach`` marks around each, and the places of the words."""
     mark = FREQUENT_WORDS + ENDINGS
@@ -261,8 +283,8 @@ def learn(documents: DataFrame, looked_up: int = LOOKED_UP) -> tuple[Lexicon, Ne
     """Counts the words of all texts and trains the network on all of them."""
     ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)
-    tokens = documents.select(F.explode(words(F.lower("text"))).alias("w"))
-    counts = tokens.groupBy("w").agg(F.count("*").alias("n")).checkpoint()
+    texts = documents.select(F.col("text").cast("string"))
+    counts = texts.mapInArrow(count_words, "w string, n long").groupBy("w").agg(F.sum("n").alias("n")).checkpoint()
     common = counts.orderBy(F.desc("n"), "w").limit(FREQUENT_WORDS).collect()
     vocabulary = Vocabulary([r["w"] for r in common])
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -286,7 +308,7 @@ def learn(documents: DataFrame, looked_up: int = LOOKED_UP) -> tuple[Lexicon, Ne
         return pd.DataFrame({"part": [frame["part"].iloc[0] // AVERAGED], "places": [int(weight.sum())], "network": [total.tobytes()]})
 
     schema = "part long, places long, network binary"
-    copies = documents.select(F.col("text").cast("string")).mapInArrow(train, schema).checkpoint()
+    copies = texts.mapInArrow(train, schema).checkpoint()
     most = copies.agg(F.max("part")).first()[0]
     while most:
         copies = copies.groupBy((F.col("part") / AVERAGED).cast("long").alias("g")).applyInPandas(average, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import dataclasses
 import random
 
@@ -145,6 +146,14 @@ def test_every_word_is_trained_on(spark):
     assert np.exp(network.log_probabilities(padded, at)[8:16]).min() > 0.5
 
 
+def test_words_are_counted_as_they_are_looked_up(spark):
+    # made up: a capital whose small form differs at a word's end, every kind of white space, texts without words
+    texts = ["\u039b\u039f\u0393\u039f\u03a3 a", "\tA\x0b\u03bb\u03bf\u03b3\u03bf\u03c3\r\n", " ", "", None]
+    lexicon, _ = masked_lm.learn(frame(spark, [(k, t, "el", "s", 1, "", "") for k, t in enumerate(texts)]))
+    flat, _ = masked_lm.split_words(pa.array(texts))
+    assert {r["w"]: r["n"] for r in lexicon.counts.collect()} == dict(collections.Counter(flat.to_pylist())) == {"a": 2, "\u03bb\u03bf\u03b3\u03bf\u03c3": 2}
+
+
 @pytest.mark.parametrize("looked_up", [masked_lm.LOOKED_UP, 1])
 def test_every_word_has_its_own_probability(spark, looked_up):
     # made up: as many frequent words as have their own number, and rarer ones with one ending that occur 9 times, once and never
